@@ -1,0 +1,99 @@
+"""Reference SQL (DuckDB dialect) stating what some reports return.
+
+Each statement reads the input tables registered as views under their own
+names.  Tests run it next to the Spark job and compare the results.
+"""
+
+HIGH_RISK = "('CONFIRMED_FRAUD', 'SUSPICIOUS_DRAIN', 'SUSPICIOUS_SPIKE')"
+
+RISK_BY_TYPE_SQL = """
+SELECT type, risk_level, count(*) AS count FROM fact_target
+WHERE type IS NOT NULL AND risk_level IS NOT NULL GROUP BY ALL
+"""
+
+RISK_BY_HOUR_SQL = """
+SELECT hour_of_day, risk_level, count(*) AS count FROM fact_target
+WHERE hour_of_day IS NOT NULL AND risk_level IS NOT NULL GROUP BY ALL
+"""
+
+RISK_BY_WEEKDAY_SQL = """
+SELECT day_of_week, risk_level, count(*) AS rows FROM fact_target
+WHERE day_of_week IS NOT NULL AND risk_level IS NOT NULL GROUP BY ALL
+"""
+
+DAILY_RISK_TREND_SQL = """
+SELECT transaction_date, risk_level, count(*) AS rows, CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount
+FROM fact_target WHERE transaction_date IS NOT NULL AND risk_level IS NOT NULL GROUP BY ALL
+"""
+
+FRAUD_RATE_BY_TYPE_SQL = """
+SELECT type, count(*) AS rows, count(*) FILTER (WHERE is_fraud = 1) AS fraud_rows,
+       (count(*) FILTER (WHERE is_fraud = 1))::DOUBLE / count(*) AS fraud_rate
+FROM fact_target WHERE type IS NOT NULL GROUP BY type
+"""
+
+DASHBOARD_KPIS_SQL = f"""
+SELECT count(*) AS total_transactions,
+       coalesce(sum(is_fraud), 0)::BIGINT AS fraud_count,
+       CASE WHEN count(*) = 0 THEN 0.0 ELSE coalesce(sum(is_fraud), 0)::DOUBLE / count(*) * 100 END AS fraud_pct,
+       count(*) FILTER (WHERE risk_level IN {HIGH_RISK}) AS high_risk_count,
+       count(DISTINCT type) AS distinct_types
+FROM fact_target
+"""
+
+SENDER_RISK_PROFILE_SQL = f"""
+SELECT name_orig, count(*) AS txns, CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount,
+       count(*) FILTER (WHERE is_fraud = 1) AS fraud_txns,
+       count(*) FILTER (WHERE risk_level IN {HIGH_RISK}) AS high_risk_txns,
+       max(txn_count_last_hour) AS max_count_last_hour,
+       min(transaction_timestamp) AS first_ts, max(transaction_timestamp) AS last_ts
+FROM fact_target WHERE name_orig IS NOT NULL GROUP BY name_orig
+"""
+
+DESTINATION_INFLOW_SUMMARY_SQL = """
+SELECT name_dest, count(*) AS txns, count(DISTINCT name_orig) AS senders,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount,
+       count(DISTINCT name_orig) FILTER (WHERE risk_level IN ('SUSPICIOUS_DRAIN', 'CONFIRMED_FRAUD')) AS drained_senders
+FROM fact_target WHERE name_dest IS NOT NULL GROUP BY name_dest
+"""
+
+UNIQUE_VIOLATIONS_SQL = """
+SELECT transaction_id, count(*) AS occurrences FROM fact_target
+WHERE transaction_id IS NOT NULL GROUP BY transaction_id HAVING count(*) > 1
+"""
+
+HIGH_WATER_MARK_SQL = "SELECT max(ingested_at) AS mark FROM fact_target"
+
+RAW_ROW_COUNT_SQL = "SELECT count(*) AS row_count FROM raw_transactions"
+
+FILTERED_RISK_REPORT_SQL = """
+SELECT risk_level, count(*) AS rows, CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount
+FROM fact_target WHERE type = 'TRANSFER' AND is_fraud = 0 AND risk_level IS NOT NULL GROUP BY risk_level
+"""
+
+HIGH_RISK_TRANSACTIONS_SQL = f"SELECT * FROM fact_target WHERE risk_level IN {HIGH_RISK}"
+
+REPORT_FRAME_SQL = "SELECT type, risk_level, hour_of_day, amount, is_fraud, transaction_date FROM fact_target"
+
+DEDUPE_RAW_LOADS_SQL = """
+SELECT raw_json, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at, count(*) AS load_count
+FROM raw_transactions GROUP BY raw_json
+"""
+
+FACT_REPORT_SQL = {
+    "risk_by_type": RISK_BY_TYPE_SQL,
+    "risk_by_hour": RISK_BY_HOUR_SQL,
+    "risk_by_weekday": RISK_BY_WEEKDAY_SQL,
+    "daily_risk_trend": DAILY_RISK_TREND_SQL,
+    "fraud_rate_by_type": FRAUD_RATE_BY_TYPE_SQL,
+    "dashboard_kpis": DASHBOARD_KPIS_SQL,
+    "sender_risk_profile": SENDER_RISK_PROFILE_SQL,
+    "destination_inflow_summary": DESTINATION_INFLOW_SUMMARY_SQL,
+    "unique_violations": UNIQUE_VIOLATIONS_SQL,
+    "high_water_mark": HIGH_WATER_MARK_SQL,
+    "raw_row_count": RAW_ROW_COUNT_SQL,
+    "filtered_risk_report": FILTERED_RISK_REPORT_SQL,
+    "high_risk_transactions": HIGH_RISK_TRANSACTIONS_SQL,
+    "report_frame": REPORT_FRAME_SQL,
+    "dedupe_raw_loads": DEDUPE_RAW_LOADS_SQL,
+}

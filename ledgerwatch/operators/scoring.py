@@ -12,14 +12,16 @@ from ..schema import FACT_COLUMNS, TYPED_COLUMNS
 from .features import add_sender_features
 
 
-def score_transactions(typed: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
+def score_transactions(typed: DataFrame, rules: RiskRules = DEFAULT_RULES,
+                       carry: tuple[str, ...] = ()) -> DataFrame:
     """Score typed events into the 21 fact columns, one row per input row.
 
     Features use every input row as history.  The plan shuffles the rows once
-    by (sender, hour); see :mod:`ledgerwatch.operators.features`.
+    by (sender, hour); see :mod:`ledgerwatch.operators.features`.  Columns in
+    ``carry`` pass through after the 21 columns.
     """
     featured = add_sender_features(
-        typed.select(*TYPED_COLUMNS), rules.window_rows, rules.velocity_horizon_hours
+        typed.select(*TYPED_COLUMNS, *carry), rules.window_rows, rules.velocity_horizon_hours
     )
     with_ratio = featured.withColumn(
         "balance_drain_ratio", balance_drain_ratio("old_balance_orig", "new_balance_orig")
@@ -34,7 +36,8 @@ def score_transactions(typed: DataFrame, rules: RiskRules = DEFAULT_RULES) -> Da
         hour_of_day(ts).alias("hour_of_day"),
         day_of_week(ts).alias("day_of_week"),
         transaction_date(ts).alias("transaction_date"),
-    ).select(*FACT_COLUMNS)
+        *carry,
+    ).select(*FACT_COLUMNS, *carry)
 
 
 def classify_stored(fact: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:

@@ -94,13 +94,14 @@ def replace_units(spark: SparkSession, target_path: str, staged: DataFrame,
     is dropped afterwards; the data stays.
     """
     name = f"ledgerwatch_fact_{uuid.uuid4().hex}"
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in FACT_SCHEMA.fields)
+    data_cols = [c for c in staged.columns if c not in CLUSTER_COLUMNS]
+    fields = {f.name: f.dataType for f in staged.schema.fields}
+    cols = ", ".join(f"`{c}` {fields[c].simpleString()}" for c in data_cols + list(CLUSTER_COLUMNS))
     by = ", ".join(CLUSTER_COLUMNS)
     spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY ({by}) "
               f"LOCATION {_sql_literal(target_path)}")
     try:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        data_cols = [c for c in FACT_COLUMNS if c not in CLUSTER_COLUMNS]
         for unit in emptied_units:
             if any(v is None for v in unit):
                 continue

@@ -16,7 +16,7 @@ def transfer_graph_components(spark, tables_dir):
 def fraud_classifier(spark, tables_dir):
     """Every transaction with a fraud probability from a model trained on the
     labelled rows outside the held-out fifth."""
-    scored = materialize(score_transactions(parse_raw(read_table(spark, tables_dir, "raw_transactions"))),
-                         spark, "scored")
+    typed = materialize(parse_raw(read_table(spark, tables_dir, "raw_transactions")), spark, "typed")
+    scored = materialize(score_transactions(typed), spark, "scored")
     scores, _ = classifier.train_and_score(scored)
     return scores

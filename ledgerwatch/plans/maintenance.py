@@ -25,6 +25,16 @@ def _typed(spark: SparkSession, tables_dir: str, keep=()) -> DataFrame:
     return parse_raw(read_table(spark, tables_dir, "raw_transactions"), keep=keep)
 
 
+def typed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw events parsed once into a typed table in the work folder.
+
+    Scoring reads its input twice (the rows, and the narrow per-chunk tails),
+    so parsing JSON once and scanning typed Parquet twice is cheaper than
+    parsing twice.
+    """
+    return materialize(_typed(spark, tables_dir), spark, "typed")
+
+
 def _units(df: DataFrame) -> DataFrame:
     return df.select(*CLUSTER_COLUMNS).distinct()
 
@@ -106,7 +116,7 @@ def _copy_of_target(spark: SparkSession, tables_dir: str) -> str:
 
 
 def fact_full_build(spark, tables_dir):
-    return build_fact_table(spark, _typed(spark, tables_dir), scratch_path(spark, "fact"))
+    return build_fact_table(spark, typed_table(spark, tables_dir), scratch_path(spark, "fact"))
 
 
 def recluster_fact_table(spark, tables_dir):
@@ -114,16 +124,16 @@ def recluster_fact_table(spark, tables_dir):
 
 
 def fact_incremental_refresh(spark, tables_dir):
-    return refresh_table(spark, _typed(spark, tables_dir), _copy_of_target(spark, tables_dir))
+    return refresh_table(spark, typed_table(spark, tables_dir), _copy_of_target(spark, tables_dir))
 
 
 def history_aware_refresh(spark, tables_dir):
-    return refresh_table_with_history(spark, _typed(spark, tables_dir), _copy_of_target(spark, tables_dir))
+    return refresh_table_with_history(spark, typed_table(spark, tables_dir), _copy_of_target(spark, tables_dir))
 
 
 def merge_upsert(spark, tables_dir):
     path = _copy_of_target(spark, tables_dir)
-    return merge_into_table(spark, path, score_transactions(_typed(spark, tables_dir)))
+    return merge_into_table(spark, path, score_transactions(typed_table(spark, tables_dir)))
 
 
 def high_water_mark(spark, tables_dir):
@@ -144,7 +154,7 @@ def fraud_label_changes(spark, tables_dir):
 
 
 def spike_threshold_calibration(spark, tables_dir):
-    return calibrate(score_transactions(_typed(spark, tables_dir)))
+    return calibrate(score_transactions(typed_table(spark, tables_dir)))
 
 
 SPLIT_CUT = "2025-03-16 00:00:00"
@@ -153,7 +163,7 @@ SPLIT_CUT = "2025-03-16 00:00:00"
 def incremental_vs_full_level_counts(spark, tables_dir, cut: str = SPLIT_CUT):
     """Level counts of one full build beside a build up to ``cut`` followed by
     one incremental run: how far incremental scoring drifts."""
-    typed = materialize(_typed(spark, tables_dir), spark, "typed")
+    typed = typed_table(spark, tables_dir)
     full = score_transactions(typed)
     first = typed.where(F.col("ingested_at") <= F.lit(cut).cast("timestamp_ntz"))
     path = scratch_path(spark, "fact")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..functions.money import balance_drain_ratio as drain_ratio
 from ..operators import approx, features, raw_profile
 from ..operators.typing import parse_raw
-from ..sources.tables import read_table
+from ..sources.tables import materialize, read_table
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,11 +77,11 @@ def balance_drain_ratio(spark, tables_dir):
 
 
 def rolling_avg_amount(spark, tables_dir):
-    out = features.add_sender_features(_typed(spark, tables_dir))
+    out = features.add_sender_features(materialize(_typed(spark, tables_dir), spark, "typed"))
     return out.select("transaction_id", "name_orig", "transaction_timestamp", "amount", "avg_last_10_txns")
 
 
 def hourly_velocity(spark, tables_dir):
-    out = features.add_sender_features(_typed(spark, tables_dir))
+    out = features.add_sender_features(materialize(_typed(spark, tables_dir), spark, "typed"))
     return out.select("transaction_id", "name_orig", "transaction_timestamp", "txn_count_last_hour")
 

@@ -80,6 +80,43 @@ SELECT raw_json, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loade
 FROM raw_transactions GROUP BY raw_json
 """
 
+# The 14 keys of an event, in producer order.
+EVENT_KEYS = (
+    "transaction_id", "step", "type", "amount", "name_orig", "old_balance_orig", "new_balance_orig",
+    "name_dest", "old_balance_dest", "new_balance_dest", "is_fraud", "is_flagged_fraud", "timestamp", "ingested_at",
+)
+
+RAW_FIELD_COMPLETENESS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{k}' AS field,
+       count(*) FILTER (WHERE json_extract(raw_json, '$."{k}"') IS NULL) AS missing,
+       count(*) FILTER (WHERE json_type(json_extract(raw_json, '$."{k}"')) = 'NULL') AS json_null
+FROM raw_transactions"""
+    for k in EVENT_KEYS
+)
+
+RAW_UNEXPECTED_KEYS_SQL = """
+SELECT key, count(*) AS rows FROM (SELECT unnest(json_keys(raw_json)) AS key FROM raw_transactions)
+WHERE key NOT IN ('transaction_id', 'step', 'type', 'amount', 'name_orig', 'old_balance_orig', 'new_balance_orig',
+                  'name_dest', 'old_balance_dest', 'new_balance_dest', 'is_fraud', 'is_flagged_fraud',
+                  'timestamp', 'ingested_at')
+GROUP BY key
+"""
+
+# The ratio in integer cents, rounded half away from zero without floating point.
+BALANCE_DRAIN_RATIO_SQL = """
+WITH t AS (
+  SELECT json_extract_string(raw_json, '$.transaction_id') AS transaction_id,
+         json_extract_string(raw_json, '$.old_balance_orig')::DECIMAL(18,2) AS o,
+         json_extract_string(raw_json, '$.new_balance_orig')::DECIMAL(18,2) AS n
+  FROM raw_transactions)
+SELECT transaction_id, o AS old_balance_orig, n AS new_balance_orig,
+       CASE WHEN o = 0 THEN 0::DECIMAL(24,4)
+            WHEN o IS NULL OR n IS NULL THEN NULL
+            ELSE (sign((o - n) * o) * ((2 * abs((o - n) * 100)::HUGEINT * 10000 + abs(o * 100)::HUGEINT)
+                  // (2 * abs(o * 100)::HUGEINT)))::DECIMAL(28,0) * 0.0001 END::DECIMAL(24,4) AS balance_drain_ratio
+FROM t
+"""
+
 FACT_REPORT_SQL = {
     "risk_by_type": RISK_BY_TYPE_SQL,
     "risk_by_hour": RISK_BY_HOUR_SQL,
@@ -96,4 +133,7 @@ FACT_REPORT_SQL = {
     "high_risk_transactions": HIGH_RISK_TRANSACTIONS_SQL,
     "report_frame": REPORT_FRAME_SQL,
     "dedupe_raw_loads": DEDUPE_RAW_LOADS_SQL,
+    "raw_field_completeness": RAW_FIELD_COMPLETENESS_SQL,
+    "raw_unexpected_keys": RAW_UNEXPECTED_KEYS_SQL,
+    "balance_drain_ratio": BALANCE_DRAIN_RATIO_SQL,
 }

@@ -47,8 +47,18 @@ def with_chunk_key(df: DataFrame, sender: str = "name_orig", ts: str = "transact
     )
 
 
+# After transaction time, ingest time and id, ties are broken on the other
+# event columns, so that rows tied on the three keys but not identical always
+# take the same order and reruns give the same result.
+TIE_BREAKERS = (
+    "amount", "step", "type", "old_balance_orig", "new_balance_orig", "name_dest",
+    "old_balance_dest", "new_balance_dest", "is_fraud", "is_flagged_fraud",
+)
+SENDER_ORDER = ("transaction_timestamp", "ingested_at", "transaction_id", *TIE_BREAKERS)
+
+
 def _within_chunk_order() -> list[Column]:
-    return [F.col("ingested_at").asc_nulls_last(), F.col("transaction_id").asc_nulls_last()]
+    return [F.col(c).asc_nulls_last() for c in SENDER_ORDER[1:]]
 
 
 def add_sender_features(df: DataFrame, window_rows: int = 10, horizon_hours: int = 1) -> DataFrame:
@@ -56,7 +66,8 @@ def add_sender_features(df: DataFrame, window_rows: int = 10, horizon_hours: int
 
     ``avg_last_10_txns``: mean of the non-null amounts of the row and up to
     ``window_rows - 1`` rows directly before it in the sender's order
-    (transaction_timestamp, ingested_at, transaction_id, NULLs last), exact,
+    (transaction_timestamp, ingested_at, transaction_id, then the other event
+    columns, NULLs last), exact,
     rounded half-up to 6 places; NULL when every amount in the frame is NULL.
 
     ``txn_count_last_hour``: rows of the same sender with a non-null id whose

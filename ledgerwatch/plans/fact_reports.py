@@ -106,3 +106,219 @@ def accepted_value_violations(spark, tables_dir):
 
 def amount_percentiles_by_type(spark, tables_dir):
     return approx.amount_percentiles_by_type(_fact(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect) over ``fact_target``: what each report returns.
+
+HIGH_RISK = "('CONFIRMED_FRAUD', 'SUSPICIOUS_DRAIN', 'SUSPICIOUS_SPIKE')"
+
+RISK_BY_TYPE_SQL = """
+SELECT type, risk_level, count(*) AS count FROM fact_target
+WHERE type IS NOT NULL AND risk_level IS NOT NULL GROUP BY ALL
+"""
+
+RISK_BY_HOUR_SQL = """
+SELECT hour_of_day, risk_level, count(*) AS count FROM fact_target
+WHERE hour_of_day IS NOT NULL AND risk_level IS NOT NULL GROUP BY ALL
+"""
+
+RISK_BY_WEEKDAY_SQL = """
+SELECT day_of_week, risk_level, count(*) AS rows FROM fact_target
+WHERE day_of_week IS NOT NULL AND risk_level IS NOT NULL GROUP BY ALL
+"""
+
+DAILY_RISK_TREND_SQL = """
+SELECT transaction_date, risk_level, count(*) AS rows, CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount
+FROM fact_target WHERE transaction_date IS NOT NULL AND risk_level IS NOT NULL GROUP BY ALL
+"""
+
+FRAUD_RATE_BY_TYPE_SQL = """
+SELECT type, count(*) AS rows, count(*) FILTER (WHERE is_fraud = 1) AS fraud_rows,
+       (count(*) FILTER (WHERE is_fraud = 1))::DOUBLE / count(*) AS fraud_rate
+FROM fact_target WHERE type IS NOT NULL GROUP BY type
+"""
+
+DASHBOARD_KPIS_SQL = f"""
+SELECT count(*) AS total_transactions,
+       coalesce(sum(is_fraud), 0)::BIGINT AS fraud_count,
+       CASE WHEN count(*) = 0 THEN 0.0 ELSE coalesce(sum(is_fraud), 0)::DOUBLE / count(*) * 100 END AS fraud_pct,
+       count(*) FILTER (WHERE risk_level IN {HIGH_RISK}) AS high_risk_count,
+       count(DISTINCT type) AS distinct_types
+FROM fact_target
+"""
+
+SENDER_RISK_PROFILE_SQL = f"""
+SELECT name_orig, count(*) AS txns, CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount,
+       count(*) FILTER (WHERE is_fraud = 1) AS fraud_txns,
+       count(*) FILTER (WHERE risk_level IN {HIGH_RISK}) AS high_risk_txns,
+       max(txn_count_last_hour) AS max_count_last_hour,
+       min(transaction_timestamp) AS first_ts, max(transaction_timestamp) AS last_ts
+FROM fact_target WHERE name_orig IS NOT NULL GROUP BY name_orig
+"""
+
+DESTINATION_INFLOW_SUMMARY_SQL = """
+SELECT name_dest, count(*) AS txns, count(DISTINCT name_orig) AS senders,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount,
+       count(DISTINCT name_orig) FILTER (WHERE risk_level IN ('SUSPICIOUS_DRAIN', 'CONFIRMED_FRAUD')) AS drained_senders
+FROM fact_target WHERE name_dest IS NOT NULL GROUP BY name_dest
+"""
+
+UNIQUE_VIOLATIONS_SQL = """
+SELECT transaction_id, count(*) AS occurrences FROM fact_target
+WHERE transaction_id IS NOT NULL GROUP BY transaction_id HAVING count(*) > 1
+"""
+
+FILTERED_RISK_REPORT_SQL = """
+SELECT risk_level, count(*) AS rows, CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount
+FROM fact_target WHERE type = 'TRANSFER' AND is_fraud = 0 AND risk_level IS NOT NULL GROUP BY risk_level
+"""
+
+HIGH_RISK_TRANSACTIONS_SQL = f"SELECT * FROM fact_target WHERE risk_level IN {HIGH_RISK}"
+
+REPORT_FRAME_SQL = "SELECT type, risk_level, hour_of_day, amount, is_fraud, transaction_date FROM fact_target"
+
+
+OUTBOUND = "('TRANSFER', 'CASH_OUT')"
+DRAINED = "('SUSPICIOUS_DRAIN', 'CONFIRMED_FRAUD')"
+
+# The first matching rule over a row's stored features.
+RULE_LEVEL_SQL = f"""CASE
+  WHEN is_fraud = 1 THEN 'CONFIRMED_FRAUD'
+  WHEN type IN {OUTBOUND} AND balance_drain_ratio >= 1.0 AND amount > 0 THEN 'SUSPICIOUS_DRAIN'
+  WHEN amount > 2 * avg_last_10_txns AND amount > 50 AND avg_last_10_txns > 0 THEN 'SUSPICIOUS_SPIKE'
+  WHEN is_flagged_fraud = 1 THEN 'FLAGGED'
+  WHEN txn_count_last_hour > 5 AND type IN {OUTBOUND} THEN 'HIGH_VELOCITY'
+  ELSE 'LOW' END"""
+
+CLASSIFY_RISK_SQL = f"""
+SELECT transaction_id, risk_level AS stored_level, {RULE_LEVEL_SQL} AS rule_level FROM fact_target
+"""
+
+STALE_RISK_LEVELS_SQL = f"""
+SELECT * FROM (
+  SELECT transaction_id, name_orig, transaction_date, risk_level AS stored_level, {RULE_LEVEL_SQL} AS rule_level
+  FROM fact_target)
+WHERE stored_level IS DISTINCT FROM rule_level
+"""
+
+RULE_SIGNAL_COUNTS_SQL = f"""
+WITH r AS (SELECT *, {RULE_LEVEL_SQL} AS lvl FROM fact_target)
+SELECT 'CONFIRMED_FRAUD' AS rule, count(*) FILTER (WHERE is_fraud = 1) AS fired,
+       count(*) FILTER (WHERE lvl = 'CONFIRMED_FRAUD') AS decided FROM r
+UNION ALL
+SELECT 'SUSPICIOUS_DRAIN', count(*) FILTER (WHERE type IN {OUTBOUND} AND balance_drain_ratio >= 1.0 AND amount > 0),
+       count(*) FILTER (WHERE lvl = 'SUSPICIOUS_DRAIN') FROM r
+UNION ALL
+SELECT 'SUSPICIOUS_SPIKE', count(*) FILTER (WHERE amount > 2 * avg_last_10_txns AND amount > 50 AND avg_last_10_txns > 0),
+       count(*) FILTER (WHERE lvl = 'SUSPICIOUS_SPIKE') FROM r
+UNION ALL
+SELECT 'FLAGGED', count(*) FILTER (WHERE is_flagged_fraud = 1), count(*) FILTER (WHERE lvl = 'FLAGGED') FROM r
+UNION ALL
+SELECT 'HIGH_VELOCITY', count(*) FILTER (WHERE txn_count_last_hour > 5 AND type IN {OUTBOUND}),
+       count(*) FILTER (WHERE lvl = 'HIGH_VELOCITY') FROM r
+"""
+
+LEVEL_FRAUD_PRECISION_SQL = """
+WITH g AS (SELECT risk_level, count(*) AS rows, count(*) FILTER (WHERE is_fraud = 1) AS fraud_rows
+           FROM fact_target GROUP BY risk_level),
+     a AS (SELECT count(*) FILTER (WHERE is_fraud = 1) AS n FROM fact_target)
+SELECT risk_level, rows, fraud_rows, fraud_rows::DOUBLE / rows AS fraud_share,
+       CASE WHEN a.n > 0 THEN fraud_rows::DOUBLE / a.n END AS share_of_all_fraud
+FROM g, a WHERE risk_level IS NOT NULL
+"""
+
+# The mean in integer cents, rounded half away from zero without floating point.
+AMOUNT_STATS_BY_LEVEL_SQL = """
+WITH g AS (SELECT risk_level, count(*) AS rows, count(amount) AS amount_rows, min(amount) AS min_amount,
+                  max(amount) AS max_amount, CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount
+           FROM fact_target WHERE risk_level IS NOT NULL GROUP BY risk_level)
+SELECT risk_level, rows, amount_rows, min_amount, max_amount, total_amount,
+       CASE WHEN amount_rows > 0 THEN
+         CAST(CAST(sign(total_amount) * ((2 * abs(total_amount * 100)::HUGEINT * 10000 + amount_rows)
+              // (2 * amount_rows)) AS DECIMAL(38,0)) * 0.000001 AS DECIMAL(22,6)) END AS mean_amount
+FROM g
+"""
+
+TOP_RISKY_SENDERS_SQL = f"""
+WITH p AS ({SENDER_RISK_PROFILE_SQL})
+SELECT CAST(row_number() OVER (ORDER BY high_risk_txns DESC, total_amount DESC NULLS LAST, name_orig) AS INTEGER) AS rank,
+       name_orig, high_risk_txns, txns, total_amount
+FROM p WHERE high_risk_txns > 0
+ORDER BY high_risk_txns DESC, total_amount DESC NULLS LAST, name_orig LIMIT 20
+"""
+
+MULE_DESTINATION_CANDIDATES_SQL = f"""
+SELECT name_dest, count(*) AS txns, count(DISTINCT name_orig) AS senders,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount,
+       count(DISTINCT name_orig) FILTER (WHERE risk_level IN {DRAINED}) AS drained_senders,
+       CAST(sum(amount) FILTER (WHERE risk_level IN {DRAINED}) AS DECIMAL(28,2)) AS drained_amount
+FROM fact_target WHERE name_dest IS NOT NULL GROUP BY name_dest
+HAVING count(DISTINCT name_orig) FILTER (WHERE risk_level IN {DRAINED}) >= 3
+"""
+
+LIMIT_REPORT_ROWS_SQL = """
+SELECT transaction_id, type, risk_level, hour_of_day, amount, is_fraud, transaction_date
+FROM fact_target ORDER BY transaction_id NULLS FIRST LIMIT 50000
+"""
+
+NULL_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", transaction_id, name_orig, ingested_at FROM fact_target WHERE {c} IS NULL"
+    for c in ("transaction_id", "type", "amount", "is_fraud", "risk_level")
+)
+
+ACCEPTED_VALUE_VIOLATIONS_SQL = """
+SELECT 'type' AS "column", type AS value, count(*) AS rows FROM fact_target
+WHERE type NOT IN ('CASH_IN', 'CASH_OUT', 'DEBIT', 'PAYMENT', 'TRANSFER') GROUP BY type
+UNION ALL
+SELECT 'is_fraud', CAST(is_fraud AS VARCHAR), count(*) FROM fact_target WHERE is_fraud NOT IN (0, 1) GROUP BY is_fraud
+UNION ALL
+SELECT 'risk_level', risk_level, count(*) FROM fact_target
+WHERE risk_level NOT IN ('CONFIRMED_FRAUD', 'SUSPICIOUS_DRAIN', 'SUSPICIOUS_SPIKE', 'FLAGGED', 'HIGH_VELOCITY', 'LOW')
+GROUP BY risk_level
+"""
+
+FACT_QUALITY_TESTS_SQL = """
+WITH t AS (
+  SELECT 'unique' AS test, 'transaction_id' AS "column",
+         (SELECT count(*) FROM (SELECT transaction_id FROM fact_target WHERE transaction_id IS NOT NULL
+                                GROUP BY transaction_id HAVING count(*) > 1)) AS failures
+  UNION ALL SELECT 'not_null', 'transaction_id', count(*) FILTER (WHERE transaction_id IS NULL) FROM fact_target
+  UNION ALL SELECT 'not_null', 'type', count(*) FILTER (WHERE type IS NULL) FROM fact_target
+  UNION ALL SELECT 'not_null', 'amount', count(*) FILTER (WHERE amount IS NULL) FROM fact_target
+  UNION ALL SELECT 'not_null', 'is_fraud', count(*) FILTER (WHERE is_fraud IS NULL) FROM fact_target
+  UNION ALL SELECT 'not_null', 'risk_level', count(*) FILTER (WHERE risk_level IS NULL) FROM fact_target
+  UNION ALL SELECT 'accepted_values', 'type', count(DISTINCT type) FILTER (
+      WHERE type NOT IN ('CASH_IN', 'CASH_OUT', 'DEBIT', 'PAYMENT', 'TRANSFER')) FROM fact_target
+  UNION ALL SELECT 'accepted_values', 'is_fraud', count(DISTINCT is_fraud) FILTER (WHERE is_fraud NOT IN (0, 1))
+      FROM fact_target
+  UNION ALL SELECT 'accepted_values', 'risk_level', count(DISTINCT risk_level) FILTER (
+      WHERE risk_level NOT IN ('CONFIRMED_FRAUD', 'SUSPICIOUS_DRAIN', 'SUSPICIOUS_SPIKE', 'FLAGGED',
+                               'HIGH_VELOCITY', 'LOW')) FROM fact_target)
+SELECT test, "column", CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM t
+"""
+
+REFERENCE_SQL = {
+    "risk_by_type": RISK_BY_TYPE_SQL,
+    "risk_by_hour": RISK_BY_HOUR_SQL,
+    "risk_by_weekday": RISK_BY_WEEKDAY_SQL,
+    "daily_risk_trend": DAILY_RISK_TREND_SQL,
+    "fraud_rate_by_type": FRAUD_RATE_BY_TYPE_SQL,
+    "dashboard_kpis": DASHBOARD_KPIS_SQL,
+    "sender_risk_profile": SENDER_RISK_PROFILE_SQL,
+    "destination_inflow_summary": DESTINATION_INFLOW_SUMMARY_SQL,
+    "unique_violations": UNIQUE_VIOLATIONS_SQL,
+    "filtered_risk_report": FILTERED_RISK_REPORT_SQL,
+    "high_risk_transactions": HIGH_RISK_TRANSACTIONS_SQL,
+    "report_frame": REPORT_FRAME_SQL,
+    "classify_risk": CLASSIFY_RISK_SQL,
+    "stale_risk_levels": STALE_RISK_LEVELS_SQL,
+    "rule_signal_counts": RULE_SIGNAL_COUNTS_SQL,
+    "level_fraud_precision": LEVEL_FRAUD_PRECISION_SQL,
+    "amount_stats_by_level": AMOUNT_STATS_BY_LEVEL_SQL,
+    "top_risky_senders": TOP_RISKY_SENDERS_SQL,
+    "mule_destination_candidates": MULE_DESTINATION_CANDIDATES_SQL,
+    "limit_report_rows": LIMIT_REPORT_ROWS_SQL,
+    "null_violations": NULL_VIOLATIONS_SQL,
+    "accepted_value_violations": ACCEPTED_VALUE_VIOLATIONS_SQL,
+    "fact_quality_tests": FACT_QUALITY_TESTS_SQL,
+}

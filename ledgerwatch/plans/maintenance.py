@@ -17,6 +17,7 @@ from ..operators import incremental
 from ..operators.rule_audit import spike_threshold_calibration as calibrate
 from ..operators.scoring import score_transactions
 from ..operators.typing import parse_raw
+from .raw_reports import PARSE_RAW_EVENTS_SQL, scoring_sql
 from ..schema import CLUSTER_COLUMNS, FACT_COLUMNS, TYPED_COLUMNS
 from ..sources.tables import materialize, read_fact, read_table, replace_units, scratch_path, write_fact
 
@@ -56,13 +57,20 @@ def build_fact_table(spark: SparkSession, typed: DataFrame, table_path: str,
     return read_fact(spark, table_path)
 
 
+def _prefix_scope(units: list[tuple]) -> list[tuple] | None:
+    """Non-NULL prefixes of the NULL-holding units; None means the whole table."""
+    prefixes = {u[: u.index(None)] for u in units if None in u}
+    return None if () in prefixes else sorted(prefixes)
+
+
 def merge_into_table(spark: SparkSession, table_path: str, updates: DataFrame,
                      replaced_senders: DataFrame | None = None) -> DataFrame:
     """Merge scored ``updates`` into the table at ``table_path`` by id.
 
     Stored rows whose id matches an update (and, when given, every stored row
     of ``replaced_senders``) are removed; all updates are inserted.  Only the
-    touched layout units are rewritten.
+    touched layout units are rewritten, widened to a unit's type (or the
+    whole table) when a unit holding a NULL layout value is emptied.
     """
     target = read_fact(spark, table_path)
     updates = materialize(updates.select(*FACT_COLUMNS), spark, "merge-updates")
@@ -71,13 +79,32 @@ def merge_into_table(spark: SparkSession, table_path: str, updates: DataFrame,
     if replaced_senders is not None:
         removed = removed.unionByName(target.join(replaced_senders, "name_orig", "left_semi"))
     touched = materialize(_units(updates).unionByName(_units(removed)).distinct(), spark, "merge-units")
-    kept = _in_units(target, touched).join(ids, "transaction_id", "left_anti")
-    if replaced_senders is not None:
-        kept = kept.join(replaced_senders, "name_orig", "left_anti")
-    staged = materialize(kept.unionByName(updates), spark, "merge-staged")
-    present = _units(staged)
-    emptied = [tuple(r) for r in touched.join(present, list(CLUSTER_COLUMNS), "left_anti").collect()]
-    replace_units(spark, table_path, staged, emptied)
+
+    def stage(units: DataFrame | None) -> DataFrame:
+        scope = target if units is None else _in_units(target, units)
+        kept = scope.join(ids, "transaction_id", "left_anti")
+        if replaced_senders is not None:
+            kept = kept.join(replaced_senders, "name_orig", "left_anti")
+        return materialize(kept.unionByName(updates), spark, "merge-staged")
+
+    def emptied(units: DataFrame, staged: DataFrame) -> list[tuple]:
+        return [tuple(r) for r in units.join(_units(staged), list(CLUSTER_COLUMNS), "left_anti").collect()]
+
+    staged = stage(touched)
+    gone = emptied(touched, staged)
+    if any(None in u for u in gone):
+        prefixes = _prefix_scope(gone)
+        if prefixes is None:
+            touched = None
+        else:
+            lead = CLUSTER_COLUMNS[0]
+            wanted = [p[0] for p in prefixes]
+            touched = materialize(
+                _units(target).where(F.col(lead).isin(*wanted)).unionByName(touched).distinct(), spark, "merge-units"
+            )
+        staged = stage(touched)
+        gone = emptied(touched if touched is not None else _units(target), staged)
+    replace_units(spark, table_path, staged, gone)
     return read_fact(spark, table_path)
 
 
@@ -176,3 +203,109 @@ def incremental_vs_full_level_counts(spark, tables_dir, cut: str = SPLIT_CUT):
         F.coalesce("full_rows", F.lit(0)).cast("bigint").alias("full_rows"),
         F.coalesce("split_rows", F.lit(0)).cast("bigint").alias("split_rows"),
     )
+
+
+# Reference SQL (DuckDB dialect) over ``raw_transactions`` and ``fact_target``.
+
+FACT_FULL_BUILD_SQL = scoring_sql(PARSE_RAW_EVENTS_SQL)
+
+HIGH_WATER_MARK_SQL = "SELECT max(ingested_at) AS mark FROM fact_target"
+
+RECLUSTER_FACT_TABLE_SQL = "SELECT * FROM fact_target"
+
+_MARK = "(SELECT max(ingested_at) FROM fact_target)"
+_NEW_ROWS = (f"SELECT * FROM ({PARSE_RAW_EVENTS_SQL}) "
+             f"WHERE {_MARK} IS NULL OR ingested_at > {_MARK}")
+_FACT_IDS = "(SELECT transaction_id FROM fact_target WHERE transaction_id IS NOT NULL)"
+
+ROWS_AFTER_TARGET_SQL = _NEW_ROWS
+
+LATE_ROW_REPORT_SQL = f"""
+SELECT * FROM ({PARSE_RAW_EVENTS_SQL.replace(chr(10) + "FROM raw_transactions", ", loaded_at" + chr(10) + "FROM raw_transactions")})
+WHERE ingested_at IS NOT NULL AND ingested_at <= {_MARK}
+  AND (transaction_id IS NULL OR transaction_id NOT IN {_FACT_IDS})
+"""
+
+FRAUD_LABEL_CHANGES_SQL = f"""
+SELECT t.transaction_id, t.is_fraud AS stored_is_fraud, p.is_fraud AS new_is_fraud,
+       t.risk_level AS stored_level, p.ingested_at AS new_ingested_at
+FROM fact_target t JOIN ({PARSE_RAW_EVENTS_SQL}) p ON t.transaction_id = p.transaction_id
+WHERE p.ingested_at > {_MARK} AND t.is_fraud IS DISTINCT FROM p.is_fraud
+"""
+
+
+def _merge_sql(updates_sql: str) -> str:
+    return f"""
+WITH u AS ({updates_sql})
+SELECT * FROM fact_target
+WHERE transaction_id IS NULL
+   OR transaction_id NOT IN (SELECT transaction_id FROM u WHERE transaction_id IS NOT NULL)
+UNION ALL
+SELECT * FROM u"""
+
+
+MERGE_UPSERT_SQL = _merge_sql(FACT_FULL_BUILD_SQL)
+
+FACT_INCREMENTAL_REFRESH_SQL = _merge_sql(scoring_sql(_NEW_ROWS))
+
+_FACT_TYPED = ("SELECT transaction_id, step, type, amount, name_orig, old_balance_orig, new_balance_orig, "
+               "name_dest, old_balance_dest, new_balance_dest, is_fraud, is_flagged_fraud, "
+               "transaction_timestamp, ingested_at FROM fact_target")
+_SENDERS = f"(SELECT DISTINCT name_orig FROM ({_NEW_ROWS}) WHERE name_orig IS NOT NULL)"
+_RESCORE = f"{_NEW_ROWS} UNION ALL SELECT * FROM ({_FACT_TYPED}) WHERE name_orig IN {_SENDERS}"
+
+HISTORY_AWARE_REFRESH_SQL = f"""
+WITH r AS ({scoring_sql(_RESCORE)})
+SELECT * FROM fact_target
+WHERE (transaction_id IS NULL OR transaction_id NOT IN (SELECT transaction_id FROM r WHERE transaction_id IS NOT NULL))
+  AND (name_orig IS NULL OR name_orig NOT IN {_SENDERS})
+UNION ALL
+SELECT * FROM r
+"""
+
+SPIKE_THRESHOLD_CALIBRATION_SQL = f"""
+WITH s AS ({FACT_FULL_BUILD_SQL}),
+g AS (SELECT * FROM (VALUES (1.5), (2.0), (2.5), (3.0), (4.0)) f(factor),
+                    (VALUES (0.0), (50.0), (500.0)) l(floor))
+SELECT CAST(g.factor AS DOUBLE) AS factor, CAST(g.floor AS DOUBLE) AS floor,
+       count(s.amount) FILTER (WHERE s.amount > g.factor * s.avg_last_10_txns AND s.amount > g.floor
+                               AND s.avg_last_10_txns > 0) AS flagged,
+       count(s.amount) FILTER (WHERE s.amount > g.factor * s.avg_last_10_txns AND s.amount > g.floor
+                               AND s.avg_last_10_txns > 0 AND s.is_fraud = 1) AS flagged_fraud,
+       CASE WHEN flagged > 0 THEN flagged_fraud::DOUBLE / flagged END AS precision
+FROM g LEFT JOIN s ON TRUE GROUP BY g.factor, g.floor
+"""
+
+_CUT = f"TIMESTAMP '{SPLIT_CUT}'"
+_FIRST = f"SELECT * FROM ({PARSE_RAW_EVENTS_SQL}) WHERE ingested_at <= {_CUT}"
+
+INCREMENTAL_VS_FULL_LEVEL_COUNTS_SQL = f"""
+WITH full_build AS ({FACT_FULL_BUILD_SQL}),
+first_run AS ({scoring_sql(_FIRST)}),
+mark AS (SELECT max(ingested_at) AS m FROM first_run),
+new_rows AS (SELECT p.* FROM ({PARSE_RAW_EVENTS_SQL}) p, mark WHERE mark.m IS NULL OR p.ingested_at > mark.m),
+second_run AS ({scoring_sql("SELECT * FROM new_rows")}),
+split AS (
+  SELECT * FROM first_run WHERE transaction_id IS NULL
+     OR transaction_id NOT IN (SELECT transaction_id FROM second_run WHERE transaction_id IS NOT NULL)
+  UNION ALL SELECT * FROM second_run),
+f AS (SELECT risk_level, count(*) AS n FROM full_build GROUP BY risk_level),
+s AS (SELECT risk_level, count(*) AS n FROM split GROUP BY risk_level)
+SELECT coalesce(f.risk_level, s.risk_level) AS risk_level, CAST(coalesce(f.n, 0) AS BIGINT) AS full_rows,
+       CAST(coalesce(s.n, 0) AS BIGINT) AS split_rows
+FROM f FULL OUTER JOIN s ON f.risk_level = s.risk_level
+"""
+
+REFERENCE_SQL = {
+    "fact_full_build": FACT_FULL_BUILD_SQL,
+    "high_water_mark": HIGH_WATER_MARK_SQL,
+    "recluster_fact_table": RECLUSTER_FACT_TABLE_SQL,
+    "rows_after_target": ROWS_AFTER_TARGET_SQL,
+    "late_row_report": LATE_ROW_REPORT_SQL,
+    "fraud_label_changes": FRAUD_LABEL_CHANGES_SQL,
+    "merge_upsert": MERGE_UPSERT_SQL,
+    "fact_incremental_refresh": FACT_INCREMENTAL_REFRESH_SQL,
+    "history_aware_refresh": HISTORY_AWARE_REFRESH_SQL,
+    "spike_threshold_calibration": SPIKE_THRESHOLD_CALIBRATION_SQL,
+    "incremental_vs_full_level_counts": INCREMENTAL_VS_FULL_LEVEL_COUNTS_SQL,
+}

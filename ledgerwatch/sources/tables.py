@@ -87,12 +87,20 @@ def replace_units(spark: SparkSession, target_path: str, staged: DataFrame,
     """Publish ``staged`` rows into the fact table at ``target_path``.
 
     Only the units present in ``staged`` are replaced (dynamic partition
-    overwrite); each unit in ``emptied_units`` is cleared.  ``staged`` must
-    not read from ``target_path``.  Spark stages the new files and moves whole
-    unit directories at commit, so readers never see a half-written unit.
-    The table definition is a session-scoped external table over the path and
-    is dropped afterwards; the data stays.
+    overwrite); each unit in ``emptied_units`` is cleared.  A static partition
+    spec cannot name a NULL value, so an emptied unit with a NULL is cleared
+    by rewriting its whole non-NULL prefix (every unit of that type, or the
+    whole table when the type is NULL); ``staged`` must then hold the full new
+    contents of that prefix.  ``staged`` must not read from ``target_path``;
+    its columns are the table's columns.  Spark stages new files and moves
+    whole unit directories at commit, so readers never see a half-written
+    unit.  The table definition is a session-scoped external table over the
+    path and is dropped afterwards; the data stays.
     """
+    prefixes = sorted({u[: u.index(None)] for u in emptied_units if None in u}, key=len)
+    if prefixes and prefixes[0] == ():
+        write_clustered(staged, target_path)
+        return
     name = f"ledgerwatch_fact_{uuid.uuid4().hex}"
     data_cols = [c for c in staged.columns if c not in CLUSTER_COLUMNS]
     fields = {f.name: f.dataType for f in staged.schema.fields}
@@ -100,24 +108,31 @@ def replace_units(spark: SparkSession, target_path: str, staged: DataFrame,
     by = ", ".join(CLUSTER_COLUMNS)
     spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY ({by}) "
               f"LOCATION {_sql_literal(target_path)}")
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     try:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        view = f"{name}_rows"
         for unit in emptied_units:
-            if any(v is None for v in unit):
+            if None in unit:
                 continue
             spec = ", ".join(f"{c}={_sql_literal(v)}" for c, v in zip(CLUSTER_COLUMNS, unit))
-            empty = staged.select(*data_cols).where(F.lit(False))
-            view = f"{name}_empty"
-            empty.createOrReplaceTempView(view)
+            staged.select(*data_cols).where(F.lit(False)).createOrReplaceTempView(view)
             spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) SELECT * FROM {view}")
-        view = f"{name}_staged"
-        staged.select(*data_cols, *CLUSTER_COLUMNS).hint("rebalance", *CLUSTER_COLUMNS) \
-            .createOrReplaceTempView(view)
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+        rest = staged
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+        for prefix in prefixes:
+            static = list(zip(CLUSTER_COLUMNS, prefix))
+            cond = F.lit(True)
+            for c, v in static:
+                cond = cond & (F.col(c) == v)
+            dynamic = CLUSTER_COLUMNS[len(prefix):]
+            spec = ", ".join([f"{c}={_sql_literal(v)}" for c, v in static] + list(dynamic))
+            staged.where(cond).select(*data_cols, *dynamic).createOrReplaceTempView(view)
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) SELECT * FROM {view}")
+            rest = rest.where(~cond)
+        rest.select(*data_cols, *CLUSTER_COLUMNS).hint("rebalance", *CLUSTER_COLUMNS).createOrReplaceTempView(view)
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({by}) SELECT * FROM {view}")
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({by}) SELECT * FROM {view}")
     finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
         spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -9,18 +9,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.timefn import epoch_micros
-from ledgerwatch.operators.features import add_sender_features
+from ledgerwatch.operators.features import SENDER_ORDER, add_sender_features
 from ledgerwatch.operators.typing import parse_raw
 from ledgerwatch.sources.tables import read_table
 from tests.helpers import typed_rows
 
 
 def _naive(df):
-    order = [
-        F.col("transaction_timestamp").asc_nulls_last(),
-        F.col("ingested_at").asc_nulls_last(),
-        F.col("transaction_id").asc_nulls_last(),
-    ]
+    order = [F.col(c).asc_nulls_last() for c in SENDER_ORDER]
     rows = Window.partitionBy("name_orig").orderBy(*order).rowsBetween(-9, 0)
     hour = Window.partitionBy("name_orig").orderBy(epoch_micros("transaction_timestamp")).rangeBetween(
         -3_600_000_000, 0

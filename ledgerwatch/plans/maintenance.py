@@ -1,6 +1,6 @@
 """Building and maintaining the scored fact table.
 
-The table is Parquet laid out by (type, is_fraud).  A refresh rewrites only
+The table is Parquet laid out by (type, is_fraud, transaction_date).  A refresh rewrites only
 the layout units it touches: the units of the incoming rows and the old
 units of the rows they replace.  The merged content of those units is first
 written to the shared work folder, so the publish step never reads files it
@@ -18,8 +18,10 @@ from ..operators.rule_audit import spike_threshold_calibration as calibrate
 from ..operators.scoring import score_transactions
 from ..operators.typing import parse_raw
 from .raw_reports import PARSE_RAW_EVENTS_SQL, scoring_sql
-from ..schema import CLUSTER_COLUMNS, FACT_COLUMNS, TYPED_COLUMNS
-from ..sources.tables import materialize, read_fact, read_table, replace_units, scratch_path, write_fact
+from ..schema import FACT_COLUMNS, LAYOUT_COLUMNS, TYPED_COLUMNS
+from ..sources.tables import (
+    materialize, minimal_prefixes, read_fact, read_table, replace_units, scratch_path, write_fact,
+)
 
 
 def _typed(spark: SparkSession, tables_dir: str, keep=()) -> DataFrame:
@@ -37,14 +39,14 @@ def typed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _units(df: DataFrame) -> DataFrame:
-    return df.select(*CLUSTER_COLUMNS).distinct()
+    return df.select(*LAYOUT_COLUMNS).distinct()
 
 
 def _in_units(df: DataFrame, units: DataFrame) -> DataFrame:
     # The unit list is bounded by the number of layout units, so broadcast it.
-    u = units.select(*[F.col(c).alias(f"_u_{c}") for c in CLUSTER_COLUMNS])
+    u = units.select(*[F.col(c).alias(f"_u_{c}") for c in LAYOUT_COLUMNS])
     cond = None
-    for c in CLUSTER_COLUMNS:
+    for c in LAYOUT_COLUMNS:
         e = df[c].eqNullSafe(u[f"_u_{c}"])
         cond = e if cond is None else cond & e
     return df.join(F.broadcast(u), cond, "left_semi")
@@ -57,12 +59,6 @@ def build_fact_table(spark: SparkSession, typed: DataFrame, table_path: str,
     return read_fact(spark, table_path)
 
 
-def _prefix_scope(units: list[tuple]) -> list[tuple] | None:
-    """Non-NULL prefixes of the NULL-holding units; None means the whole table."""
-    prefixes = {u[: u.index(None)] for u in units if None in u}
-    return None if () in prefixes else sorted(prefixes)
-
-
 def merge_into_table(spark: SparkSession, table_path: str, updates: DataFrame,
                      replaced_senders: DataFrame | None = None) -> DataFrame:
     """Merge scored ``updates`` into the table at ``table_path`` by id.
@@ -88,19 +84,23 @@ def merge_into_table(spark: SparkSession, table_path: str, updates: DataFrame,
         return materialize(kept.unionByName(updates), spark, "merge-staged")
 
     def emptied(units: DataFrame, staged: DataFrame) -> list[tuple]:
-        return [tuple(r) for r in units.join(_units(staged), list(CLUSTER_COLUMNS), "left_anti").collect()]
+        return [tuple(r) for r in units.join(_units(staged), list(LAYOUT_COLUMNS), "left_anti").collect()]
 
     staged = stage(touched)
     gone = emptied(touched, staged)
     if any(None in u for u in gone):
-        prefixes = _prefix_scope(gone)
+        prefixes = minimal_prefixes(gone)
         if prefixes is None:
             touched = None
         else:
-            lead = CLUSTER_COLUMNS[0]
-            wanted = [p[0] for p in prefixes]
+            under = F.lit(False)
+            for p in prefixes:
+                match = F.lit(True)
+                for c, v in zip(LAYOUT_COLUMNS, p):
+                    match = match & (F.col(c) == F.lit(v))
+                under = under | match
             touched = materialize(
-                _units(target).where(F.col(lead).isin(*wanted)).unionByName(touched).distinct(), spark, "merge-units"
+                _units(target).where(under).unionByName(touched).distinct(), spark, "merge-units"
             )
         staged = stage(touched)
         gone = emptied(touched if touched is not None else _units(target), staged)

@@ -113,8 +113,11 @@ FACT_SCHEMA = T.StructType(
 )
 FACT_COLUMNS = tuple(f.name for f in FACT_SCHEMA.fields)
 
-# Columns the fact table is laid out by, so filters on them skip files.
+# Columns the fact table is clustered by, so filters on them skip files.
 CLUSTER_COLUMNS = ("type", "is_fraud")
+# Directory levels of the stored fact table: the cluster columns, then the
+# transaction date, so that a refresh rewrites only the dates it touches.
+LAYOUT_COLUMNS = (*CLUSTER_COLUMNS, "transaction_date")
 
 # The dashboard's six input columns.
 REPORT_COLUMNS = ("type", "risk_level", "hour_of_day", "amount", "is_fraud", "transaction_date")

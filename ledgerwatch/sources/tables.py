@@ -1,7 +1,9 @@
 """Table I/O: named input tables, scratch locations and the clustered fact table.
 
-The fact table is Parquet laid out by ``type`` and ``is_fraud`` (one directory
-per pair), so filters on those columns read only matching files.  Writes go
+The fact table is Parquet laid out by ``type``, ``is_fraud`` and then
+``transaction_date`` (one directory per combination), so filters on type and
+fraud label read only matching files and a refresh rewrites only the dates it
+touches.  Writes go
 through a rebalance on the layout columns, which lets adaptive execution split
 a large unit over many tasks instead of one task per unit.
 """
@@ -13,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..schema import CLUSTER_COLUMNS, FACT_COLUMNS, FACT_SCHEMA
+from ..schema import FACT_COLUMNS, FACT_SCHEMA, LAYOUT_COLUMNS
 
 # Upper bound on rows per written file, so one unit becomes many files.
 MAX_RECORDS_PER_FILE = 5_000_000
@@ -54,7 +56,7 @@ def materialize(df: DataFrame, spark: SparkSession, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def write_clustered(df: DataFrame, path: str, by: tuple[str, ...] = CLUSTER_COLUMNS,
+def write_clustered(df: DataFrame, path: str, by: tuple[str, ...] = LAYOUT_COLUMNS,
                     mode: str = "overwrite") -> None:
     """Write ``df`` laid out by ``by`` (one directory per value combination)."""
     (
@@ -77,9 +79,23 @@ def write_fact(df: DataFrame, path: str) -> None:
 
 
 def _sql_literal(value) -> str:
-    if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    return str(value)
+    if isinstance(value, (int, float)) and not isinstance(value, bool):
+        return str(value)
+    text = str(value)
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def minimal_prefixes(units: list[tuple]) -> list[tuple] | None:
+    """The non-NULL prefixes of the units that hold a NULL, none covering
+    another; None when one of them is empty (the whole table)."""
+    prefixes = sorted({u[: u.index(None)] for u in units if None in u}, key=len)
+    if prefixes and prefixes[0] == ():
+        return None
+    kept: list[tuple] = []
+    for p in prefixes:
+        if not any(p[: len(k)] == k for k in kept):
+            kept.append(p)
+    return kept
 
 
 def replace_units(spark: SparkSession, target_path: str, staged: DataFrame,
@@ -89,23 +105,23 @@ def replace_units(spark: SparkSession, target_path: str, staged: DataFrame,
     Only the units present in ``staged`` are replaced (dynamic partition
     overwrite); each unit in ``emptied_units`` is cleared.  A static partition
     spec cannot name a NULL value, so an emptied unit with a NULL is cleared
-    by rewriting its whole non-NULL prefix (every unit of that type, or the
-    whole table when the type is NULL); ``staged`` must then hold the full new
+    by rewriting everything under its non-NULL prefix (the whole table when
+    the type is NULL); ``staged`` must then hold the full new
     contents of that prefix.  ``staged`` must not read from ``target_path``;
     its columns are the table's columns.  Spark stages new files and moves
     whole unit directories at commit, so readers never see a half-written
     unit.  The table definition is a session-scoped external table over the
     path and is dropped afterwards; the data stays.
     """
-    prefixes = sorted({u[: u.index(None)] for u in emptied_units if None in u}, key=len)
-    if prefixes and prefixes[0] == ():
+    prefixes = minimal_prefixes(emptied_units)
+    if prefixes is None:
         write_clustered(staged, target_path)
         return
     name = f"ledgerwatch_fact_{uuid.uuid4().hex}"
-    data_cols = [c for c in staged.columns if c not in CLUSTER_COLUMNS]
+    data_cols = [c for c in staged.columns if c not in LAYOUT_COLUMNS]
     fields = {f.name: f.dataType for f in staged.schema.fields}
-    cols = ", ".join(f"`{c}` {fields[c].simpleString()}" for c in data_cols + list(CLUSTER_COLUMNS))
-    by = ", ".join(CLUSTER_COLUMNS)
+    cols = ", ".join(f"`{c}` {fields[c].simpleString()}" for c in data_cols + list(LAYOUT_COLUMNS))
+    by = ", ".join(LAYOUT_COLUMNS)
     spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY ({by}) "
               f"LOCATION {_sql_literal(target_path)}")
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
@@ -113,24 +129,24 @@ def replace_units(spark: SparkSession, target_path: str, staged: DataFrame,
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         view = f"{name}_rows"
         for unit in emptied_units:
-            if None in unit:
+            if None in unit or any(unit[: len(p)] == p for p in prefixes):
                 continue
-            spec = ", ".join(f"{c}={_sql_literal(v)}" for c, v in zip(CLUSTER_COLUMNS, unit))
+            spec = ", ".join(f"{c}={_sql_literal(v)}" for c, v in zip(LAYOUT_COLUMNS, unit))
             staged.select(*data_cols).where(F.lit(False)).createOrReplaceTempView(view)
             spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) SELECT * FROM {view}")
         rest = staged
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
         for prefix in prefixes:
-            static = list(zip(CLUSTER_COLUMNS, prefix))
+            static = list(zip(LAYOUT_COLUMNS, prefix))
             cond = F.lit(True)
             for c, v in static:
                 cond = cond & (F.col(c) == v)
-            dynamic = CLUSTER_COLUMNS[len(prefix):]
+            dynamic = LAYOUT_COLUMNS[len(prefix):]
             spec = ", ".join([f"{c}={_sql_literal(v)}" for c, v in static] + list(dynamic))
             staged.where(cond).select(*data_cols, *dynamic).createOrReplaceTempView(view)
             spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) SELECT * FROM {view}")
             rest = rest.where(~cond)
-        rest.select(*data_cols, *CLUSTER_COLUMNS).hint("rebalance", *CLUSTER_COLUMNS).createOrReplaceTempView(view)
+        rest.select(*data_cols, *LAYOUT_COLUMNS).hint("rebalance", *LAYOUT_COLUMNS).createOrReplaceTempView(view)
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({by}) SELECT * FROM {view}")
     finally:

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.scoring import score_transactions
 from ..operators.typing import parse_raw
-from ..schema import CLUSTER_COLUMNS, FACT_COLUMNS, FACT_SCHEMA, TYPED_COLUMNS
+from ..schema import FACT_COLUMNS, FACT_SCHEMA, LAYOUT_COLUMNS, TYPED_COLUMNS
 from ..sources.tables import materialize, replace_units, write_clustered
 
 BATCH_COL = "source_batch"
@@ -30,7 +30,7 @@ def _read_scored(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def _units(df: DataFrame) -> DataFrame:
-    return df.select(*CLUSTER_COLUMNS).distinct()
+    return df.select(*LAYOUT_COLUMNS).distinct()
 
 
 def _same_sender(df: DataFrame, senders: DataFrame, how: str) -> DataFrame:
@@ -77,13 +77,13 @@ def apply_batch(spark: SparkSession, raw_batch: DataFrame, batch_id: int, table_
     removed = history.unionByName(stale)
     touched = materialize(_units(rescored).unionByName(_units(removed)).distinct(), spark, "stream-units")
     cond = None
-    for c in CLUSTER_COLUMNS:
+    for c in LAYOUT_COLUMNS:
         e = table[c].eqNullSafe(touched[c])
         cond = e if cond is None else cond & e
     in_touched = table.join(F.broadcast(touched), cond, "left_semi")
     kept = _same_sender(in_touched.where(F.col(BATCH_COL) < batch_id), senders, "left_anti")
     staged = materialize(kept.unionByName(rescored), spark, "stream-staged")
-    emptied = [tuple(r) for r in touched.join(_units(staged), list(CLUSTER_COLUMNS), "left_anti").collect()]
+    emptied = [tuple(r) for r in touched.join(_units(staged), list(LAYOUT_COLUMNS), "left_anti").collect()]
     if counts_path:
         delta = _level_delta(rescored, 1).unionByName(_level_delta(removed, -1))
         delta.groupBy("risk_level").agg(F.sum("rows").alias("rows")).write.mode("overwrite").parquet(

@@ -96,7 +96,8 @@ def test_merge_moves_row_out_of_its_only_unit(spark, tmp_dir):
     merge_into_table(spark, path, score_transactions(flipped))
     rows = read_fact(spark, path).collect()
     assert [(r.transaction_id, r.is_fraud, r.risk_level) for r in rows] == [("t000", 1, "CONFIRMED_FRAUD")]
-    assert os.listdir(os.path.join(path, "type=TRANSFER")) == ["is_fraud=1"]
+    remaining = [d for d, _, files in os.walk(path) if any(f.endswith(".parquet") for f in files)]
+    assert [d.split("/fact/")[1] for d in remaining] == ["type=TRANSFER/is_fraud=1/transaction_date=2024-01-01"]
     again = read_fact(spark, path)
     assert again.where("type = 'TRANSFER' AND is_fraud = 1").count() == 1
 

@@ -66,7 +66,7 @@ def test_clustered_table_prunes_units(spark, small_dir, tmp_dir):
     q = spark.read.parquet(path).where("type = 'TRANSFER' AND is_fraud = 0")
     plan = q._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(type" in plan
-    sources = {r[0].split("/fact/")[1].rsplit("/", 1)[0] for r in q.select(F.input_file_name()).distinct().collect()}
-    assert sources == {"type=TRANSFER/is_fraud=0"}
+    units = {r[0].split("/fact/")[1].rsplit("/", 2)[0] for r in q.select(F.input_file_name()).distinct().collect()}
+    assert units == {"type=TRANSFER/is_fraud=0"}
 
 

@@ -4,16 +4,17 @@ A sender's history is a time series ordered by transaction time, then ingest
 time, then id.  The textbook plan, a window partitioned by sender, sorts each
 sender's whole history in one task; a sender that owns a tenth or a third of
 all rows then owns a tenth or a third of the work.  Here the rows are instead
-partitioned by (sender, transaction time): every hour of a sender is its own
-window partition, so one hot sender spreads over as many tasks as it has
-distinct times.
+partitioned into chunks by (sender, transaction time, ingest-time bucket):
+each chunk is a contiguous run of the sender's order, so one hot sender
+spreads over as many tasks as it has distinct (time, ingest bucket) pairs.
 
 What crosses a chunk boundary is small and bounded:
 
 * the rolling average needs at most ``n - 1`` rows before a chunk starts, and
   those are always among the last ``n - 1`` rows of earlier chunks (the
   "tails").  Tails are at most ``n - 1`` rows per chunk, so even the hottest
-  sender's tails are ``(n - 1) x distinct times`` rows;
+  sender's tails are bounded by ``(n - 1)`` times its number of chunks, which
+  grows with time buckets, not with rows;
 * the hourly velocity is a range sum over per-chunk id counts.
 
 One narrow window over the tails, partitioned by sender, produces each
@@ -32,18 +33,24 @@ from ..functions.timefn import epoch_micros
 # each form their own group, encoded as a flag plus a non-null value so that
 # the chunk key can be used in plain equi-joins.
 _S_NULL, _S_KEY, _T_NULL, _T_KEY = "_s_null", "_s_key", "_t_null", "_t_key"
-CHUNK_KEY = [_S_NULL, _S_KEY, _T_NULL, _T_KEY]
+_I_NULL, _I_KEY = "_i_null", "_i_key"
+CHUNK_KEY = [_S_NULL, _S_KEY, _T_NULL, _T_KEY, _I_NULL, _I_KEY]
+# Width of the ingest-time bucket that splits one sender-hour into chunks.
+INGEST_SPLIT_MICROS = 60_000_000
 SENDER_KEY = [_S_NULL, _S_KEY]
 _HOUR_MICROS = 3_600_000_000
 
 
-def with_chunk_key(df: DataFrame, sender: str = "name_orig", ts: str = "transaction_timestamp") -> DataFrame:
+def with_chunk_key(df: DataFrame, split_micros: int | None = INGEST_SPLIT_MICROS) -> DataFrame:
+    ingest = F.floor(epoch_micros("ingested_at") / F.lit(split_micros)) if split_micros else F.lit(0)
     return df.select(
         "*",
-        F.col(sender).isNull().alias(_S_NULL),
-        F.coalesce(F.col(sender), F.lit("")).alias(_S_KEY),
-        F.col(ts).isNull().alias(_T_NULL),
-        F.coalesce(epoch_micros(ts), F.lit(0)).alias(_T_KEY),
+        F.col("name_orig").isNull().alias(_S_NULL),
+        F.coalesce(F.col("name_orig"), F.lit("")).alias(_S_KEY),
+        F.col("transaction_timestamp").isNull().alias(_T_NULL),
+        F.coalesce(epoch_micros("transaction_timestamp"), F.lit(0)).alias(_T_KEY),
+        F.col("ingested_at").isNull().alias(_I_NULL),
+        F.coalesce(ingest.cast("bigint"), F.lit(0).cast("bigint")).alias(_I_KEY),
     )
 
 
@@ -61,7 +68,8 @@ def _within_chunk_order() -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in SENDER_ORDER[1:]]
 
 
-def add_sender_features(df: DataFrame, window_rows: int = 10, horizon_hours: int = 1) -> DataFrame:
+def add_sender_features(df: DataFrame, window_rows: int = 10, horizon_hours: int = 1,
+                        split_micros: int | None = INGEST_SPLIT_MICROS) -> DataFrame:
     """Add ``avg_last_10_txns`` and ``txn_count_last_hour`` to typed rows.
 
     ``avg_last_10_txns``: mean of the non-null amounts of the row and up to
@@ -79,7 +87,7 @@ def add_sender_features(df: DataFrame, window_rows: int = 10, horizon_hours: int
     interchangeable.
     """
     n = window_rows
-    keyed = with_chunk_key(df)
+    keyed = with_chunk_key(df, split_micros)
     chunk = Window.partitionBy(*CHUNK_KEY)
     ordered = chunk.orderBy(*_within_chunk_order())
     frame = ordered.rowsBetween(-(n - 1), Window.currentRow)
@@ -96,9 +104,10 @@ def add_sender_features(df: DataFrame, window_rows: int = 10, horizon_hours: int
     tails = rows.where(F.col("_rn") >= F.col("_n") - (n - 2)).select(
         *CHUNK_KEY, "_rn", "_n", "_ids", "amount"
     )
-    by_sender = Window.partitionBy(*SENDER_KEY).orderBy(_T_NULL, _T_KEY, "_rn")
-    # Velocity: a range sum of per-chunk id counts over the horizon; the
-    # NULL-time chunk is its own partition, so it counts only itself.
+    by_sender = Window.partitionBy(*SENDER_KEY).orderBy(_T_NULL, _T_KEY, _I_NULL, _I_KEY, "_rn")
+    # Velocity: a range sum of per-chunk id counts over the horizon; chunks of
+    # the same hour tie on the time key and so all fall in each other's range.
+    # NULL-time chunks are their own partition, so they count only themselves.
     by_time = (
         Window.partitionBy(*SENDER_KEY, _T_NULL)
         .orderBy(_T_KEY)

@@ -38,7 +38,8 @@ def test_matches_textbook_windows_on_tables(spark, data_root, folder):
     assert _same(add_sender_features(typed), _naive(typed))
 
 
-def test_matches_textbook_windows_on_random_rows(spark):
+@pytest.mark.parametrize("split_micros", [None, 1_000_000, 60_000_000])
+def test_matches_textbook_windows_on_random_rows(spark, split_micros):
     rnd = random.Random(7)
     rows = []
     for i in range(3000):
@@ -55,4 +56,4 @@ def test_matches_textbook_windows_on_random_rows(spark):
             )
         )
     df = typed_rows(spark, rows)
-    assert _same(add_sender_features(df), _naive(df))
+    assert _same(add_sender_features(df, split_micros=split_micros), _naive(df))

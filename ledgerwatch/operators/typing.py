@@ -4,9 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..schema import TYPED_FIELDS
 
+# The 14 keys read as JSON text; values are then cast with ANSI casts, so a
+# value that does not fit its type fails the job instead of becoming NULL.
+_EVENT_TEXT = T.StructType([T.StructField(key, T.StringType()) for key, _, _ in TYPED_FIELDS])
+
 
 def typed_event_columns(variant: Column) -> list[Column]:
     """The 14 typed columns read from a parsed event object.
@@ -25,8 +30,12 @@ def typed_event_columns(variant: Column) -> list[Column]:
 def parse_raw(raw: DataFrame, json_col: str = "raw_json", keep: tuple[str, ...] = ()) -> DataFrame:
     """Type the raw table: one row per raw row, ``loaded_at`` dropped unless kept.
 
-    Each event is parsed once into a binary variant, from which the 14 fields
-    are extracted; unused fields are pruned by the optimizer.
+    Each event is parsed once, reading only the 14 expected top-level keys
+    (case-sensitive) as text and skipping the rest, such as long memo fields;
+    the text is then cast to the declared types.  A missing key or a JSON null
+    gives NULL; malformed JSON or an uncastable value fails the job.
     """
-    parsed = raw.select(*keep, F.parse_json(F.col(json_col)).alias("_event"))
-    return parsed.select(*keep, *typed_event_columns(F.col("_event")))
+    parsed = raw.select(*keep, F.from_json(F.col(json_col), _EVENT_TEXT, {"mode": "FAILFAST"}).alias("_event"))
+    return parsed.select(
+        *keep, *[F.col("_event")[key].cast(dtype).alias(name) for key, name, dtype in TYPED_FIELDS]
+    )

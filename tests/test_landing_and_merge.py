@@ -59,6 +59,12 @@ def test_parse_missing_null_and_bad_values(spark):
     bad = spark.createDataFrame([('{"step": "x"}',)], "raw_json string")
     with pytest.raises(Exception):
         parse_raw(bad).collect()
+    # Made-up malformed event text.
+    cut = spark.createDataFrame([('{"step": 1, "type": "TRANS',)], "raw_json string")
+    with pytest.raises(Exception):
+        parse_raw(cut).collect()
+    extra = spark.createDataFrame([('{"memo": {"x": [1, 2]}, "type": "PAYMENT", "channel": "app"}',)], "raw_json string")
+    assert parse_raw(extra).first().type == "PAYMENT"
 
 
 def _typed_at(spark, marks):

@@ -54,9 +54,10 @@ def _features(scored: DataFrame) -> DataFrame:
 def train_and_score(scored: DataFrame, max_iter: int = 50):
     """Fit on labelled training rows; return (scores, held-out AUC).
 
-    scores: transaction_id, is_fraud, held_out, fraud_probability for every row.
+    scores: transaction_id, is_fraud, held_out, fraud_probability for every
+    row.  Pass ``scored`` as a written table: training scans it several times.
     """
-    data = _features(scored).cache()
+    data = _features(scored)
     labelled = data.where(F.col("is_fraud").isin(0, 1)).withColumn("label", F.col("is_fraud").cast("double"))
     train = labelled.where(~F.col("held_out"))
     rate = train.agg(F.avg("label")).first()[0] or 0.0

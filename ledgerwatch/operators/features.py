@@ -65,7 +65,11 @@ SENDER_ORDER = ("transaction_timestamp", "ingested_at", "transaction_id", *TIE_B
 
 
 def _within_chunk_order() -> list[Column]:
-    return [F.col(c).asc_nulls_last() for c in SENDER_ORDER[1:]]
+    # Sender and time are constant inside a chunk, so ordering by them changes
+    # nothing; it makes the tails branch read the same columns as the main
+    # branch, so both share one shuffle of the rows instead of two.
+    constant = [F.col("name_orig").asc_nulls_last(), F.col("transaction_timestamp").asc_nulls_last()]
+    return [F.col(c).asc_nulls_last() for c in SENDER_ORDER[1:]] + constant
 
 
 def add_sender_features(df: DataFrame, window_rows: int = 10, horizon_hours: int = 1,

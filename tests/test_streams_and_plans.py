@@ -70,3 +70,12 @@ def test_clustered_table_prunes_units(spark, small_dir, tmp_dir):
     assert units == {"type=TRANSFER/is_fraud=0"}
 
 
+
+
+def test_scoring_shuffles_the_rows_once(spark, small_dir, tmp_dir):
+    path = os.path.join(tmp_dir, "typed")
+    parse_raw(read_table(spark, small_dir, "raw_transactions")).write.parquet(path)
+    scored = score_transactions(spark.read.parquet(path))
+    scored.collect()
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in plan

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import approx, quality, reports, rule_audit, scoring
+from ..operators import approx, patterns, quality, reports, rule_audit, scoring
 from ..sources.tables import read_table
 
 
@@ -108,6 +108,14 @@ def amount_percentiles_by_type(spark, tables_dir):
     return approx.amount_percentiles_by_type(_fact(spark, tables_dir))
 
 
+def sender_velocity_bursts(spark, tables_dir):
+    return patterns.sender_velocity_bursts(_fact(spark, tables_dir))
+
+
+def destination_fan_in_trend(spark, tables_dir):
+    return patterns.destination_fan_in_trend(_fact(spark, tables_dir))
+
+
 # Reference SQL (DuckDB dialect) over ``fact_target``: what each report returns.
 
 HIGH_RISK = "('CONFIRMED_FRAUD', 'SUSPICIOUS_DRAIN', 'SUSPICIOUS_SPIKE')"
@@ -297,7 +305,36 @@ WITH t AS (
 SELECT test, "column", CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM t
 """
 
+SENDER_VELOCITY_BURSTS_SQL = f"""
+WITH h AS (
+  SELECT name_orig, CAST(date_trunc('hour', transaction_timestamp) AS TIMESTAMP) AS hr, count(*) AS n,
+         max(txn_count_last_hour) AS m
+  FROM fact_target
+  WHERE name_orig IS NOT NULL AND transaction_timestamp IS NOT NULL
+    AND txn_count_last_hour > 5 AND type IN {OUTBOUND}
+  GROUP BY ALL),
+g AS (SELECT *, CAST(epoch(hr) AS BIGINT) // 3600 - row_number() OVER (PARTITION BY name_orig ORDER BY hr) AS run
+      FROM h)
+SELECT name_orig, min(hr) AS burst_start, max(hr) AS burst_end, count(*) AS hours,
+       CAST(sum(n) AS BIGINT) AS firing_rows, max(m) AS max_count_last_hour
+FROM g GROUP BY name_orig, run
+"""
+
+DESTINATION_FAN_IN_TREND_SQL = """
+WITH r AS (SELECT * FROM fact_target WHERE name_dest IS NOT NULL AND transaction_date IS NOT NULL),
+d AS (SELECT name_dest, transaction_date AS day, count(*) AS txns, count(DISTINCT name_orig) AS senders
+      FROM r GROUP BY ALL),
+f AS (SELECT name_dest, name_orig, min(transaction_date) AS day FROM r WHERE name_orig IS NOT NULL GROUP BY ALL),
+n AS (SELECT name_dest, day, count(*) AS new_senders FROM f GROUP BY ALL)
+SELECT d.name_dest, d.day, d.txns, d.senders, CAST(coalesce(n.new_senders, 0) AS BIGINT) AS new_senders,
+       CAST(sum(coalesce(n.new_senders, 0)) OVER (PARTITION BY d.name_dest ORDER BY d.day) AS BIGINT)
+         AS cumulative_senders
+FROM d LEFT JOIN n ON d.name_dest = n.name_dest AND d.day = n.day
+"""
+
 REFERENCE_SQL = {
+    "sender_velocity_bursts": SENDER_VELOCITY_BURSTS_SQL,
+    "destination_fan_in_trend": DESTINATION_FAN_IN_TREND_SQL,
     "risk_by_type": RISK_BY_TYPE_SQL,
     "risk_by_hour": RISK_BY_HOUR_SQL,
     "risk_by_weekday": RISK_BY_WEEKDAY_SQL,

@@ -43,13 +43,14 @@ def _units(df: DataFrame) -> DataFrame:
 
 
 def _in_units(df: DataFrame, units: DataFrame) -> DataFrame:
-    # The unit list is bounded by the number of layout units, so broadcast it.
+    # The unit list has one row per layout unit; adaptive execution broadcasts
+    # it when its measured size allows and joins by shuffle otherwise.
     u = units.select(*[F.col(c).alias(f"_u_{c}") for c in LAYOUT_COLUMNS])
     cond = None
     for c in LAYOUT_COLUMNS:
         e = df[c].eqNullSafe(u[f"_u_{c}"])
         cond = e if cond is None else cond & e
-    return df.join(F.broadcast(u), cond, "left_semi")
+    return df.join(u, cond, "left_semi")
 
 
 def build_fact_table(spark: SparkSession, typed: DataFrame, table_path: str,

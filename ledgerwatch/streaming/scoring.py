@@ -80,7 +80,7 @@ def apply_batch(spark: SparkSession, raw_batch: DataFrame, batch_id: int, table_
     for c in LAYOUT_COLUMNS:
         e = table[c].eqNullSafe(touched[c])
         cond = e if cond is None else cond & e
-    in_touched = table.join(F.broadcast(touched), cond, "left_semi")
+    in_touched = table.join(touched, cond, "left_semi")
     kept = _same_sender(in_touched.where(F.col(BATCH_COL) < batch_id), senders, "left_anti")
     staged = materialize(kept.unionByName(rescored), spark, "stream-staged")
     emptied = [tuple(r) for r in touched.join(_units(staged), list(LAYOUT_COLUMNS), "left_anti").collect()]

@@ -8,7 +8,7 @@ nothing is deleted.  A NULL mark (empty table) makes every row new.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.rules import DEFAULT_RULES, RiskRules
@@ -21,13 +21,18 @@ def high_water_mark(target: DataFrame, col: str = "ingested_at") -> DataFrame:
     return target.agg(F.max(col).alias("mark"))
 
 
+def filter_new_rows(df: DataFrame, mark: Column, col: str = "ingested_at") -> DataFrame:
+    """Rows strictly newer than ``mark`` (a row equal to it is dropped, as is a
+    NULL time); every row when the mark is NULL."""
+    return df.where(mark.isNull() | (F.col(col) > mark))
+
+
 def rows_after_target(source: DataFrame, target: DataFrame, col: str = "ingested_at") -> DataFrame:
     """Source rows strictly newer than the target's mark; all rows if it is NULL.
 
     The mark is an uncorrelated scalar subquery, evaluated once.
     """
-    mark = target.select(F.max(col)).scalar()
-    return source.where(mark.isNull() | (F.col(col) > mark))
+    return filter_new_rows(source, target.select(F.max(col)).scalar(), col)
 
 
 def merge_upsert(target: DataFrame, updates: DataFrame, key: str = "transaction_id") -> DataFrame:

@@ -21,20 +21,41 @@ def _sum_money(c: str | Column) -> Column:
     return F.sum(c).cast(SUM_MONEY)
 
 
+def total_transactions() -> Column:
+    """Aggregate: every row."""
+    return F.count(F.lit(1))
+
+
+def fraud_count() -> Column:
+    """Aggregate: sum of the fraud label over non-null values, 0 when none."""
+    return F.coalesce(F.sum("is_fraud").cast("bigint"), F.lit(0).cast("bigint"))
+
+
+def fraud_pct() -> Column:
+    """Aggregate: fraud count as a percentage of all rows, 0 on an empty table."""
+    total = total_transactions()
+    return F.when(total == 0, F.lit(0.0)).otherwise(fraud_count().cast("double") / total * 100.0)
+
+
+def high_risk_count() -> Column:
+    """Aggregate: rows whose level is one an analyst reviews first."""
+    return F.count_if(is_high_risk())
+
+
+def distinct_type_count() -> Column:
+    """Aggregate: distinct non-null types, compared exactly."""
+    return F.count_distinct("type")
+
+
 def kpi_summary(fact: DataFrame) -> DataFrame:
-    """The dashboard KPI row: totals, confirmed fraud and its share, high-risk
-    rows and distinct types.  An empty table gives one row of zeros."""
-    agg = fact.agg(
-        F.count(F.lit(1)).alias("total_transactions"),
-        F.coalesce(F.sum("is_fraud").cast("bigint"), F.lit(0).cast("bigint")).alias("fraud_count"),
-        F.count_if(is_high_risk()).alias("high_risk_count"),
-        F.count_distinct("type").alias("distinct_types"),
-    )
-    pct = F.when(F.col("total_transactions") == 0, F.lit(0.0)).otherwise(
-        F.col("fraud_count").cast("double") / F.col("total_transactions") * 100.0
-    )
-    return agg.select(
-        "total_transactions", "fraud_count", pct.alias("fraud_pct"), "high_risk_count", "distinct_types"
+    """The dashboard KPI row in one pass: totals, confirmed fraud and its share,
+    high-risk rows and distinct types.  An empty table gives one row of zeros."""
+    return fact.agg(
+        total_transactions().alias("total_transactions"),
+        fraud_count().alias("fraud_count"),
+        fraud_pct().alias("fraud_pct"),
+        high_risk_count().alias("high_risk_count"),
+        distinct_type_count().alias("distinct_types"),
     )
 
 

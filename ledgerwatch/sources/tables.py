@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..schema import FACT_COLUMNS, FACT_SCHEMA, LAYOUT_COLUMNS
+from ..schema import FACT_COLUMNS, FACT_SCHEMA, LAYOUT_COLUMNS, REPORT_COLUMNS
 
 # Upper bound on rows per written file, so one unit becomes many files.
 MAX_RECORDS_PER_FILE = 5_000_000
@@ -73,6 +73,11 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
 
 
+def read_report_frame(spark: SparkSession, path: str) -> DataFrame:
+    """The dashboard's six input columns of the fact table at ``path``."""
+    return read_fact(spark, path).select(*REPORT_COLUMNS)
+
+
 def write_fact(df: DataFrame, path: str) -> None:
     """Overwrite the fact table at ``path`` with ``df``."""
     write_clustered(df.select(*FACT_COLUMNS), path)

@@ -1,7 +1,6 @@
 """Streaming jobs with restarts, and properties of the physical plans."""
 
 import os
-from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 

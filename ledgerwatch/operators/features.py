@@ -153,3 +153,30 @@ def add_sender_features(df: DataFrame, window_rows: int = 10, horizon_hours: int
         avg.alias("avg_last_10_txns"),
         F.col("_velocity").cast("bigint").alias("txn_count_last_hour"),
     )
+
+
+def add_previous_value(df: DataFrame, col: str, name: str,
+                       split_micros: int | None = INGEST_SPLIT_MICROS) -> DataFrame:
+    """Add ``name``: the value of ``col`` on the sender's previous row.
+
+    Previous means directly before in the sender's order (as for the rolling
+    mean); NULL on a sender's first row.  Inside a chunk it is a lag; a
+    chunk's first row takes the last row of the sender's previous chunk, found
+    by a window over one row per chunk, so a hot sender is never sorted in
+    one task.
+    """
+    keyed = with_chunk_key(df, split_micros)
+    chunk = Window.partitionBy(*CHUNK_KEY)
+    ordered = chunk.orderBy(*_within_chunk_order())
+    rows = keyed.select(
+        "*",
+        F.row_number().over(ordered).alias("_rn"),
+        F.count(F.lit(1)).over(chunk).alias("_n"),
+        F.lag(col).over(ordered).alias("_lag"),
+    )
+    last = rows.where(F.col("_rn") == F.col("_n")).select(*CHUNK_KEY, F.col(col).alias("_last"))
+    by_chunk = Window.partitionBy(*SENDER_KEY).orderBy(_T_NULL, _T_KEY, _I_NULL, _I_KEY)
+    before = last.select(*CHUNK_KEY, F.lag("_last").over(by_chunk).alias("_before"))
+    joined = rows.join(before, on=CHUNK_KEY, how="inner")
+    previous = F.when(F.col("_rn") == 1, F.col("_before")).otherwise(F.col("_lag"))
+    return joined.select(*df.columns, previous.alias(name))

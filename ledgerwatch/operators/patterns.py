@@ -1,6 +1,6 @@
-"""Account behaviour patterns over the scored fact table.
+"""Account behaviour patterns over scored and typed transactions.
 
-Both reports first aggregate to one row per (account, hour) or (account,
+The two fact-table reports first aggregate to one row per (account, hour) or (account,
 day), with map-side partial aggregation, so a hot account contributes at most
 one row per time bucket to the windows that follow: per-account windows then
 span time buckets, never raw rows.
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.rules import is_high_velocity
+from .features import add_previous_value
 
 
 def sender_velocity_bursts(fact: DataFrame) -> DataFrame:
@@ -71,3 +72,25 @@ def destination_fan_in_trend(fact: DataFrame) -> DataFrame:
         "name_dest", "day", "txns", "senders", "new_senders",
         F.sum("new_senders").over(running).cast("bigint").alias("cumulative_senders"),
     )
+
+
+def sender_balance_breaks(typed: DataFrame) -> DataFrame:
+    """Rows whose opening balance differs from the closing balance of the
+    sender's previous row: broken balance chains, as left by replayed,
+    reordered or altered events.  Rows without a previous closing balance,
+    or without an opening balance, are not breaks."""
+    with_prev = add_previous_value(typed, "new_balance_orig", "previous_new_balance")
+    return with_prev.where(
+        F.col("name_orig").isNotNull()
+        & F.col("previous_new_balance").isNotNull()
+        & F.col("old_balance_orig").isNotNull()
+        & (F.col("old_balance_orig") != F.col("previous_new_balance"))
+    ).select(
+        "transaction_id",
+        "name_orig",
+        "transaction_timestamp",
+        "ingested_at",
+        "old_balance_orig",
+        "previous_new_balance",
+        (F.col("old_balance_orig") - F.col("previous_new_balance")).alias("gap"),
+    )

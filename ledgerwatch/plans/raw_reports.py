@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.money import balance_drain_ratio as drain_ratio
-from ..operators import approx, features, raw_profile
+from ..operators import approx, features, patterns, raw_profile
 from ..operators.typing import parse_raw
 from ..sources.tables import materialize, read_table
 
@@ -81,6 +81,10 @@ def rolling_avg_amount(spark, tables_dir):
     return out.select("transaction_id", "name_orig", "transaction_timestamp", "amount", "avg_last_10_txns")
 
 
+def sender_balance_breaks(spark, tables_dir):
+    return patterns.sender_balance_breaks(_typed(spark, tables_dir))
+
+
 def hourly_velocity(spark, tables_dir):
     out = features.add_sender_features(materialize(_typed(spark, tables_dir), spark, "typed"))
     return out.select("transaction_id", "name_orig", "transaction_timestamp", "txn_count_last_hour")
@@ -258,7 +262,18 @@ SELECT p.transaction_id, v.versions, count(*) AS raw_rows, min(ingested_at) AS f
 FROM p JOIN v USING (transaction_id) WHERE v.versions >= 2 GROUP BY p.transaction_id, v.versions
 """
 
+SENDER_BALANCE_BREAKS_SQL = f"""
+WITH p AS (SELECT *, lag(new_balance_orig) OVER ({SENDER_ORDER_SQL}) AS previous_new_balance
+           FROM ({PARSE_RAW_EVENTS_SQL}))
+SELECT transaction_id, name_orig, transaction_timestamp, ingested_at, old_balance_orig, previous_new_balance,
+       old_balance_orig - previous_new_balance AS gap
+FROM p
+WHERE name_orig IS NOT NULL AND previous_new_balance IS NOT NULL AND old_balance_orig IS NOT NULL
+  AND old_balance_orig <> previous_new_balance
+"""
+
 REFERENCE_SQL = {
+    "sender_balance_breaks": SENDER_BALANCE_BREAKS_SQL,
     "parse_raw_events": PARSE_RAW_EVENTS_SQL,
     "raw_row_count": RAW_ROW_COUNT_SQL,
     "dedupe_raw_loads": DEDUPE_RAW_LOADS_SQL,

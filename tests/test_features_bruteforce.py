@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.timefn import epoch_micros
-from ledgerwatch.operators.features import SENDER_ORDER, add_sender_features
+from ledgerwatch.operators.features import SENDER_ORDER, add_previous_value, add_sender_features
 from ledgerwatch.operators.typing import parse_raw
 from ledgerwatch.sources.tables import read_table
 from tests.helpers import typed_rows
@@ -38,6 +38,35 @@ def test_matches_textbook_windows_on_tables(spark, data_root, folder):
     assert _same(add_sender_features(typed), _naive(typed))
 
 
+def _random_rows(seed=7, n=3000):
+    rnd = random.Random(seed)
+    rows = []
+    for i in range(n):
+        # One hot sender holds about a third of the rows.
+        sender = "HOT" if rnd.random() < 0.33 else rnd.choice([None, "A", "B", "C", "D"])
+        step = rnd.choice([None] + list(range(40)))
+        rows.append(
+            dict(
+                transaction_id=rnd.choice([None, f"id{rnd.randint(0, 2500)}"]),
+                amount=rnd.choice([None, Decimal(rnd.randint(-500, 90000)) / 100]),
+                new_balance_orig=rnd.choice([None, Decimal(rnd.randint(0, 900)) / 10]),
+                name_orig=sender,
+                transaction_timestamp=None if step is None else datetime(2024, 1, 1) + timedelta(hours=step),
+                ingested_at=rnd.choice([None, datetime(2025, 3, 3) + timedelta(seconds=rnd.randint(0, 50))]),
+            )
+        )
+    return rows
+
+
+@pytest.mark.parametrize("split_micros", [None, 1_000_000, 60_000_000])
+def test_previous_value_matches_lag(spark, split_micros):
+    df = typed_rows(spark, _random_rows(11))
+    order = Window.partitionBy("name_orig").orderBy(*[F.col(c).asc_nulls_last() for c in SENDER_ORDER])
+    want = df.select("*", F.lag("new_balance_orig").over(order).alias("prev"))
+    got = add_previous_value(df, "new_balance_orig", "prev", split_micros=split_micros)
+    assert _same(got, want)
+
+
 @pytest.mark.parametrize("split_micros", [None, 1_000_000, 60_000_000])
 def test_matches_textbook_windows_on_random_rows(spark, split_micros):
     rnd = random.Random(7)

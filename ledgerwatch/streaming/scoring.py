@@ -1,9 +1,11 @@
-"""Continuous scoring: rescore affected senders with their history per micro-batch.
+"""Continuous scoring: rescore what each micro-batch can change, with its history.
 
 Streaming aggregations cannot express the row-frame and range-frame windows
 of the model, so each micro-batch runs the batch scorer inside
-``foreachBatch``: the batch's senders are rescored together with their stored
-rows, and only the touched layout units of the scored table are rewritten.
+``foreachBatch``.  Because the table always equals a full build, only stored
+rows at or after a sender's earliest new time can change; those are rescored
+together with the new rows and just enough earlier rows as history, and only
+the touched layout units of the scored table are rewritten.
 Every stored row remembers the micro-batch that loaded it, so a retried batch
 first drops what a failed attempt of it left behind.  After each batch the
 table equals a full build over everything loaded so far.
@@ -11,11 +13,12 @@ table equals a full build over everything loaded so far.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from ..functions.rules import DEFAULT_RULES
 from ..operators.scoring import score_transactions
 from ..operators.typing import parse_raw
 from ..schema import FACT_COLUMNS, FACT_SCHEMA, LAYOUT_COLUMNS, TYPED_COLUMNS
@@ -33,22 +36,61 @@ def _units(df: DataFrame) -> DataFrame:
     return df.select(*LAYOUT_COLUMNS).distinct()
 
 
-def _same_sender(df: DataFrame, senders: DataFrame, how: str) -> DataFrame:
-    s = senders.select(F.col("name_orig").alias("_s"))
-    return df.join(s, df["name_orig"].eqNullSafe(s["_s"]), how)
-
-
 def _level_delta(df: DataFrame, sign: int) -> DataFrame:
     return df.groupBy("risk_level").agg((F.count(F.lit(1)) * sign).alias("rows"))
 
 
+def _mark_affected(rows: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Flag stored rows whose features a batch can change.
+
+    A new row changes only rows at or after it in its sender's order, so a
+    stored row is affected when its sender has new rows and its time is at or
+    after the sender's earliest new time (NULL times come last).  Adds the
+    sender's cut-off time ``_cut`` and ``_has_new``.
+    """
+    cuts = new_rows.groupBy("name_orig").agg(F.min("transaction_timestamp").alias("_cut"))
+    cuts = cuts.select(F.col("name_orig").alias("_sender"), "_cut", F.lit(True).alias("_has_new"))
+    joined = rows.join(cuts, rows["name_orig"].eqNullSafe(cuts["_sender"]), "left").drop("_sender")
+    ts = F.col("transaction_timestamp")
+    after = F.when(F.col("_cut").isNull(), ts.isNull()).otherwise(ts.isNull() | (ts >= F.col("_cut")))
+    return joined.withColumn("_affected", F.coalesce(F.col("_has_new") & after, F.lit(False)))
+
+
+def _context_rows(current: DataFrame) -> DataFrame:
+    """Unaffected rows that affected rows need as history.
+
+    The rolling mean needs the last ``n - 1`` rows before the cut-off and the
+    velocity the rows within the horizon before it.  The first are found from
+    per-hour row counts (one row per sender and hour), so a hot sender's
+    history is never sorted row by row: every row from the latest hour whose
+    running count back from the cut-off reaches ``n - 1`` is taken.
+    """
+    need = DEFAULT_RULES.window_rows - 1
+    ts = F.col("transaction_timestamp")
+    before = current.where(
+        F.col("_has_new") & ~F.col("_affected") & ts.isNotNull()
+    )
+    hours = before.groupBy("name_orig", F.date_trunc("hour", ts).cast("timestamp_ntz").alias("_hour")).agg(
+        F.count(F.lit(1)).alias("_cnt")
+    )
+    back = Window.partitionBy("name_orig").orderBy(F.col("_hour").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    reach = (
+        hours.withColumn("_run", F.sum("_cnt").over(back))
+        .groupBy("name_orig")
+        .agg(F.max(F.when(F.col("_run") >= need, F.col("_hour"))).alias("_from"))
+        .select(F.col("name_orig").alias("_sender"), "_from")
+    )
+    with_reach = before.join(reach, before["name_orig"].eqNullSafe(reach["_sender"]), "left")
+    horizon = F.timestamp_add("HOUR", F.lit(-DEFAULT_RULES.velocity_horizon_hours), F.col("_cut"))
+    return with_reach.where(F.col("_from").isNull() | (ts >= F.col("_from")) | (ts >= horizon))
+
+
 def apply_batch(spark: SparkSession, raw_batch: DataFrame, batch_id: int, table_path: str,
                 counts_path: str | None = None) -> None:
     """Merge one micro-batch of raw rows into the scored table at ``table_path``."""
     new_rows = materialize(
         parse_raw(raw_batch).withColumn(BATCH_COL, F.lit(batch_id).cast("bigint")), spark, "stream-batch"
     )
-    senders = materialize(new_rows.select("name_orig").distinct(), spark, "stream-senders")
     try:
         table = _read_scored(spark, table_path)
         table.limit(1).collect()
@@ -64,24 +106,28 @@ def apply_batch(spark: SparkSession, raw_batch: DataFrame, batch_id: int, table_
             _level_delta(scored, 1).write.mode("overwrite").parquet(f"{counts_path}/batch={batch_id}")
         return
     stale = table.where(F.col(BATCH_COL) >= batch_id)
-    current = table.where(F.col(BATCH_COL) < batch_id)
-    history = _same_sender(current, senders, "left_semi")
+    current = _mark_affected(table.where(F.col(BATCH_COL) < batch_id), new_rows)
+    affected = current.where("_affected")
+    context = _context_rows(current)
+    rescore = (
+        new_rows.select(*TYPED_COLUMNS, BATCH_COL, F.lit(True).alias("_keep"))
+        .unionByName(affected.select(*TYPED_COLUMNS, BATCH_COL, F.lit(True).alias("_keep")))
+        .unionByName(context.select(*TYPED_COLUMNS, BATCH_COL, F.lit(False).alias("_keep")))
+    )
     rescored = materialize(
-        score_transactions(
-            new_rows.select(*TYPED_COLUMNS, BATCH_COL).unionByName(history.select(*TYPED_COLUMNS, BATCH_COL)),
-            carry=(BATCH_COL,),
-        ),
+        score_transactions(rescore, carry=(BATCH_COL, "_keep")).where("_keep").drop("_keep"),
         spark,
         "stream-rescored",
     )
-    removed = history.unionByName(stale)
+    removed = affected.select(*table.columns).unionByName(stale)
     touched = materialize(_units(rescored).unionByName(_units(removed)).distinct(), spark, "stream-units")
     cond = None
     for c in LAYOUT_COLUMNS:
         e = table[c].eqNullSafe(touched[c])
         cond = e if cond is None else cond & e
     in_touched = table.join(touched, cond, "left_semi")
-    kept = _same_sender(in_touched.where(F.col(BATCH_COL) < batch_id), senders, "left_anti")
+    kept = _mark_affected(in_touched.where(F.col(BATCH_COL) < batch_id), new_rows).where(~F.col("_affected"))
+    kept = kept.select(*table.columns)
     staged = materialize(kept.unionByName(rescored), spark, "stream-staged")
     emptied = [tuple(r) for r in touched.join(_units(staged), list(LAYOUT_COLUMNS), "left_anti").collect()]
     if counts_path:

@@ -18,9 +18,10 @@ from ..operators.rule_audit import spike_threshold_calibration as calibrate
 from ..operators.scoring import score_transactions
 from ..operators.typing import parse_raw
 from .raw_reports import PARSE_RAW_EVENTS_SQL, scoring_sql
-from ..schema import FACT_COLUMNS, LAYOUT_COLUMNS, TYPED_COLUMNS
+from ..schema import FACT_COLUMNS, TYPED_COLUMNS
 from ..sources.tables import (
-    materialize, minimal_prefixes, read_fact, read_table, replace_units, scratch_path, write_fact,
+    layout_units, materialize, minimal_prefixes, missing_units, read_fact, read_table, replace_units,
+    rows_in_units, scratch_path, under_prefixes, write_fact,
 )
 
 
@@ -38,21 +39,6 @@ def typed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(_typed(spark, tables_dir), spark, "typed")
 
 
-def _units(df: DataFrame) -> DataFrame:
-    return df.select(*LAYOUT_COLUMNS).distinct()
-
-
-def _in_units(df: DataFrame, units: DataFrame) -> DataFrame:
-    # The unit list has one row per layout unit; adaptive execution broadcasts
-    # it when its measured size allows and joins by shuffle otherwise.
-    u = units.select(*[F.col(c).alias(f"_u_{c}") for c in LAYOUT_COLUMNS])
-    cond = None
-    for c in LAYOUT_COLUMNS:
-        e = df[c].eqNullSafe(u[f"_u_{c}"])
-        cond = e if cond is None else cond & e
-    return df.join(u, cond, "left_semi")
-
-
 def build_fact_table(spark: SparkSession, typed: DataFrame, table_path: str,
                      rules: RiskRules = DEFAULT_RULES) -> DataFrame:
     """Full build: score every typed row and overwrite the table."""
@@ -75,36 +61,28 @@ def merge_into_table(spark: SparkSession, table_path: str, updates: DataFrame,
     removed = target.join(ids, "transaction_id", "left_semi")
     if replaced_senders is not None:
         removed = removed.unionByName(target.join(replaced_senders, "name_orig", "left_semi"))
-    touched = materialize(_units(updates).unionByName(_units(removed)).distinct(), spark, "merge-units")
+    touched = materialize(layout_units(updates).unionByName(layout_units(removed)).distinct(), spark, "merge-units")
 
     def stage(units: DataFrame | None) -> DataFrame:
-        scope = target if units is None else _in_units(target, units)
+        scope = target if units is None else rows_in_units(target, units)
         kept = scope.join(ids, "transaction_id", "left_anti")
         if replaced_senders is not None:
             kept = kept.join(replaced_senders, "name_orig", "left_anti")
         return materialize(kept.unionByName(updates), spark, "merge-staged")
 
-    def emptied(units: DataFrame, staged: DataFrame) -> list[tuple]:
-        return [tuple(r) for r in units.join(_units(staged), list(LAYOUT_COLUMNS), "left_anti").collect()]
-
     staged = stage(touched)
-    gone = emptied(touched, staged)
+    gone = missing_units(touched, staged)
     if any(None in u for u in gone):
         prefixes = minimal_prefixes(gone)
         if prefixes is None:
             touched = None
         else:
-            under = F.lit(False)
-            for p in prefixes:
-                match = F.lit(True)
-                for c, v in zip(LAYOUT_COLUMNS, p):
-                    match = match & (F.col(c) == F.lit(v))
-                under = under | match
             touched = materialize(
-                _units(target).where(under).unionByName(touched).distinct(), spark, "merge-units"
+                layout_units(target).where(under_prefixes(prefixes)).unionByName(touched).distinct(),
+                spark, "merge-units",
             )
         staged = stage(touched)
-        gone = emptied(touched if touched is not None else _units(target), staged)
+        gone = missing_units(touched if touched is not None else layout_units(target), staged)
     replace_units(spark, table_path, staged, gone)
     return read_fact(spark, table_path)
 

@@ -90,6 +90,47 @@ def _sql_literal(value) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def layout_units(df: DataFrame) -> DataFrame:
+    """The distinct layout units (type, is_fraud, transaction_date) of ``df``."""
+    return df.select(*LAYOUT_COLUMNS).distinct()
+
+
+def _same_unit(left: DataFrame, right: DataFrame):
+    cond = None
+    for c in LAYOUT_COLUMNS:
+        e = left[c].eqNullSafe(right[f"_u_{c}"])
+        cond = e if cond is None else cond & e
+    return cond
+
+
+def rows_in_units(df: DataFrame, units: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose layout unit is in ``units`` (NULLs match NULLs).
+
+    The unit list has one row per layout unit; adaptive execution broadcasts
+    it when its measured size allows and joins by shuffle otherwise.
+    """
+    u = units.select(*[F.col(c).alias(f"_u_{c}") for c in LAYOUT_COLUMNS])
+    return df.join(u, _same_unit(df, u), "left_semi")
+
+
+def missing_units(units: DataFrame, present: DataFrame) -> list[tuple]:
+    """Units of ``units`` with no row in ``present`` (NULLs match NULLs);
+    one row per unit comes back to the driver."""
+    p = layout_units(present).select(*[F.col(c).alias(f"_u_{c}") for c in LAYOUT_COLUMNS])
+    return [tuple(r) for r in units.join(p, _same_unit(units, p), "left_anti").collect()]
+
+
+def under_prefixes(prefixes: list[tuple]):
+    """Condition: the row's layout values start with one of ``prefixes``."""
+    under = F.lit(False)
+    for p in prefixes:
+        match = F.lit(True)
+        for c, v in zip(LAYOUT_COLUMNS, p):
+            match = match & (F.col(c) == F.lit(v))
+        under = under | match
+    return under
+
+
 def minimal_prefixes(units: list[tuple]) -> list[tuple] | None:
     """The non-NULL prefixes of the units that hold a NULL, none covering
     another; None when one of them is empty (the whole table)."""

@@ -21,8 +21,11 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.rules import DEFAULT_RULES
 from ..operators.scoring import score_transactions
 from ..operators.typing import parse_raw
-from ..schema import FACT_COLUMNS, FACT_SCHEMA, LAYOUT_COLUMNS, TYPED_COLUMNS
-from ..sources.tables import materialize, replace_units, write_clustered
+from ..schema import FACT_COLUMNS, FACT_SCHEMA, TYPED_COLUMNS
+from ..sources.tables import (
+    layout_units, materialize, minimal_prefixes, missing_units, replace_units, rows_in_units, under_prefixes,
+    write_clustered,
+)
 
 BATCH_COL = "source_batch"
 
@@ -32,10 +35,6 @@ def _read_scored(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path)
 
 
-def _units(df: DataFrame) -> DataFrame:
-    return df.select(*LAYOUT_COLUMNS).distinct()
-
-
 def _level_delta(df: DataFrame, sign: int) -> DataFrame:
     return df.groupBy("risk_level").agg((F.count(F.lit(1)) * sign).alias("rows"))
 
@@ -100,10 +99,10 @@ def apply_batch(spark: SparkSession, raw_batch: DataFrame, batch_id: int, table_
             raise
         first = True
     if first:
-        scored = score_transactions(new_rows, carry=(BATCH_COL,))
-        write_clustered(scored, table_path)
+        scored = materialize(score_transactions(new_rows, carry=(BATCH_COL,)), spark, "stream-first")
         if counts_path:
             _level_delta(scored, 1).write.mode("overwrite").parquet(f"{counts_path}/batch={batch_id}")
+        write_clustered(scored, table_path)
         return
     stale = table.where(F.col(BATCH_COL) >= batch_id)
     current = _mark_affected(table.where(F.col(BATCH_COL) < batch_id), new_rows)
@@ -120,17 +119,32 @@ def apply_batch(spark: SparkSession, raw_batch: DataFrame, batch_id: int, table_
         "stream-rescored",
     )
     removed = affected.select(*table.columns).unionByName(stale)
-    touched = materialize(_units(rescored).unionByName(_units(removed)).distinct(), spark, "stream-units")
-    cond = None
-    for c in LAYOUT_COLUMNS:
-        e = table[c].eqNullSafe(touched[c])
-        cond = e if cond is None else cond & e
-    in_touched = table.join(touched, cond, "left_semi")
-    kept = _mark_affected(in_touched.where(F.col(BATCH_COL) < batch_id), new_rows).where(~F.col("_affected"))
-    kept = kept.select(*table.columns)
-    staged = materialize(kept.unionByName(rescored), spark, "stream-staged")
-    emptied = [tuple(r) for r in touched.join(_units(staged), list(LAYOUT_COLUMNS), "left_anti").collect()]
-    if counts_path:
+    touched = materialize(layout_units(rescored).unionByName(layout_units(removed)).distinct(), spark,
+                          "stream-units")
+
+    def stage(units: DataFrame | None) -> DataFrame:
+        scope = table if units is None else rows_in_units(table, units)
+        kept = _mark_affected(scope.where(F.col(BATCH_COL) < batch_id), new_rows).where(~F.col("_affected"))
+        return materialize(kept.select(*table.columns).unionByName(rescored), spark, "stream-staged")
+
+    staged = stage(touched)
+    emptied = missing_units(touched, staged)
+    if any(None in u for u in emptied):
+        # A unit with a NULL layout value was emptied: rewrite everything under
+        # its non-NULL prefix instead.
+        prefixes = minimal_prefixes(emptied)
+        scope = None if prefixes is None else materialize(
+            layout_units(table).where(under_prefixes(prefixes)).unionByName(touched).distinct(), spark,
+            "stream-units",
+        )
+        staged = stage(scope)
+        emptied = missing_units(scope if scope is not None else layout_units(table), staged)
+    # The level-count change of a batch is written before the table is
+    # published.  If an earlier attempt of this batch already published (its
+    # rows are in the table), its change was measured against the table
+    # before the batch and is kept.
+    already_published = stale.limit(1).count() > 0
+    if counts_path and not already_published:
         delta = _level_delta(rescored, 1).unionByName(_level_delta(removed, -1))
         delta.groupBy("risk_level").agg(F.sum("rows").alias("rows")).write.mode("overwrite").parquet(
             f"{counts_path}/batch={batch_id}"

@@ -24,12 +24,12 @@ def _raw(spark, seed=5, n=1200):
             dict(
                 transaction_id=f"id{i % 1100}",
                 step=step,
-                type=rnd.choice(["TRANSFER", "CASH_OUT", "PAYMENT", "CASH_IN"]),
+                type=rnd.choice(["TRANSFER", "CASH_OUT", "PAYMENT", "CASH_IN", None]),
                 amount=rnd.choice([None, Decimal(rnd.randint(1, 900000)) / 100]),
                 name_orig=sender,
                 old_balance_orig=Decimal(rnd.randint(0, 5000)),
                 new_balance_orig=rnd.choice([None, Decimal(0), Decimal(rnd.randint(0, 5000))]),
-                is_fraud=rnd.choice([0, 0, 0, 1]),
+                is_fraud=rnd.choice([0, 0, 0, 1, None]),
                 is_flagged_fraud=0,
                 transaction_timestamp=None if step is None else datetime(2024, 1, 1) + timedelta(hours=step),
                 ingested_at=datetime(2025, 3, 3) + timedelta(seconds=rnd.randint(0, 400)),

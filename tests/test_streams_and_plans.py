@@ -84,14 +84,16 @@ def test_retried_scoring_batch_changes_nothing(spark, small_dir, tmp_dir):
     raw = read_table(spark, small_dir, "raw_transactions").select("raw_json", "loaded_at")
     cut = raw.select(F.percentile_approx("loaded_at", 0.5)).first()[0]
     first, second = raw.where(F.col("loaded_at") <= cut), raw.where(F.col("loaded_at") > cut)
-    table = os.path.join(tmp_dir, "fact")
-    scoring.apply_batch(spark, first, 0, table)
-    scoring.apply_batch(spark, second, 1, table)
+    table, counts = os.path.join(tmp_dir, "fact"), os.path.join(tmp_dir, "counts")
+    scoring.apply_batch(spark, first, 0, table, counts)
+    scoring.apply_batch(spark, second, 1, table, counts)
     once = sorted(map(tuple, scoring.read_scored_table(spark, table).collect()), key=repr)
     # A retry of batch 1, as after a failure between publishing and committing progress.
-    scoring.apply_batch(spark, second, 1, table)
+    scoring.apply_batch(spark, second, 1, table, counts)
     again = sorted(map(tuple, scoring.read_scored_table(spark, table).collect()), key=repr)
     assert again == once
     full = score_transactions(parse_raw(raw))
     got = scoring.read_scored_table(spark, table)
     assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
+    levels = {r.risk_level: r.rows for r in scoring.read_level_counts(spark, counts).collect()}
+    assert levels == {r.risk_level: r["count"] for r in full.groupBy("risk_level").count().collect()}

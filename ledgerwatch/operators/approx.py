@@ -50,13 +50,10 @@ def top_destinations(typed: DataFrame, min_share: float = 0.01, type_: str = "TR
     """Receiving accounts that take at least ``min_share`` of all transfers.
 
     Counts are exact: a grouped count with map-side partial aggregation is as
-    cheap as a sketch here and has no error; the total is a one-row aggregate.
+    cheap as a sketch here and has no error; the total is a scalar subquery,
+    computed once by its own global aggregate.
     """
     transfers = typed.where((F.col("type") == type_) & F.col("name_dest").isNotNull())
-    total = transfers.agg(F.count(F.lit(1)).alias("_n"))  # one row
+    total = transfers.agg(F.count(F.lit(1))).scalar()
     counts = transfers.groupBy("name_dest").agg(F.count(F.lit(1)).alias("est_rows"))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("est_rows") >= F.lit(min_share) * F.col("_n"))
-        .select("name_dest", "est_rows")
-    )
+    return counts.where(F.col("est_rows") >= F.lit(min_share) * total).select("name_dest", "est_rows")

@@ -90,11 +90,9 @@ def hot_sender_skew_report(typed: DataFrame, k: int = 10) -> DataFrame:
     )
     order = [F.col("rows").desc(), F.col("name_orig").asc()]
     top = per_sender.orderBy(*order).limit(k)
-    total = typed.agg(F.count(F.lit(1)).alias("_total"))  # one row
-    rank = F.row_number().over(Window.partitionBy(F.lit(1)).orderBy(*order))
-    return top.crossJoin(F.broadcast(total)).select(
-        rank.cast("int").alias("rank"), "name_orig", "rows", (F.col("rows") / F.col("_total")).alias("share")
-    )
+    total = typed.agg(F.count(F.lit(1))).scalar()
+    rank = F.row_number().over(Window.partitionBy(F.lit(1)).orderBy(*order))  # over the k rows only
+    return top.select(rank.cast("int").alias("rank"), "name_orig", "rows", (F.col("rows") / total).alias("share"))
 
 
 def with_drain_ratio(typed: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ Each account starts labelled with its own name.  One round sets every label
 to the smallest label among the account and its neighbours, then jumps each
 label to its own label's label (pointer jumping), which roughly halves the
 remaining distance per round.  Rounds repeat until no label changes; every
-round is checkpointed so lineage stays short.  A hub account's many edges
+round is written to the shared work folder and read back, so lineage stays
+short and each round is computed once.  A hub account's many edges
 are combined by the map-side partial aggregation of the minimum.
 """
 
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schema import OUTBOUND_TYPES
+from ..sources.tables import materialize
 
 
 def transfer_edges(typed: DataFrame) -> DataFrame:
@@ -26,25 +28,33 @@ def transfer_edges(typed: DataFrame) -> DataFrame:
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(account, component, component_size); component is the smallest name."""
-    edges = edges.checkpoint()
+    spark = edges.sparkSession
+
+    def cut(df: DataFrame) -> DataFrame:
+        return materialize(df, spark, "graph")
+
+    edges = cut(edges)
     both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
     ).where(F.col("src") != F.col("dst"))
-    both = both.checkpoint()
-    labels = both.select(F.col("src").alias("v")).unionByName(
+    both = cut(both)
+    labels = cut(both.select(F.col("src").alias("v")).unionByName(
         edges.select(F.col("a").alias("v"))
-    ).distinct().select("v", F.col("v").alias("label")).checkpoint()
+    ).distinct().select("v", F.col("v").alias("label")))
     while True:
-        from_neighbours = both.join(labels, both["src"] == labels["v"]).select(F.col("dst").alias("v"), "label")
-        spread = labels.unionByName(from_neighbours).groupBy("v").agg(F.min("label").alias("label"))
+        from_neighbours = both.join(labels, both["src"] == labels["v"]).select(
+            F.col("dst").alias("v"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("_old")
+        )
+        spread = labels.select("v", "label", F.col("label").alias("_old")).unionByName(from_neighbours).groupBy(
+            "v"
+        ).agg(F.min("label").alias("label"), F.max("_old").alias("_old"))
         hop = spread.select(F.col("v").alias("_lv"), F.col("label").alias("_ll"))
-        jumped = spread.join(hop, spread["label"] == hop["_lv"], "left").select(
-            "v", F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label"))).alias("label")
-        ).checkpoint()
-        old = labels.select("v", F.col("label").alias("_old"))
-        changed = jumped.join(old, "v").where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        new_label = F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label")))
+        jumped = cut(spread.join(hop, spread["label"] == hop["_lv"], "left").select(
+            "v", new_label.alias("label"), (new_label != F.col("_old")).alias("_changed")
+        ))
+        labels = jumped.select("v", "label")
+        if jumped.where("_changed").limit(1).count() == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(

@@ -74,6 +74,31 @@ def late_rows(typed_with_load: DataFrame, target: DataFrame) -> DataFrame:
     return old.join(ids, on="transaction_id", how="left_anti").select(*TYPED_COLUMNS, "loaded_at")
 
 
+def late_load_impact(typed_with_load: DataFrame, target: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
+    """(load_date, risk_level, late_rows): the rows a strict high-water mark
+    skips (:func:`late_rows`), by the day they were loaded and the level a
+    full build would give them.
+
+    Each late row is scored together with every stored row of its sender, so
+    its rolling mean and hourly velocity match a build over the target plus
+    the late rows.  Only the senders that have late rows are read back from
+    the target.  A late row identical in every event column to a stored row is
+    interchangeable with it, so the two may trade levels.
+    """
+    late = late_rows(typed_with_load, target)
+    senders = late.select("name_orig").where(F.col("name_orig").isNotNull()).distinct()
+    history = target.join(senders, "name_orig", "left_semi").select(
+        *TYPED_COLUMNS, F.lit(False).alias("_late"), F.lit(None).cast("timestamp_ntz").alias("loaded_at")
+    )
+    rows = late.select(*TYPED_COLUMNS, F.lit(True).alias("_late"), F.col("loaded_at").cast("timestamp_ntz"))
+    scored = score_transactions(rows.unionByName(history), rules, carry=("_late", "loaded_at"))
+    return (
+        scored.where("_late")
+        .groupBy(F.to_date("loaded_at").alias("load_date"), "risk_level")
+        .agg(F.count(F.lit(1)).alias("late_rows"))
+    )
+
+
 def fraud_label_changes(typed: DataFrame, target: DataFrame) -> DataFrame:
     """Stored rows whose fraud label a newer raw version of the same id changes."""
     newer = rows_after_target(typed, target).where(F.col("transaction_id").isNotNull()).select(

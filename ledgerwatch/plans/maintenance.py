@@ -155,6 +155,11 @@ def late_row_report(spark, tables_dir):
     return incremental.late_rows(typed, read_table(spark, tables_dir, "fact_target"))
 
 
+def late_load_impact(spark, tables_dir):
+    typed = _typed(spark, tables_dir, keep=("loaded_at",))
+    return incremental.late_load_impact(typed, read_table(spark, tables_dir, "fact_target"))
+
+
 def fraud_label_changes(spark, tables_dir):
     return incremental.fraud_label_changes(_typed(spark, tables_dir), read_table(spark, tables_dir, "fact_target"))
 

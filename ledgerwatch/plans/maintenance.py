@@ -21,7 +21,7 @@ from .raw_reports import PARSE_RAW_EVENTS_SQL, scoring_sql
 from ..schema import FACT_COLUMNS, TYPED_COLUMNS
 from ..sources.tables import (
     layout_units, materialize, minimal_prefixes, missing_units, read_fact, read_table, replace_units,
-    rows_in_units, scratch_path, under_prefixes, write_fact,
+    remove_scratch, rows_in_units, scratch_path, under_prefixes, write_fact,
 )
 
 
@@ -56,19 +56,22 @@ def merge_into_table(spark: SparkSession, table_path: str, updates: DataFrame,
     whole table) when a unit holding a NULL layout value is emptied.
     """
     target = read_fact(spark, table_path)
-    updates = materialize(updates.select(*FACT_COLUMNS), spark, "merge-updates")
+    made: list[str] = []
+    updates = materialize(updates.select(*FACT_COLUMNS), spark, "merge-updates", made)
     ids = updates.select("transaction_id").where(F.col("transaction_id").isNotNull())
     removed = target.join(ids, "transaction_id", "left_semi")
     if replaced_senders is not None:
         removed = removed.unionByName(target.join(replaced_senders, "name_orig", "left_semi"))
-    touched = materialize(layout_units(updates).unionByName(layout_units(removed)).distinct(), spark, "merge-units")
+    touched = materialize(
+        layout_units(updates).unionByName(layout_units(removed)).distinct(), spark, "merge-units", made
+    )
 
     def stage(units: DataFrame | None) -> DataFrame:
         scope = target if units is None else rows_in_units(target, units)
         kept = scope.join(ids, "transaction_id", "left_anti")
         if replaced_senders is not None:
             kept = kept.join(replaced_senders, "name_orig", "left_anti")
-        return materialize(kept.unionByName(updates), spark, "merge-staged")
+        return materialize(kept.unionByName(updates), spark, "merge-staged", made)
 
     staged = stage(touched)
     gone = missing_units(touched, staged)
@@ -79,11 +82,12 @@ def merge_into_table(spark: SparkSession, table_path: str, updates: DataFrame,
         else:
             touched = materialize(
                 layout_units(target).where(under_prefixes(prefixes)).unionByName(touched).distinct(),
-                spark, "merge-units",
+                spark, "merge-units", made,
             )
         staged = stage(touched)
         gone = missing_units(touched if touched is not None else layout_units(target), staged)
     replace_units(spark, table_path, staged, gone)
+    remove_scratch(spark, made)
     return read_fact(spark, table_path)
 
 

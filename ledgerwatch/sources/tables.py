@@ -48,14 +48,34 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_work_dir(spark)}/ledgerwatch/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, spark: SparkSession, label: str) -> DataFrame:
+def materialize(df: DataFrame, spark: SparkSession, label: str, made: list[str] | None = None) -> DataFrame:
     """Write ``df`` to a fresh shared folder and read it back: cuts lineage and
-    fixes non-deterministic columns (fresh ids, clocks) once."""
+    fixes non-deterministic columns (fresh ids, clocks) once.  The folder is
+    appended to ``made`` when given, so the caller can remove it with
+    :func:`remove_scratch` once nothing reads it."""
     path = scratch_path(spark, label)
     df.write.parquet(path)
+    if made is not None:
+        made.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def remove_scratch(spark: SparkSession, paths: list[str]) -> None:
+    """Delete scratch folders this run made (see :func:`materialize`).
+
+    Only folders under this library's area of the work folder are accepted,
+    so a table path can never be removed by mistake.
+    """
+    area = f"{shared_work_dir(spark)}/ledgerwatch/"
+    sc = spark.sparkContext
+    conf = sc._jsc.hadoopConfiguration()
+    for path in paths:
+        if not path.startswith(area):
+            raise ValueError(f"not a scratch folder: {path}")
+        folder = sc._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(conf).delete(folder, True)
+
+
 def write_clustered(df: DataFrame, path: str, by: tuple[str, ...] = LAYOUT_COLUMNS,
                     mode: str = "overwrite") -> None:
     """Write ``df`` laid out by ``by`` (one directory per value combination)."""

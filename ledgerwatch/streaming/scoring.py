@@ -23,8 +23,8 @@ from ..operators.scoring import score_transactions
 from ..operators.typing import parse_raw
 from ..schema import FACT_COLUMNS, FACT_SCHEMA, TYPED_COLUMNS
 from ..sources.tables import (
-    layout_units, materialize, minimal_prefixes, missing_units, replace_units, rows_in_units, under_prefixes,
-    write_clustered,
+    layout_units, materialize, minimal_prefixes, missing_units, remove_scratch, replace_units, rows_in_units,
+    under_prefixes, write_clustered,
 )
 
 BATCH_COL = "source_batch"
@@ -87,8 +87,9 @@ def _context_rows(current: DataFrame) -> DataFrame:
 def apply_batch(spark: SparkSession, raw_batch: DataFrame, batch_id: int, table_path: str,
                 counts_path: str | None = None) -> None:
     """Merge one micro-batch of raw rows into the scored table at ``table_path``."""
+    made: list[str] = []
     new_rows = materialize(
-        parse_raw(raw_batch).withColumn(BATCH_COL, F.lit(batch_id).cast("bigint")), spark, "stream-batch"
+        parse_raw(raw_batch).withColumn(BATCH_COL, F.lit(batch_id).cast("bigint")), spark, "stream-batch", made
     )
     try:
         table = _read_scored(spark, table_path)
@@ -99,10 +100,11 @@ def apply_batch(spark: SparkSession, raw_batch: DataFrame, batch_id: int, table_
             raise
         first = True
     if first:
-        scored = materialize(score_transactions(new_rows, carry=(BATCH_COL,)), spark, "stream-first")
+        scored = materialize(score_transactions(new_rows, carry=(BATCH_COL,)), spark, "stream-first", made)
         if counts_path:
             _level_delta(scored, 1).write.mode("overwrite").parquet(f"{counts_path}/batch={batch_id}")
         write_clustered(scored, table_path)
+        remove_scratch(spark, made)
         return
     stale = table.where(F.col(BATCH_COL) >= batch_id)
     current = _mark_affected(table.where(F.col(BATCH_COL) < batch_id), new_rows)
@@ -117,15 +119,16 @@ def apply_batch(spark: SparkSession, raw_batch: DataFrame, batch_id: int, table_
         score_transactions(rescore, carry=(BATCH_COL, "_keep")).where("_keep").drop("_keep"),
         spark,
         "stream-rescored",
+        made,
     )
     removed = affected.select(*table.columns).unionByName(stale)
     touched = materialize(layout_units(rescored).unionByName(layout_units(removed)).distinct(), spark,
-                          "stream-units")
+                          "stream-units", made)
 
     def stage(units: DataFrame | None) -> DataFrame:
         scope = table if units is None else rows_in_units(table, units)
         kept = _mark_affected(scope.where(F.col(BATCH_COL) < batch_id), new_rows).where(~F.col("_affected"))
-        return materialize(kept.select(*table.columns).unionByName(rescored), spark, "stream-staged")
+        return materialize(kept.select(*table.columns).unionByName(rescored), spark, "stream-staged", made)
 
     staged = stage(touched)
     emptied = missing_units(touched, staged)
@@ -135,7 +138,7 @@ def apply_batch(spark: SparkSession, raw_batch: DataFrame, batch_id: int, table_
         prefixes = minimal_prefixes(emptied)
         scope = None if prefixes is None else materialize(
             layout_units(table).where(under_prefixes(prefixes)).unionByName(touched).distinct(), spark,
-            "stream-units",
+            "stream-units", made,
         )
         staged = stage(scope)
         emptied = missing_units(scope if scope is not None else layout_units(table), staged)
@@ -150,6 +153,7 @@ def apply_batch(spark: SparkSession, raw_batch: DataFrame, batch_id: int, table_
             f"{counts_path}/batch={batch_id}"
         )
     replace_units(spark, table_path, staged, emptied)
+    remove_scratch(spark, made)
 
 
 def scoring_stream(raw_stream: DataFrame, table_path: str, checkpoint: str, counts_path: str | None = None,

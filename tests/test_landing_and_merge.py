@@ -133,3 +133,20 @@ def test_history_aware_refresh_equals_full_build(spark, tmp_dir):
     out = refresh_table_with_history(spark, typed, path)
     full = score_transactions(typed)
     assert out.exceptAll(full).count() == 0 and full.exceptAll(out).count() == 0
+
+
+def test_merge_removes_only_its_own_staging(spark, tmp_dir):
+    from ledgerwatch.sources.tables import remove_scratch, shared_work_dir
+
+    rows = sender_case([10, 10, 100], [0, 2, 4])
+    typed = typed_rows(spark, rows)
+    path = os.path.join(tmp_dir, "fact")
+    build_fact_table(spark, typed.where("step < 4"), path)
+    area = os.path.join(shared_work_dir(spark).replace("file:", ""), "ledgerwatch")
+    before = set(os.listdir(area)) if os.path.isdir(area) else set()
+    merge_into_table(spark, path, score_transactions(typed.where("step = 4")))
+    assert set(os.listdir(area)) == before
+    assert read_fact(spark, path).count() == 3
+    with pytest.raises(ValueError):
+        remove_scratch(spark, [path])
+    assert read_fact(spark, path).count() == 3

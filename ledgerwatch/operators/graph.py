@@ -5,7 +5,8 @@ to the smallest label among the account and its neighbours, then jumps each
 label to its own label's label (pointer jumping), which roughly halves the
 remaining distance per round.  Rounds repeat until no label changes; every
 round is written to the shared work folder and read back, so lineage stays
-short and each round is computed once.  A hub account's many edges
+short and each round is computed once; a round's folder is removed as soon as
+the next round has been written.  A hub account's many edges
 are combined by the map-side partial aggregation of the minimum.
 """
 
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schema import OUTBOUND_TYPES
-from ..sources.tables import materialize
+from ..sources.tables import materialize, remove_scratch
 
 
 def transfer_edges(typed: DataFrame) -> DataFrame:
@@ -30,8 +31,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """(account, component, component_size); component is the smallest name."""
     spark = edges.sparkSession
 
-    def cut(df: DataFrame) -> DataFrame:
-        return materialize(df, spark, "graph")
+    rounds: list[str] = []
+
+    def cut(df: DataFrame, made: list[str] | None = None) -> DataFrame:
+        return materialize(df, spark, "graph", made)
 
     edges = cut(edges)
     both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
@@ -40,7 +43,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     both = cut(both)
     labels = cut(both.select(F.col("src").alias("v")).unionByName(
         edges.select(F.col("a").alias("v"))
-    ).distinct().select("v", F.col("v").alias("label")))
+    ).distinct().select("v", F.col("v").alias("label")), rounds)
     while True:
         from_neighbours = both.join(labels, both["src"] == labels["v"]).select(
             F.col("dst").alias("v"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("_old")
@@ -52,7 +55,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         new_label = F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label")))
         jumped = cut(spread.join(hop, spread["label"] == hop["_lv"], "left").select(
             "v", new_label.alias("label"), (new_label != F.col("_old")).alias("_changed")
-        ))
+        ), rounds)
+        remove_scratch(spark, rounds[:-1])
+        del rounds[:-1]
         labels = jumped.select("v", "label")
         if jumped.where("_changed").limit(1).count() == 0:
             break

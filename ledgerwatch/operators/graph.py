@@ -1,13 +1,13 @@
 """Connected components of the money-movement graph, as DataFrame iterations.
 
-Each account starts labelled with its own name.  One round sets every label
-to the smallest label among the account and its neighbours, then jumps each
-label to its own label's label (pointer jumping), which roughly halves the
-remaining distance per round.  Rounds repeat until no label changes; every
-round is written to the shared work folder and read back, so lineage stays
-short and each round is computed once; a round's folder is removed as soon as
-the next round has been written.  A hub account's many edges
-are combined by the map-side partial aggregation of the minimum.
+Each account starts labelled with its own name.  In one round every account
+takes the smallest label among itself and its neighbours, passes that label on
+to the account its old label names, and then jumps to its new label's label.
+Whole trees of labels join at once, so the rounds grow with the logarithm of a
+path's length.  Rounds repeat until no label changes; each is written to the
+shared work folder and read back, so lineage stays short and the one join with
+the edges runs once, and older rounds' folders are removed.  A hub account's
+many edges are combined by the map-side partial aggregation of the minimum.
 """
 
 from __future__ import annotations
@@ -27,40 +27,46 @@ def transfer_edges(typed: DataFrame) -> DataFrame:
     return rows.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """(account, component, component_size); component is the smallest name."""
-    spark = edges.sparkSession
+def component_labels(edges: DataFrame, rounds: list[int] | None = None) -> DataFrame:
+    """(v, label) for every end of the edges (a, b); label is the smallest node of v's component.
 
-    rounds: list[str] = []
+    The number of rounds taken is appended to ``rounds`` when given.
+    """
+    spark = edges.sparkSession
+    made: list[str] = []
 
-    def cut(df: DataFrame, made: list[str] | None = None) -> DataFrame:
-        return materialize(df, spark, "graph", made)
+    def cut(df: DataFrame, label: str = "graph") -> DataFrame:
+        return materialize(df, spark, label, made)
 
-    edges = cut(edges)
-    both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    ).where(F.col("src") != F.col("dst"))
-    both = cut(both)
-    labels = cut(both.select(F.col("src").alias("v")).unionByName(
-        edges.select(F.col("a").alias("v"))
-    ).distinct().select("v", F.col("v").alias("label")), rounds)
+    both = materialize(edges.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e"))
+                       .select(F.col("e.a").alias("src"), F.col("e.b").alias("dst")), spark, "graph-edges")
+    labels = cut(both.groupBy(F.col("src").alias("v")).agg(F.least(F.min("dst"), F.col("src")).alias("label")))
+    n = 0
     while True:
-        from_neighbours = both.join(labels, both["src"] == labels["v"]).select(
-            F.col("dst").alias("v"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("_old")
-        )
-        spread = labels.select("v", "label", F.col("label").alias("_old")).unionByName(from_neighbours).groupBy(
-            "v"
-        ).agg(F.min("label").alias("label"), F.max("_old").alias("_old"))
-        hop = spread.select(F.col("v").alias("_lv"), F.col("label").alias("_ll"))
-        new_label = F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label")))
-        jumped = cut(spread.join(hop, spread["label"] == hop["_lv"], "left").select(
-            "v", new_label.alias("label"), (new_label != F.col("_old")).alias("_changed")
-        ), rounds)
-        remove_scratch(spark, rounds[:-1])
-        del rounds[:-1]
+        n += 1
+        near = both.join(labels, both["src"] == labels["v"]).groupBy("dst").agg(F.min("label").alias("_near"))
+        seen = labels.join(near, labels["v"] == near["dst"]).select("v", F.least("label", "_near").alias("label"), F.col("label").alias("_old"))
+        spread = cut(seen.select(F.explode(F.array(
+            F.struct("v", "label", "_old"),
+            F.struct(F.col("_old").alias("v"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("_old")),
+        )).alias("s")).select("s.*").groupBy("v").agg(F.min("label").alias("label"), F.max("_old").alias("_old")))
+        root = spread.select(F.col("v").alias("_root"), F.col("label").alias("_of_root"))
+        jumped = cut(spread.join(root, spread["label"] == root["_root"]).select(
+            "v", F.least("label", "_of_root").alias("label"), (F.least("label", "_of_root") != F.col("_old")).alias("_changed")
+        ))
+        remove_scratch(spark, made[:-1])
+        del made[:-1]
         labels = jumped.select("v", "label")
         if jumped.where("_changed").limit(1).count() == 0:
             break
+    if rounds is not None:
+        rounds.append(n)
+    return labels
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(account, component, component_size); component is the smallest name."""
+    labels = component_labels(edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("v").alias("account"), F.col("label").alias("component"), "component_size"

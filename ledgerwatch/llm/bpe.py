@@ -87,8 +87,8 @@ def frequent_words(docs: DataFrame, tokenizer_path: str, share: float = 1e-5, mo
 
     counted = docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
     words = [bytes(r["word"]) for r in counted.orderBy(F.desc("n"), "word").limit(most).collect()]
-    merges = TextEncoder(tokenizer_json(tokenizer_path)).merges
-    return dict(zip(words, (ids.tolist() for ids in merges.merge(words)))) if words else {}
+    ids, sizes = TextEncoder(tokenizer_json(tokenizer_path)).merges.merge(words)
+    return dict(zip(words, (part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1]))))
 
 
 def publish_lexicon(spark: SparkSession, words: dict[bytes, list[int]]) -> str:

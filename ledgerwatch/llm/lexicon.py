@@ -62,8 +62,8 @@ class MergeTable:
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where(self.keys[at] == keys, self.rank_of_key[at], NO_RANK)
 
-    def merge(self, words: Sequence[bytes]) -> list[np.ndarray]:
-        """Token ids of each non-empty word.
+    def merge(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of the non-empty words in one array, and how many each word has.
 
         Every round merges, in each word, all places of its lowest-ranked pair.
         A token is made by one merge only, so a merge never creates a pair of
@@ -78,16 +78,17 @@ class MergeTable:
         ranks = np.full(len(ids), NO_RANK, np.int32)  # of the pair that starts here
         inner = np.flatnonzero(word[:-1] == word[1:])
         ranks[inner] = self._ranks(ids[inner], ids[inner + 1])
-        done: list[np.ndarray] = [np.empty(0, np.int64)] * len(words)
+        counts, parts, owners = np.zeros(len(words), np.int64), [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         while len(ids):
             heads = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
             sizes = np.diff(np.r_[heads, len(ids)])
             lowest = np.minimum.reduceat(ranks, heads)
             over = lowest == NO_RANK
-            for h, n in zip(heads[over].tolist(), sizes[over].tolist()):
-                done[word[h]] = ids[h : h + n]
             if over.any():
                 keep = np.repeat(~over, sizes)
+                parts.append(ids[~keep])
+                owners.append(word[~keep])
+                counts[word[heads[over]]] = sizes[over]
                 ids, word, ranks, sizes, lowest = ids[keep], word[keep], ranks[keep], sizes[~over], lowest[~over]
                 if not len(ids):
                     break
@@ -105,7 +106,7 @@ class MergeTable:
             changed = np.flatnonzero(near[: len(ids) - 1])
             changed = changed[word[changed] == word[changed + 1]]
             ranks[changed] = self._ranks(ids[changed], ids[changed + 1])
-        return done
+        return np.concatenate(parts)[np.argsort(np.concatenate(owners), kind="stable")], counts
 
 
 def compile_words(words: Iterable[bytes], ids: dict[bytes, Sequence[int]]) -> bytes:
@@ -265,16 +266,19 @@ class TextEncoder:
 
     def word_ids(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the words in one array, and how many each word has."""
-        found = self.automaton.numbers(words) if self.automaton else np.full(len(words), -1)
-        unseen = list(dict.fromkeys(w for w, n in zip(words, found.tolist()) if n < 0))
-        merged = self.merges.merge(unseen) if unseen else []
-        place = {w: i for i, w in enumerate(unseen)}
-        base = len(self.automaton.starts) - 1 if self.automaton else 0
-        number = np.where(found >= 0, found, np.fromiter((base + place.get(w, 0) for w in words), np.int64, len(words)))
-        sizes = np.fromiter(map(len, merged), np.int64, len(merged))
-        ids = np.concatenate([self.automaton.ids if self.automaton else np.empty(0, np.int64), *merged])
-        starts = np.r_[self.automaton.starts[:-1] if self.automaton else [], len(ids) - sizes.sum() + np.cumsum(sizes) - sizes].astype(np.int64)
-        sizes = np.r_[np.diff(self.automaton.starts) if self.automaton else [], sizes].astype(np.int64)
+        unlike = _Memo()
+        number = np.fromiter(map(unlike.__getitem__, words), np.int64, len(words))
+        words = list(unlike)
+        if not self.automaton:
+            ids, sizes = self.merges.merge(words)
+            starts = np.cumsum(sizes) - sizes
+        else:
+            found = self.automaton.numbers(words)
+            new = np.flatnonzero(found < 0)
+            merged, counts = self.merges.merge([words[i] for i in new])
+            ids = np.concatenate([self.automaton.ids, merged])
+            starts, sizes = self.automaton.starts[found], np.diff(self.automaton.starts, append=0)[found]
+            starts[new], sizes[new] = len(self.automaton.ids) + np.cumsum(counts) - counts, counts
         return ids[spans(starts[number], sizes[number])], sizes[number]
 
     def _learn(self) -> None:

@@ -45,10 +45,10 @@ class WaveletMatrix:
         values = ids.astype(np.uint16 if levels <= 16 else np.uint32)
         planes = []
         for shift in range(levels - 1, -1, -1):
-            bits = (values >> shift & 1).astype(bool)
+            bits = (values & values.dtype.type(1 << shift)) != 0
             planes.append(np.packbits(bits))
             if shift:
-                values = np.concatenate([values[~bits], values[bits]])
+                values = np.concatenate([np.compress(~bits, values), np.compress(bits, values)])
         return cls(planes, len(ids))
 
     def _ones(self, level: int, at: int) -> int:
@@ -113,17 +113,19 @@ class WaveletMatrix:
             if shift:
                 zeros = self.size - np.count_nonzero(bits)
                 back = np.empty_like(values)
-                back[~bits], back[bits] = values[:zeros], values[zeros:]
+                np.put(back, np.flatnonzero(~bits), values[:zeros])
+                np.put(back, np.flatnonzero(bits), values[zeros:])
                 values = back
             values |= bits.astype(values.dtype) << shift
         return values
 
 
 def shard_bytes(doc_ids: list, lengths: list[int], ids: np.ndarray) -> bytes:
-    """The file of one shard: a JSON head, then its deflated parts."""
+    """The file of one shard: a JSON head, then its compressed parts."""
     matrix = WaveletMatrix.build(ids)
-    parts = [zlib.compress(json.dumps([doc_ids, lengths]).encode(), 1), *(zlib.compress(p.tobytes(), 1) for p in matrix.planes)]
-    head = json.dumps({"size": len(ids), "parts": [len(p) for p in parts]}).encode()
+    plain = [json.dumps([doc_ids, lengths]).encode(), *(p.tobytes() for p in matrix.planes)]
+    parts = [pa.compress(p, codec="zstd", asbytes=True) for p in plain]
+    head = json.dumps({"size": len(ids), "parts": [[len(p), len(q)] for p, q in zip(parts, plain)]}).encode()
     return len(head).to_bytes(8, "little") + head + b"".join(parts)
 
 
@@ -134,8 +136,8 @@ def read_shard(uri: str) -> tuple[list, list[int], WaveletMatrix]:
         data = f.read()
     n = int.from_bytes(data[:8], "little")
     head, at, parts = json.loads(data[8 : 8 + n]), 8 + n, []
-    for size in head["parts"]:
-        parts.append(zlib.decompress(data[at : at + size]))
+    for size, plain in head["parts"]:
+        parts.append(pa.decompress(data[at : at + size], plain, codec="zstd", asbytes=True))
         at += size
     doc_ids, lengths = json.loads(parts[0])
     return doc_ids, lengths, WaveletMatrix([np.frombuffer(p, np.uint8) for p in parts[1:]], head["size"])

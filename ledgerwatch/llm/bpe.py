@@ -75,8 +75,8 @@ def frequent_words(docs: DataFrame, tokenizer_path: str, share: float = 1e-5, mo
         for _, texts in text_slices(batches, most=16_000_000):
             strings = Counter()
             for t in texts:
-                strings.update(encoder.strings(t))
-            words, owner = encoder.split_words(list(strings)) if strings else ([], [])
+                strings.update(encoder.spaced(t).split())
+            words, owner = encoder.split_words([s.decode() for s in strings]) if strings else ([], [])
             times = list(strings.values())
             counts = Counter()
             for w, o in zip(words, owner):

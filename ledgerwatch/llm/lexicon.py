@@ -10,6 +10,7 @@ table, so ids always equal those of the tokenizer.
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import json
 import mmap
@@ -22,11 +23,14 @@ from tokenizers import Tokenizer
 
 NO_RANK = np.iinfo(np.int32).max
 WORD_END = "</w>"
-#: Characters that Python splits at but the tokenizer keeps as text.
-KEPT_SEPARATORS = "\x1c\x1d\x1e\x1f"
 #: Text of ASCII and the Latin blocks next to it, and its words: endings, letters, single digits, other signs.
 LATIN = re.compile("[\x00-\u024f]*")
 LATIN_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_²³¹¼½¾]+|[\d²³¹¼½¾]|(?:[^\w\s]|[_\x1c-\x1f])+")
+#: Bytes of text hashed at a time, and the longest string hashed so.
+BLOCK, LONG = 1 << 18, 64
+#: White space beyond ASCII, and the bytes that such characters start with.
+WIDE_SPACE = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+WIDE_SPACE_LEADS = (b"\xc2", b"\xe1", b"\xe2", b"\xe3")
 _ARRAYS = ("arc_keys", "arc_targets", "arc_skips", "final", "starts", "ids")
 
 
@@ -217,6 +221,40 @@ class _Memo(dict):
         return n
 
 
+class StringTable:
+    """Numbers strings by two 64-bit hashes in an open-addressing table of plain arrays."""
+
+    def __init__(self, most: int):
+        self.bits = (2 * most).bit_length()
+        self.keys = np.zeros((1 << self.bits, 2), np.uint64)
+        self.numbers = np.full(1 << self.bits, -1, np.int32)
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys[:, 0] * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The number of each key, or -1."""
+        slots, found = self._slots(keys), np.full(len(keys), -1, np.int32)
+        left = np.arange(len(keys))
+        while len(left):
+            number = self.numbers[slots]
+            same = (self.keys[slots] == keys[left]).all(1)
+            found[left[same]] = number[same]
+            on = ~same & (number >= 0)
+            left, slots = left[on], (slots[on] + 1) % len(self.numbers)
+        return found
+
+    def add(self, keys: np.ndarray, first: int) -> None:
+        """Numbers keys that aren't there yet from `first` on."""
+        slots, left = self._slots(keys), np.arange(len(keys))
+        while len(left):
+            free = self.numbers[slots] < 0
+            self.numbers[slots[free]] = first + left[free]  # of keys that want one slot, the last gets it
+            won = self.numbers[slots] == first + left
+            self.keys[slots[won]] = keys[left[won]]
+            left, slots = left[~won], (slots[~won] + 1) % len(self.numbers)
+
+
 class TextEncoder:
     """Encodes texts exactly as the tokenizer in a JSON file does without added special tokens.
 
@@ -225,7 +263,7 @@ class TextEncoder:
     remembered up to `memory` of them.
     """
 
-    def __init__(self, tokenizer_json: str, automaton: str | bytes | None = None, memory: int = 400_000):
+    def __init__(self, tokenizer_json: str, automaton: str | bytes | None = None, memory: int = 1_000_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.spec = tokenizer_json
         model = json.loads(tokenizer_json)["model"]
@@ -236,15 +274,20 @@ class TextEncoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.automaton = WordAutomaton(automaton) if automaton is not None else None
         self.memory = memory
-        self.memo, self.known = _Memo(), 0  # strings met, and how many of them have their ids
-        self.starts, self.sizes, self.flat = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint32)
-
-    def _forget(self) -> None:
-        """Keeps the half met first, which holds the common strings."""
-        self.memo = _Memo(itertools.islice(self.memo.items(), self.memory // 2))
-        self.known = len(self.memo)
-        self.starts, self.sizes = self.starts[: self.known].copy(), self.sizes[: self.known].copy()
-        self.flat = self.flat[: int((self.starts + self.sizes).max(initial=0))].copy()
+        bases = [0x5851F42D4C957F2D, 0x14057B7EF767814D]
+        steps = np.array([*bases, *(pow(b, -1, 1 << 64) for b in bases)], np.uint64)
+        self.powers = np.cumprod(np.repeat(steps[:, None], BLOCK + LONG, 1), 1, np.uint64)
+        self._keep(0)
+
+    def _keep(self, n: int) -> None:
+        """Forgets all but the n strings met first, which hold the common ones."""
+        if n:
+            self.keys, self.starts, self.sizes = self.keys[:n].copy(), self.starts[:n].copy(), self.sizes[:n].copy()
+            self.flat = self.flat[: int((self.starts + self.sizes).max())].copy()
+        else:
+            self.keys, self.starts, self.sizes, self.flat = np.empty((0, 2), np.uint64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint32)
+        self.table = StringTable(self.memory + self.memory // 4)
+        self.table.add(self.keys, 0)
 
     def split_words(self, strings: Sequence[str]) -> tuple[list[bytes], np.ndarray]:
         """The words of strings without white space, and the string each is from."""
@@ -281,47 +324,85 @@ class TextEncoder:
             starts[new], sizes[new] = len(self.automaton.ids) + np.cumsum(counts) - counts, counts
         return ids[spans(starts[number], sizes[number])], sizes[number]
 
-    def _learn(self) -> None:
-        """Finds the ids of the strings met since the last call."""
-        new = list(itertools.islice(self.memo, self.known, None))
-        marked = {i: self.tokenizer.encode(s, add_special_tokens=False).ids for i, s in enumerate(new) if "<|" in s and any(t in s for t in self.special)}
-        plain = np.array([i for i in range(len(new)) if i not in marked], np.int64) if marked else np.arange(len(new))
-        words, owner = self.split_words([new[i] for i in plain] if marked else new)
+    def string_ids(self, strings: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of strings without white space, and how many each has."""
+        marked = {i: self.tokenizer.encode(s, add_special_tokens=False).ids for i, s in enumerate(strings) if "<|" in s and any(t in s for t in self.special)}
+        plain = [i for i in range(len(strings)) if i not in marked]
+        words, owner = self.split_words([strings[i] for i in plain] if marked else strings) if plain else ([], np.empty(0, np.int64))
         ids, per_word = self.word_ids(words) if words else (np.empty(0, np.int64), np.empty(0, np.int64))
-        owner = plain[owner]
-        if len(owner) and (np.diff(owner) < 0).any():
+        owner = np.r_[np.array(plain, np.int64)[owner], np.array(list(marked), np.int64)]
+        per_word = np.r_[per_word, np.array([len(own) for own in marked.values()], np.int64)]
+        ids = np.concatenate([ids, *(np.array(own, np.int64) for own in marked.values())])
+        if (np.diff(owner) < 0).any():
             order = np.argsort(owner, kind="stable")
             ids = ids[spans((np.cumsum(per_word) - per_word)[order], per_word[order])]
-            owner, per_word = owner[order], per_word[order]
-        sizes = np.bincount(owner, per_word, len(new)).astype(np.int64)
-        starts = np.cumsum(sizes) - sizes + len(self.flat)
-        extra = [ids]
-        end = len(self.flat) + len(ids)
-        for i, own in marked.items():
-            starts[i], sizes[i] = end, len(own)
-            extra.append(np.array(own, np.int64))
-            end += len(own)
-        self.flat = np.concatenate([self.flat, *(e.astype(np.uint32) for e in extra)])
-        self.starts, self.sizes, self.known = np.r_[self.starts, starts], np.r_[self.sizes, sizes], len(self.memo)
-
-    def strings(self, text: str) -> list[str]:
-        """The white-space separated strings of a text, in lower case where that changes no id."""
-        if any(s in text for s in KEPT_SEPARATORS):
-            text = "".join(" " if c.isspace() and c not in KEPT_SEPARATORS else c for c in text)
-            return [s for s in text.split(" ") if s]
-        return text.split() if "<|" in text or "Σ" in text else text.lower().split()
+        return ids, np.bincount(owner, per_word, len(strings)).astype(np.int64)
+
+    @staticmethod
+    def spaced(text: str) -> bytes:
+        """The text with ASCII white space only, in lower case where that changes no id."""
+        text = text if "<|" in text or "Σ" in text else text.lower()
+        raw = text.encode()
+        return WIDE_SPACE.sub(" ", text).encode() if any(lead in raw for lead in WIDE_SPACE_LEADS) else raw
+
+    def _hashes(self, joined: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Two hashes of each stretch.
+
+        Those of short ones are polynomials, made for a block of text at a time:
+        a difference of running sums, divided by the power it starts at.
+        """
+        raw, keys = np.frombuffer(joined, np.uint8), np.empty((len(starts), 2), np.uint64)
+        for i in np.flatnonzero(ends - starts > LONG).tolist():
+            keys[i] = np.frombuffer(hashlib.blake2b(joined[starts[i] : ends[i]], digest_size=16).digest(), np.uint64)
+        short = np.flatnonzero(ends - starts <= LONG)
+        blocks = np.flatnonzero(np.diff(starts[short] // BLOCK, prepend=-1))
+        for i, j in zip(blocks.tolist(), [*blocks[1:].tolist(), len(short)]):
+            own = short[i:j]
+            base = int(starts[own[0]])
+            begin, end = starts[own] - base, ends[own] - base
+            block = raw[base : base + int(end[-1])]
+            for k in range(2):
+                sums = np.zeros(len(block) + 1, np.uint64)
+                np.cumsum(block * self.powers[k, : len(block)], out=sums[1:])
+                keys[own, k] = (sums[end] - sums[begin]) * self.powers[k + 2, begin]
+        return keys
 
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """Ids of each text as unsigned 32-bit integers; none for a null or empty text."""
-        if len(self.memo) > self.memory:
-            self._forget()
-        numbers = []
-        for t in texts:
-            s = self.strings(t or "")
-            numbers.append(np.fromiter(map(self.memo.__getitem__, s), np.int64, len(s)))
-        if len(self.memo) > self.known:
-            self._learn()
-        return [self.flat[spans(self.starts[n], self.sizes[n])] for n in numbers]
+        parts = [self.spaced(t or "") for t in texts]
+        if not parts:
+            return []
+        if len(self.starts) > self.memory or len(self.flat) > 16 * self.memory:
+            self._keep(self.memory // 2 if len(self.flat) <= 16 * self.memory else 0)
+        joined = b" ".join(parts) + b" "
+        raw = np.frombuffer(joined, np.uint8)
+        text = (raw != 32) & ((raw < 9) | (raw > 13))
+        edges = np.flatnonzero(np.diff(text, prepend=False))
+        starts, ends = edges[::2], edges[1::2]
+        keys = self._hashes(joined, starts, ends)
+        number = self.table.find(keys).astype(np.int64)
+        new = np.flatnonzero(number < 0)
+        if len(new):
+            _, first, same = np.unique(keys[new, 0], return_index=True, return_inverse=True)
+            order = np.argsort(first)  # as met
+            place = np.empty_like(order)
+            place[order] = np.arange(len(order))
+            first = new[first[order]]
+            ids, sizes = self.string_ids([joined[a:b].decode() for a, b in zip(starts[first].tolist(), ends[first].tolist())])
+            at = len(self.starts)
+            number[new] = at + place[same]
+            self.starts = np.r_[self.starts, len(self.flat) + np.cumsum(sizes) - sizes]
+            self.sizes, self.flat = np.r_[self.sizes, sizes], np.concatenate([self.flat, ids.astype(np.uint32)])
+            self.keys = np.concatenate([self.keys, keys[first]])
+            if 2 * len(self.keys) > len(self.table.numbers):  # one text alone can bring more than is remembered
+                self.table = StringTable(len(self.keys))
+                self.table.add(self.keys[:at], 0)
+            self.table.add(keys[first], at)
+        sizes = self.sizes[number]
+        ids = self.flat[spans(self.starts[number], sizes)]
+        text_ends = np.cumsum([len(p) + 1 for p in parts])
+        tokens = np.r_[0, np.cumsum(sizes)][np.searchsorted(starts, text_ends)]
+        return np.split(ids, tokens[:-1])
 
 
 class TextDecoder:

@@ -25,7 +25,7 @@ from ..sources.tables import shared_work_dir
 from .lexicon import TextDecoder, TextEncoder, compile_words
 
 #: Characters of text that a task holds encoded at a time.
-TEXT_AT_A_TIME = 2_000_000
+TEXT_AT_A_TIME = 300_000
 _MADE: dict[tuple, object] = {}
 
 

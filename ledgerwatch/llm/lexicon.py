@@ -27,7 +27,7 @@ WORD_END = "</w>"
 LATIN = re.compile("[\x00-\u024f]*")
 LATIN_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_²³¹¼½¾]+|[\d²³¹¼½¾]|(?:[^\w\s]|[_\x1c-\x1f])+")
 #: Bytes of text hashed at a time, and the longest string hashed so.
-BLOCK, LONG = 1 << 18, 64
+BLOCK, LONG = 1 << 16, 64
 #: White space beyond ASCII, and the bytes that such characters start with.
 WIDE_SPACE = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 WIDE_SPACE_LEADS = (b"\xc2", b"\xe1", b"\xe2", b"\xe3")
@@ -221,6 +221,24 @@ class _Memo(dict):
         return n
 
 
+class Growing:
+    """An array that rows are added to; `data` has room beyond its first n rows."""
+
+    def __init__(self, kind: type, *shape: int):
+        self.data, self.n = np.empty((1 << 16, *shape), kind), 0
+
+    def add(self, rows: np.ndarray) -> None:
+        if self.n + len(rows) > len(self.data):
+            data = np.empty((2 * (self.n + len(rows)), *self.data.shape[1:]), self.data.dtype)
+            data[: self.n] = self.data[: self.n]
+            self.data = data
+        self.data[self.n : self.n + len(rows)] = rows
+        self.n += len(rows)
+
+    def cut(self, n: int) -> None:
+        self.n = n
+
+
 class StringTable:
     """Numbers strings by two 64-bit hashes in an open-addressing table of plain arrays."""
 
@@ -277,17 +295,20 @@ class TextEncoder:
         bases = [0x5851F42D4C957F2D, 0x14057B7EF767814D]
         steps = np.array([*bases, *(pow(b, -1, 1 << 64) for b in bases)], np.uint64)
         self.powers = np.cumprod(np.repeat(steps[:, None], BLOCK + LONG, 1), 1, np.uint64)
-        self._keep(0)
+        self.keys, self.starts, self.sizes, self.flat = (Growing(*k) for k in ((np.uint64, 2), (np.int64,), (np.int64,), (np.uint32,)))
+        self._index(memory + memory // 4)
 
     def _keep(self, n: int) -> None:
         """Forgets all but the n strings met first, which hold the common ones."""
-        if n:
-            self.keys, self.starts, self.sizes = self.keys[:n].copy(), self.starts[:n].copy(), self.sizes[:n].copy()
-            self.flat = self.flat[: int((self.starts + self.sizes).max())].copy()
-        else:
-            self.keys, self.starts, self.sizes, self.flat = np.empty((0, 2), np.uint64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint32)
-        self.table = StringTable(self.memory + self.memory // 4)
-        self.table.add(self.keys, 0)
+        self.keys.cut(n)
+        self.starts.cut(n)
+        self.sizes.cut(n)
+        self.flat.cut(int(self.starts.data[n - 1] + self.sizes.data[n - 1]) if n else 0)
+        self._index(self.memory + self.memory // 4)
+
+    def _index(self, most: int) -> None:
+        self.table = StringTable(most)
+        self.table.add(self.keys.data[: self.keys.n], 0)
 
     def split_words(self, strings: Sequence[str]) -> tuple[list[bytes], np.ndarray]:
         """The words of strings without white space, and the string each is from."""
@@ -372,8 +393,8 @@ class TextEncoder:
         parts = [self.spaced(t or "") for t in texts]
         if not parts:
             return []
-        if len(self.starts) > self.memory or len(self.flat) > 16 * self.memory:
-            self._keep(self.memory // 2 if len(self.flat) <= 16 * self.memory else 0)
+        if self.keys.n > self.memory or self.flat.n > 16 * self.memory:
+            self._keep(self.memory // 2 if self.flat.n <= 16 * self.memory else 0)
         joined = b" ".join(parts) + b" "
         raw = np.frombuffer(joined, np.uint8)
         text = (raw != 32) & ((raw < 9) | (raw > 13))
@@ -389,17 +410,18 @@ class TextEncoder:
             place[order] = np.arange(len(order))
             first = new[first[order]]
             ids, sizes = self.string_ids([joined[a:b].decode() for a, b in zip(starts[first].tolist(), ends[first].tolist())])
-            at = len(self.starts)
+            at = self.keys.n
             number[new] = at + place[same]
-            self.starts = np.r_[self.starts, len(self.flat) + np.cumsum(sizes) - sizes]
-            self.sizes, self.flat = np.r_[self.sizes, sizes], np.concatenate([self.flat, ids.astype(np.uint32)])
-            self.keys = np.concatenate([self.keys, keys[first]])
-            if 2 * len(self.keys) > len(self.table.numbers):  # one text alone can bring more than is remembered
-                self.table = StringTable(len(self.keys))
-                self.table.add(self.keys[:at], 0)
-            self.table.add(keys[first], at)
-        sizes = self.sizes[number]
-        ids = self.flat[spans(self.starts[number], sizes)]
+            self.starts.add(self.flat.n + np.cumsum(sizes) - sizes)
+            self.sizes.add(sizes)
+            self.flat.add(ids)
+            self.keys.add(keys[first])
+            if 2 * self.keys.n > len(self.table.numbers):  # one text alone can bring more than is remembered
+                self._index(self.keys.n)
+            else:
+                self.table.add(keys[first], at)
+        sizes = self.sizes.data[number]
+        ids = self.flat.data[spans(self.starts.data[number], sizes)]
         text_ends = np.cumsum([len(p) + 1 for p in parts])
         tokens = np.r_[0, np.cumsum(sizes)][np.searchsorted(starts, text_ends)]
         return np.split(ids, tokens[:-1])

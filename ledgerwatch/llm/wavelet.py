@@ -28,7 +28,7 @@ from .packing import END_ID
 
 BLOCK = 64  # bytes of a plane between two stored counts
 #: Tokens after which a task begins its next file.
-SHARD_TOKENS = 4_000_000
+SHARD_TOKENS = 1_000_000
 
 
 class WaveletMatrix:
@@ -113,8 +113,7 @@ class WaveletMatrix:
             if shift:
                 zeros = self.size - np.count_nonzero(bits)
                 back = np.empty_like(values)
-                np.put(back, np.flatnonzero(~bits), values[:zeros])
-                np.put(back, np.flatnonzero(bits), values[zeros:])
+                back[np.flatnonzero(~bits)], back[np.flatnonzero(bits)] = values[:zeros], values[zeros:]
                 values = back
             values |= bits.astype(values.dtype) << shift
         return values

@@ -84,6 +84,7 @@ def compare_with_next(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = in_stretches(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), 4 * partitions)
+    rows = rows.repartition(4 * partitions, "stretch")  # a text's words take many times its room, so tasks stay small
     order = Window.partitionBy("stretch").orderBy("copy", "doc_id", F.xxhash64("text"))
     half = F.floor(F.length("text") / 2).cast("int")
     rows = rows.select("stretch", "copy", "doc_id", "text", F.row_number().over(order).alias("place"), F.lead("text").over(order).alias("next"))

@@ -104,13 +104,13 @@ def train(x: np.ndarray, labels: list[str], responses: int = 16, embedding: int
 
 def training_windows(docs: DataFrame, per_language: int = 1000, per_text: int = 4) -> tuple[np.ndarray, list[str]]:
     """About `per_language` documents of each `lang`, at most twice as many, with up to `per_text` windows spread over each."""
-    known = docs.where("lang is not null and text rlike '[^\\\\W\\\\d_]'")
-    counts = known.groupBy("lang").count()
+    known = docs.where("lang is not null")
+    counts = F.broadcast(known.groupBy("lang").count())  # one row per language
     picked = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < F.lit(1_000_003.0 * per_language) / F.col("count")
 
     def cut(batches):
         for rows, texts in text_slices(batches):
-            found = [(w.tobytes(), lang) for t, lang in zip(texts, rows.column("lang").to_pylist()) for all_ in [windows(t)] for w in all_[np.unique(np.linspace(0, len(all_) - 1, per_text).astype(int))]]
+            found = [(w.tobytes(), lang) for t, lang in zip(texts, rows.column("lang").to_pylist()) if any(map(str.isalpha, t)) for all_ in [windows(t)] for w in all_[np.unique(np.linspace(0, len(all_) - 1, per_text).astype(int))]]
             yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], t) for i, t in enumerate((pa.binary(), pa.string()))], ["window", "lang"])
 
     rows = known.join(counts, "lang").where(picked).select("text", "lang").mapInArrow(cut, "window binary, lang string").collect()

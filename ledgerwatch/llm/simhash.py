@@ -58,7 +58,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
 
 
 def tile_roots(group: np.ndarray, prints: np.ndarray, distance: int, tile: int = TILE) -> np.ndarray:
-    """For each fingerprint, the position of the first one it is linked with, directly or in steps.
+    """For each fingerprint, the position of one that stands for all it is linked with, directly or in steps.
 
     Only fingerprints of the same group are compared.
     """

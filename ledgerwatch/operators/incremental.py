@@ -86,8 +86,8 @@ def late_load_impact(typed_with_load: DataFrame, target: DataFrame, rules: RiskR
     interchangeable with it, so the two may trade levels.
     """
     late = late_rows(typed_with_load, target)
-    senders = late.select("name_orig").where(F.col("name_orig").isNotNull()).distinct()
-    history = target.join(senders, "name_orig", "left_semi").select(
+    senders = late.select(F.col("name_orig").alias("_sender")).distinct()  # rows without a sender share one history
+    history = target.join(senders, target["name_orig"].eqNullSafe(senders["_sender"]), "left_semi").select(
         *TYPED_COLUMNS, F.lit(False).alias("_late"), F.lit(None).cast("timestamp_ntz").alias("loaded_at")
     )
     rows = late.select(*TYPED_COLUMNS, F.lit(True).alias("_late"), F.col("loaded_at").cast("timestamp_ntz"))

@@ -8,9 +8,13 @@ from pyspark.sql import types as T
 
 from ..schema import TYPED_FIELDS
 
-# The 14 keys read as JSON text; values are then cast with ANSI casts, so a
-# value that does not fit its type fails the job instead of becoming NULL.
-_EVENT_TEXT = T.StructType([T.StructField(key, T.StringType()) for key, _, _ in TYPED_FIELDS])
+# The 14 keys as they are read: money as exact decimals, since numbers read as
+# text pass through a double, and the rest as text.  Text is then cast with ANSI
+# casts, so a value that does not fit its type fails the job instead of becoming
+# NULL.
+_EVENT_TEXT = T.StructType([
+    T.StructField(key, dtype if isinstance(dtype, T.DecimalType) else T.StringType()) for key, _, dtype in TYPED_FIELDS
+])
 
 
 def typed_event_columns(variant: Column) -> list[Column]:
@@ -31,8 +35,8 @@ def parse_raw(raw: DataFrame, json_col: str = "raw_json", keep: tuple[str, ...]
     """Type the raw table: one row per raw row, ``loaded_at`` dropped unless kept.
 
     Each event is parsed once, reading only the 14 expected top-level keys
-    (case-sensitive) as text and skipping the rest, such as long memo fields;
-    the text is then cast to the declared types.  A missing key or a JSON null
+    (case-sensitive) and skipping the rest, such as long memo fields; what was
+    read as text is then cast to the declared types.  A missing key or a JSON null
     gives NULL; malformed JSON or an uncastable value fails the job.
     """
     parsed = raw.select(*keep, F.from_json(F.col(json_col), _EVENT_TEXT, {"mode": "FAILFAST"}).alias("_event"))

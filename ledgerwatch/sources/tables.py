@@ -110,15 +110,20 @@ def _sql_literal(value) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _unit_value(df: DataFrame, column: str):
+    """A layout value as its folder keeps it: an empty type shares the folder of a NULL one."""
+    return F.nullif(df[column], F.lit("")) if column == "type" else df[column]
+
+
 def layout_units(df: DataFrame) -> DataFrame:
     """The distinct layout units (type, is_fraud, transaction_date) of ``df``."""
-    return df.select(*LAYOUT_COLUMNS).distinct()
+    return df.select(*[_unit_value(df, c).alias(c) for c in LAYOUT_COLUMNS]).distinct()
 
 
 def _same_unit(left: DataFrame, right: DataFrame):
     cond = None
     for c in LAYOUT_COLUMNS:
-        e = left[c].eqNullSafe(right[f"_u_{c}"])
+        e = _unit_value(left, c).eqNullSafe(right[f"_u_{c}"])
         cond = e if cond is None else cond & e
     return cond
 

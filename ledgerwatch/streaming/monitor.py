@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,40 +12,42 @@ from ..operators.typing import parse_raw
 _HOUR_MICROS = 3_600_000_000
 
 
-def load_rate_stream(raw_stream: DataFrame, result_path: str, checkpoint: str,
-                     available_now: bool = True) -> StreamingQuery:
-    """Rows and late rows loaded per hour of ``loaded_at``.
+def load_rates(raw: DataFrame) -> DataFrame:
+    """(window_start, rows, late_rows) per hour of ``loaded_at``.
 
-    Late means the event's producer clock is more than an hour before its
-    load.  The hourly counts are a streaming aggregation; the watermark on
-    the load time bounds its state, and since load times never decrease no
-    row is dropped as late.  Each micro-batch appends the windows it updated,
-    tagged with the batch, to ``result_path``.
+    Hours are those of the zone-less load time, whatever the session's zone.
+    Late means the event's producer clock is more than an hour before its load.
     """
-    typed = parse_raw(raw_stream, keep=("loaded_at",)).select("loaded_at", "ingested_at")
+    typed = parse_raw(raw, keep=("loaded_at",)).select("loaded_at", "ingested_at")
     late = (epoch_micros("loaded_at") - epoch_micros("ingested_at")) > _HOUR_MICROS
-    counts = (
-        typed.withColumn("_t", F.col("loaded_at").cast("timestamp"))
-        .withWatermark("_t", "1 hour")
-        .groupBy(F.window("_t", "1 hour"))
-        .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.coalesce(late, F.lit(False))).alias("late_rows"))
-        .select(F.col("window.start").cast("timestamp_ntz").alias("window_start"), "rows", "late_rows")
+    hour = F.to_date("loaded_at").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour("loaded_at"))
+    return typed.groupBy(hour.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.coalesce(late, F.lit(False))).alias("late_rows")
     )
 
+
+def load_rate_stream(raw_stream: DataFrame, result_path: str, checkpoint: str,
+                     available_now: bool = True) -> StreamingQuery:
+    """Keeps the load rates of a growing raw table.
+
+    Each micro-batch writes the counts of its own rows to a folder of its own,
+    which a retry overwrites.  Nothing is held back or dropped by age, so files
+    may arrive in any order; :func:`read_load_rates` adds the batches up.
+    """
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{result_path}/batch={batch_id}"
-        )
+        load_rates(batch).write.mode("overwrite").parquet(f"{result_path}/batch={batch_id}")
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    writer = raw_stream.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_load_rates(spark: SparkSession, result_path: str) -> DataFrame:
-    """Latest counts per hour window."""
-    r = spark.read.parquet(result_path)
-    latest = Window.partitionBy("window_start").orderBy(F.col("batch").desc())
-    return r.withColumn("_rn", F.row_number().over(latest)).where("_rn = 1").select(
-        "window_start", "rows", "late_rows"
+    """One row per hour, counting every batch so far.
+
+    While the stream runs, the hour of the newest load may still grow.
+    """
+    return spark.read.parquet(result_path).groupBy("window_start").agg(
+        F.sum("rows").alias("rows"), F.sum("late_rows").alias("late_rows")
     )

@@ -107,7 +107,7 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), lot: int = 2
     """
     lots = max(1, round(pieces.count() / lot))
 
-    def pack(key, rows: pd.DataFrame) -> pd.DataFrame:
+    def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         bins, offsets = best_fit(rows["length"].to_numpy(), capacity)
         return rows.drop(columns="_lot").assign(sequence_id=key[0] + lots * bins, offset=offsets)
 

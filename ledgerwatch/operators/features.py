@@ -64,16 +64,16 @@ TIE_BREAKERS = (
 SENDER_ORDER = ("transaction_timestamp", "ingested_at", "transaction_id", *TIE_BREAKERS)
 
 
-def _within_chunk_order() -> list[Column]:
+def _within_chunk_order(ties: tuple[str, ...] = ()) -> list[Column]:
     # Sender and time are constant inside a chunk, so ordering by them changes
     # nothing; it makes the tails branch read the same columns as the main
     # branch, so both share one shuffle of the rows instead of two.
     constant = [F.col("name_orig").asc_nulls_last(), F.col("transaction_timestamp").asc_nulls_last()]
-    return [F.col(c).asc_nulls_last() for c in SENDER_ORDER[1:]] + constant
+    return [F.col(c).asc_nulls_last() for c in (*SENDER_ORDER[1:], *ties)] + constant
 
 
 def add_sender_features(df: DataFrame, window_rows: int = 10, horizon_hours: int = 1,
-                        split_micros: int | None = INGEST_SPLIT_MICROS) -> DataFrame:
+                        split_micros: int | None = INGEST_SPLIT_MICROS, ties: tuple[str, ...] = ()) -> DataFrame:
     """Add ``avg_last_10_txns`` and ``txn_count_last_hour`` to typed rows.
 
     ``avg_last_10_txns``: mean of the non-null amounts of the row and up to
@@ -88,12 +88,12 @@ def add_sender_features(df: DataFrame, window_rows: int = 10, horizon_hours: int
 
     One output row per input row; the result does not depend on row order or
     partitioning, because rows fully tied on the ordering keys are
-    interchangeable.
+    interchangeable; ``ties`` names more columns to order them by.
     """
     n = window_rows
     keyed = with_chunk_key(df, split_micros)
     chunk = Window.partitionBy(*CHUNK_KEY)
-    ordered = chunk.orderBy(*_within_chunk_order())
+    ordered = chunk.orderBy(*_within_chunk_order(ties))
     frame = ordered.rowsBetween(-(n - 1), Window.currentRow)
     rows = keyed.select(
         "*",

@@ -112,3 +112,83 @@ def fraud_label_changes(typed: DataFrame, target: DataFrame) -> DataFrame:
     return pairs.where(
         ~F.col("stored_is_fraud").eqNullSafe(F.col("new_is_fraud")) & ~mark_is_null
     ).select("transaction_id", "stored_is_fraud", "new_is_fraud", "stored_level", "new_ingested_at")
+
+
+def stored_level_drift(typed_with_load: DataFrame, target: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
+    """Per load day of late rows: how many stored rows of the same senders change level with them.
+
+    Late rows that the target already holds in every event column are left out.  Each day stands
+    alone: its senders' stored rows are scored without and with its late rows, both in one pass, by
+    giving each day and each of the two cases its own copy of the sender.
+    """
+    late = late_rows(typed_with_load, target)
+    unnamed = target.where(F.col("transaction_id").isNull())  # a late row's id is NULL or not stored
+    same = F.lit(True)
+    for c in TYPED_COLUMNS:
+        same = same & late[c].eqNullSafe(unnamed[c])
+    late = late.join(unnamed, same, "left_anti").withColumn("_day", F.to_date("loaded_at"))
+    senders = late.select("_day", F.col("name_orig").alias("_sender")).distinct()
+    stored = target.select(
+        *TYPED_COLUMNS, F.col("risk_level").alias("_stored_level"), F.monotonically_increasing_id().alias("_row")
+    )
+    stored = stored.join(senders, stored["name_orig"].eqNullSafe(senders["_sender"])).select(
+        *TYPED_COLUMNS, "_day", "_stored_level", "_row", F.explode(F.array(F.lit(False), F.lit(True))).alias("_after")
+    )
+    rows = stored.unionByName(late.select(*TYPED_COLUMNS, "_day", F.lit(True).alias("_after")), allowMissingColumns=True)
+    alone = rows.withColumn("name_orig", F.to_json(F.struct("_day", "_after", "name_orig")))
+    scored = score_transactions(
+        alone, rules, carry=("_day", "_after", "_row", "_stored_level"), ties=("_stored_level", "_row")
+    )
+    per_row = scored.groupBy("_day", "_row").agg(
+        F.count_if(F.col("_row").isNull()).alias("_late"),
+        F.max(F.when(~F.col("_after"), F.col("risk_level"))).alias("_before_level"),
+        F.max(F.when(F.col("_after"), F.col("risk_level"))).alias("_after_level"),
+        F.max("_stored_level").alias("_stored_level"),
+    )
+    is_stored = F.col("_row").isNotNull()
+    return per_row.groupBy(F.col("_day").alias("load_day")).agg(
+        F.sum("_late").alias("late_rows"),
+        F.count("_row").alias("stored_rows"),
+        F.count_if(is_stored & ~F.col("_after_level").eqNullSafe(F.col("_before_level"))).alias("changed_rows"),
+        F.count_if(is_stored & ~F.col("_after_level").eqNullSafe(F.col("_stored_level"))).alias("drifted_rows"),
+    )
+
+
+def latest_versions(typed: DataFrame) -> DataFrame:
+    """One row per non-null transaction id: the version with the greatest ingest time, ties going to
+    the greatest other columns in order (NULL lowest).  A grouped maximum, so no id's rows meet unreduced."""
+    order = ["ingested_at", *[c for c in TYPED_COLUMNS if c not in ("transaction_id", "ingested_at")]]
+    latest = typed.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id").agg(
+        F.max(F.struct(*order)).alias("_v")
+    )
+    return latest.select(*[F.col(c) if c == "transaction_id" else F.col(f"_v.{c}") for c in TYPED_COLUMNS])
+
+
+def daily_reconciliation(typed: DataFrame, target: DataFrame) -> DataFrame:
+    """Per transaction day, the raw events' latest versions against the fact table's.
+
+    An id that only the raw side has is pending when it is newer than the table's mark, else lost;
+    one that only the table has is extra; one on both sides is changed when any event column differs.
+    """
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return latest_versions(df).select("transaction_id", F.struct(*TYPED_COLUMNS).alias(name))
+
+    both = side(typed, "_raw").join(side(target, "_fact"), "transaction_id", "full_outer")
+    mark = target.select(F.max("ingested_at")).scalar()
+    raw, fact = F.col("_raw").isNotNull(), F.col("_fact").isNotNull()
+    pending = F.coalesce(mark.isNull() | (F.col("_raw.ingested_at") > mark), F.lit(False))
+    day = F.to_date(F.when(raw, F.col("_raw.transaction_timestamp")).otherwise(F.col("_fact.transaction_timestamp")))
+
+    def total(column: str) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0)).cast("decimal(28,2)")
+
+    return both.groupBy(day.alias("transaction_date")).agg(
+        F.count("_raw").alias("raw_txns"),
+        F.count("_fact").alias("fact_txns"),
+        F.count_if(raw & ~fact & pending).alias("pending_txns"),
+        F.count_if(raw & ~fact & ~pending).alias("lost_txns"),
+        F.count_if(fact & ~raw).alias("extra_txns"),
+        F.count_if(raw & fact & ~F.col("_raw").eqNullSafe(F.col("_fact"))).alias("changed_txns"),
+        total("_raw.amount").alias("raw_amount"),
+        total("_fact.amount").alias("fact_amount"),
+    )

@@ -64,6 +64,13 @@ def check_accepted_values(df: DataFrame, accepted=ACCEPTED_VALUES) -> DataFrame:
     )
 
 
+def failed_row_tests(accepted=ACCEPTED_VALUES[:2]) -> Column:
+    """The tests that a typed row breaks by itself, as ``test:column`` texts; empty for a valid row."""
+    nulls = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in NOT_NULL_COLUMNS if c != "risk_level"]
+    values = [F.when(_outside(c, vals), F.lit(f"accepted_values:{c}")) for c, vals in accepted]
+    return F.array_compact(F.array(*nulls, *values))
+
+
 def quality_report(fact: DataFrame) -> DataFrame:
     """The nine data tests of the fact table: test, column, failures, passed.
 
@@ -94,10 +101,11 @@ def quality_report(fact: DataFrame) -> DataFrame:
 
 
 def _decimals_over_two(c: str) -> Column:
-    # A double cast to decimal takes its shortest decimal text; more than two
-    # fraction digits means the value changes when rounded to cents.
-    d = F.col(c).cast("decimal(38,10)")
-    return d != F.round(d, 2)
+    # Counted in the shortest text of the double, such as 12.345 or 1.0E-12.
+    text = F.col(c).cast("string")
+    fraction = F.regexp_extract(text, r"\.(\d*?)0*(E|$)", 1)
+    exponent = F.coalesce(F.regexp_extract(text, r"E(-?\d+)$", 1).try_cast("int"), F.lit(0))
+    return F.length(fraction) - exponent > 2
 
 
 def csv_validation_report(csv: DataFrame, max_step: int = 743) -> DataFrame:

@@ -82,9 +82,22 @@ def risk_by_weekday(fact: DataFrame) -> DataFrame:
     return _pair_counts(fact, "day_of_week", "rows")
 
 
-def order_by_severity(counts: DataFrame, key: str) -> DataFrame:
-    """Sort grouped counts by key, then by level in severity order."""
-    return counts.orderBy(key, F.array_position(F.array(*map(F.lit, RISK_LEVELS)), F.col("risk_level")))
+def dashboard_tiles(fact: DataFrame) -> DataFrame:
+    """Both charts in display order: bars by type or hour, each from the most to the least severe level.
+
+    Only the counted pairs are numbered, one small group per tile.
+    """
+    severity = F.array_position(F.array(*map(F.lit, RISK_LEVELS)), F.col("risk_level"))
+    severity = F.when(severity > 0, severity).otherwise(len(RISK_LEVELS) + 1)
+
+    def tile(counts: DataFrame, name: str, key: str) -> DataFrame:
+        order = Window.orderBy(key, severity, "risk_level")
+        return counts.select(
+            F.lit(name).alias("tile"), F.row_number().over(order).alias("position"),
+            F.col(key).cast("string").alias("category"), "risk_level", "count",
+        )
+
+    return tile(risk_by_type(fact), "type", "type").unionByName(tile(risk_by_hour(fact), "hour", "hour_of_day"))
 
 
 def daily_risk_trend(fact: DataFrame) -> DataFrame:

@@ -13,15 +13,17 @@ from .features import add_sender_features
 
 
 def score_transactions(typed: DataFrame, rules: RiskRules = DEFAULT_RULES,
-                       carry: tuple[str, ...] = ()) -> DataFrame:
+                       carry: tuple[str, ...] = (), ties: tuple[str, ...] = ()) -> DataFrame:
     """Score typed events into the 21 fact columns, one row per input row.
 
     Features use every input row as history.  The plan shuffles the rows once
     by (sender, hour); see :mod:`ledgerwatch.operators.features`.  Columns in
-    ``carry`` pass through after the 21 columns.
+    ``carry`` pass through after the 21 columns; those in ``ties``, also in
+    ``carry``, order events that are equal in every event column.
     """
     featured = add_sender_features(
-        typed.select(*TYPED_COLUMNS, *carry), rules.window_rows, rules.velocity_horizon_hours
+        typed.select(*TYPED_COLUMNS, *carry), rules.window_rows, rules.velocity_horizon_hours,
+        ties=ties,
     )
     with_ratio = featured.withColumn(
         "balance_drain_ratio", balance_drain_ratio("old_balance_orig", "new_balance_orig")

@@ -24,6 +24,10 @@ def risk_by_hour(spark, tables_dir):
     return reports.risk_by_hour(_fact(spark, tables_dir))
 
 
+def dashboard_tiles(spark, tables_dir):
+    return reports.dashboard_tiles(_fact(spark, tables_dir))
+
+
 def risk_by_weekday(spark, tables_dir):
     return reports.risk_by_weekday(_fact(spark, tables_dir))
 
@@ -130,6 +134,19 @@ SELECT hour_of_day, risk_level, count(*) AS count FROM fact_target
 WHERE hour_of_day IS NOT NULL AND risk_level IS NOT NULL GROUP BY ALL
 """
 
+_TILE_ORDER = """coalesce(list_position(['CONFIRMED_FRAUD', 'SUSPICIOUS_DRAIN', 'SUSPICIOUS_SPIKE', 'FLAGGED',
+                                        'HIGH_VELOCITY', 'LOW'], risk_level), 7), risk_level"""
+
+DASHBOARD_TILES_SQL = f"""
+SELECT 'type' AS tile, CAST(row_number() OVER (ORDER BY type, {_TILE_ORDER}) AS INTEGER) AS position,
+       type AS category, risk_level, count
+FROM ({RISK_BY_TYPE_SQL})
+UNION ALL
+SELECT 'hour', CAST(row_number() OVER (ORDER BY hour_of_day, {_TILE_ORDER}) AS INTEGER),
+       CAST(hour_of_day AS VARCHAR), risk_level, count
+FROM ({RISK_BY_HOUR_SQL})
+"""
+
 RISK_BY_WEEKDAY_SQL = """
 SELECT day_of_week, risk_level, count(*) AS rows FROM fact_target
 WHERE day_of_week IS NOT NULL AND risk_level IS NOT NULL GROUP BY ALL
@@ -337,6 +354,7 @@ REFERENCE_SQL = {
     "destination_fan_in_trend": DESTINATION_FAN_IN_TREND_SQL,
     "risk_by_type": RISK_BY_TYPE_SQL,
     "risk_by_hour": RISK_BY_HOUR_SQL,
+    "dashboard_tiles": DASHBOARD_TILES_SQL,
     "risk_by_weekday": RISK_BY_WEEKDAY_SQL,
     "daily_risk_trend": DAILY_RISK_TREND_SQL,
     "fraud_rate_by_type": FRAUD_RATE_BY_TYPE_SQL,

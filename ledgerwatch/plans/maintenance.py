@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.rules import DEFAULT_RULES, RiskRules
-from ..operators import incremental
+from ..operators import incremental, quality
 from ..operators.rule_audit import spike_threshold_calibration as calibrate
 from ..operators.scoring import score_transactions
 from ..operators.typing import parse_raw
@@ -46,6 +46,24 @@ def build_fact_table(spark: SparkSession, typed: DataFrame, table_path: str,
     return read_fact(spark, table_path)
 
 
+def build_tested_table(spark: SparkSession, typed: DataFrame, table_path: str, quarantine_path: str,
+                       rules: RiskRules = DEFAULT_RULES) -> DataFrame:
+    """Full build of a table that passes its data tests: one valid row per transaction, its latest version.
+
+    Invalid rows go to ``quarantine_path`` with the tests they fail.  The scored rows are tested
+    before they are published; when a test fails, nothing is published and the job fails.
+    """
+    checked = typed.select("*", quality.failed_row_tests().alias("failed_tests"))
+    checked.where(F.size("failed_tests") > 0).write.mode("overwrite").parquet(quarantine_path)
+    valid = materialize(incremental.latest_versions(checked.where(F.size("failed_tests") == 0)), spark, "valid")
+    scored = materialize(score_transactions(valid, rules), spark, "tested")
+    failed = quality.quality_report(scored).where(~F.col("passed")).collect()  # at most nine rows
+    if failed:
+        raise ValueError("the fact table fails its tests: " + ", ".join(f"{r.test}({r.column})" for r in failed))
+    write_fact(scored, table_path)
+    return read_fact(spark, table_path)
+
+
 def merge_into_table(spark: SparkSession, table_path: str, updates: DataFrame,
                      replaced_senders: DataFrame | None = None) -> DataFrame:
     """Merge scored ``updates`` into the table at ``table_path`` by id.
@@ -129,6 +147,11 @@ def fact_full_build(spark, tables_dir):
     return build_fact_table(spark, typed_table(spark, tables_dir), scratch_path(spark, "fact"))
 
 
+def tested_fact_build(spark, tables_dir):
+    base = scratch_path(spark, "tested-fact")
+    return build_tested_table(spark, typed_table(spark, tables_dir), base + "/fact", base + "/quarantine")
+
+
 def recluster_fact_table(spark, tables_dir):
     return read_fact(spark, _copy_of_target(spark, tables_dir))
 
@@ -164,6 +187,15 @@ def late_load_impact(spark, tables_dir):
     return incremental.late_load_impact(typed, read_table(spark, tables_dir, "fact_target"))
 
 
+def stored_level_drift(spark, tables_dir):
+    typed = materialize(_typed(spark, tables_dir, keep=("loaded_at",)), spark, "typed")
+    return incremental.stored_level_drift(typed, read_table(spark, tables_dir, "fact_target"))
+
+
+def daily_reconciliation(spark, tables_dir):
+    return incremental.daily_reconciliation(_typed(spark, tables_dir), read_table(spark, tables_dir, "fact_target"))
+
+
 def fraud_label_changes(spark, tables_dir):
     return incremental.fraud_label_changes(_typed(spark, tables_dir), read_table(spark, tables_dir, "fact_target"))
 
@@ -251,6 +283,39 @@ UNION ALL
 SELECT * FROM r
 """
 
+_VERSION_ORDER = ", ".join(
+    f"{c} DESC NULLS LAST" for c in ("ingested_at", *[c for c in TYPED_COLUMNS if c not in ("transaction_id", "ingested_at")])
+)
+
+
+def _latest_sql(typed_sql: str) -> str:
+    return (f"SELECT * FROM ({typed_sql}) WHERE transaction_id IS NOT NULL "
+            f"QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY {_VERSION_ORDER}) = 1")
+
+
+TESTED_FACT_BUILD_SQL = scoring_sql(_latest_sql(f"""
+SELECT * FROM ({PARSE_RAW_EVENTS_SQL})
+WHERE type IN ('CASH_IN', 'CASH_OUT', 'DEBIT', 'PAYMENT', 'TRANSFER') AND is_fraud IN (0, 1) AND amount IS NOT NULL"""))
+
+DAILY_RECONCILIATION_SQL = f"""
+WITH r AS ({_latest_sql(PARSE_RAW_EVENTS_SQL)}),
+f AS ({_latest_sql(_FACT_TYPED)}),
+b AS (
+  SELECT r.transaction_id AS rid, f.transaction_id AS fid, r.amount AS ra, f.amount AS fa,
+         CAST(CASE WHEN rid IS NULL THEN f.transaction_timestamp ELSE r.transaction_timestamp END AS DATE) AS day,
+         coalesce({_MARK} IS NULL OR r.ingested_at > {_MARK}, FALSE) AS is_new,
+         {" OR ".join(f"r.{c} IS DISTINCT FROM f.{c}" for c in TYPED_COLUMNS)} AS differs
+  FROM r FULL JOIN f ON r.transaction_id = f.transaction_id)
+SELECT day AS transaction_date, count(rid) AS raw_txns, count(fid) AS fact_txns,
+       count(*) FILTER (WHERE fid IS NULL AND is_new) AS pending_txns,
+       count(*) FILTER (WHERE fid IS NULL AND NOT is_new) AS lost_txns,
+       count(*) FILTER (WHERE rid IS NULL) AS extra_txns,
+       count(*) FILTER (WHERE rid IS NOT NULL AND fid IS NOT NULL AND differs) AS changed_txns,
+       CAST(coalesce(sum(ra), 0) AS DECIMAL(28,2)) AS raw_amount,
+       CAST(coalesce(sum(fa), 0) AS DECIMAL(28,2)) AS fact_amount
+FROM b GROUP BY day
+"""
+
 SPIKE_THRESHOLD_CALIBRATION_SQL = f"""
 WITH s AS ({FACT_FULL_BUILD_SQL}),
 g AS (SELECT * FROM (VALUES (1.5), (2.0), (2.5), (3.0), (4.0)) f(factor),
@@ -285,6 +350,8 @@ FROM f FULL OUTER JOIN s ON f.risk_level = s.risk_level
 """
 
 REFERENCE_SQL = {
+    "tested_fact_build": TESTED_FACT_BUILD_SQL,
+    "daily_reconciliation": DAILY_RECONCILIATION_SQL,
     "fact_full_build": FACT_FULL_BUILD_SQL,
     "high_water_mark": HIGH_WATER_MARK_SQL,
     "recluster_fact_table": RECLUSTER_FACT_TABLE_SQL,

@@ -7,21 +7,36 @@ from pyspark.sql import DataFrame, SparkSession
 from ..schema import CSV_SCHEMA
 
 
+# Stands for an unquoted empty field while reading, which keeps NULL apart from quoted empty text.
+_NO_VALUE = "\u0000"
+
+
 def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed 11-column CSV with its declared schema.
 
-    The header must match the schema, malformed rows fail the job, and a
-    missing path raises.
+    An empty field is NULL and a quoted empty one is empty text; a quote inside a quoted field is
+    doubled.  The header must match the schema, a malformed row or a value that does not fit its
+    column fails the job, and a missing path raises.  A record is one line.
     """
     return (
         spark.read.schema(CSV_SCHEMA)
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
+        .option("escape", '"')
+        .option("nullValue", _NO_VALUE)
+        .option("emptyValue", "")
         .csv(path)
     )
 
 
 def write_transactions_csv(df: DataFrame, path: str) -> None:
-    """Write rows as a headed CSV export (used to stage exports for replay)."""
-    df.select(*CSV_SCHEMA.fieldNames()).write.option("header", True).csv(path)
+    """Write rows as a headed CSV export that :func:`read_transactions_csv` reads back unchanged."""
+    (
+        df.select(*CSV_SCHEMA.fieldNames())
+        .write.option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )

@@ -2,24 +2,22 @@
 
 A sender's history is a time series ordered by transaction time, then ingest
 time, then id.  The textbook plan, a window partitioned by sender, sorts each
-sender's whole history in one task; a sender that owns a tenth or a third of
-all rows then owns a tenth or a third of the work.  Here the rows are instead
-partitioned into chunks by (sender, transaction time, ingest-time bucket):
-each chunk is a contiguous run of the sender's order, so one hot sender
-spreads over as many tasks as it has distinct (time, ingest bucket) pairs.
-
-What crosses a chunk boundary is small and bounded:
-
-* the rolling average needs at most ``n - 1`` rows before a chunk starts, and
-  those are always among the last ``n - 1`` rows of earlier chunks (the
-  "tails").  Tails are at most ``n - 1`` rows per chunk, so even the hottest
-  sender's tails are bounded by ``(n - 1)`` times its number of chunks, which
-  grows with time buckets, not with rows;
-* the hourly velocity is a range sum over per-chunk id counts.
-
-One narrow window over the tails, partitioned by sender, produces each
-chunk's carried-in rows and its velocity; that per-chunk table is joined back
-to the rows on the chunk key, which the rows are already partitioned by.
+sender's whole history in one task; a sender that owns a third of all rows
+then owns a third of the work.  Here a small table of row counts per sender
+and transaction time cuts each long history into consecutive chunks of about
+``chunk_rows`` rows, and the rows are windowed per chunk.  A single time with
+more rows than that is cut further by ingest time, or by the first characters
+of the id when all its rows share one ingest time.
+
+What crosses a cut is small:
+
+* the rolling average needs the last ``n - 1`` rows before a chunk (the
+  "tails"), so about ``n - 1`` in ``chunk_rows`` rows of a long history;
+  a history that fits one chunk has none;
+* the hourly velocity is a range sum over the counts per time.
+
+Transaction times are whole hours, so the count table has at most one row per
+sender and hour, however many rows a sender has.
 """
 
 from __future__ import annotations
@@ -29,31 +27,17 @@ from pyspark.sql import functions as F
 
 from ..functions.timefn import epoch_micros
 
-# Internal key columns of a (sender, time) chunk; NULL sender and NULL time
-# each form their own group, encoded as a flag plus a non-null value so that
-# the chunk key can be used in plain equi-joins.
+# NULL senders and NULL times each form their own group, encoded as a flag plus
+# a non-null value so that the keys work in plain equi-joins.
 _S_NULL, _S_KEY, _T_NULL, _T_KEY = "_s_null", "_s_key", "_t_null", "_t_key"
-_I_NULL, _I_KEY = "_i_null", "_i_key"
-CHUNK_KEY = [_S_NULL, _S_KEY, _T_NULL, _T_KEY, _I_NULL, _I_KEY]
-# Width of the ingest-time bucket that splits one sender-hour into chunks.
-INGEST_SPLIT_MICROS = 60_000_000
 SENDER_KEY = [_S_NULL, _S_KEY]
+TIME_KEY = [*SENDER_KEY, _T_NULL, _T_KEY]
+# A chunk's place in its sender's order: by range of times, then by ingest time, then by id.
+CHUNK_PLACE = ["_range", "_piece", "_prefix"]
+CHUNK_KEY = [*SENDER_KEY, *CHUNK_PLACE]
+CHUNK_ROWS = 100_000
 _HOUR_MICROS = 3_600_000_000
 
-
-def with_chunk_key(df: DataFrame, split_micros: int | None = INGEST_SPLIT_MICROS) -> DataFrame:
-    ingest = F.floor(epoch_micros("ingested_at") / F.lit(split_micros)) if split_micros else F.lit(0)
-    return df.select(
-        "*",
-        F.col("name_orig").isNull().alias(_S_NULL),
-        F.coalesce(F.col("name_orig"), F.lit("")).alias(_S_KEY),
-        F.col("transaction_timestamp").isNull().alias(_T_NULL),
-        F.coalesce(epoch_micros("transaction_timestamp"), F.lit(0)).alias(_T_KEY),
-        F.col("ingested_at").isNull().alias(_I_NULL),
-        F.coalesce(ingest.cast("bigint"), F.lit(0).cast("bigint")).alias(_I_KEY),
-    )
-
-
 # After transaction time, ingest time and id, ties are broken on the other
 # event columns, so that rows tied on the three keys but not identical always
 # take the same order and reruns give the same result.
@@ -64,16 +48,60 @@ TIE_BREAKERS = (
 SENDER_ORDER = ("transaction_timestamp", "ingested_at", "transaction_id", *TIE_BREAKERS)
 
 
+def with_chunks(df: DataFrame, chunk_rows: int = CHUNK_ROWS, horizon_hours: int = 1) -> DataFrame:
+    """Add each row's chunk (``CHUNK_KEY``), whether its sender has several (``_split``) and its ``_velocity``."""
+    keyed = df.select(
+        "*",
+        F.col("name_orig").isNull().alias(_S_NULL),
+        F.coalesce(F.col("name_orig"), F.lit("")).alias(_S_KEY),
+        F.col("transaction_timestamp").isNull().alias(_T_NULL),
+        F.coalesce(epoch_micros("transaction_timestamp"), F.lit(0)).alias(_T_KEY),
+    )
+    ingest = epoch_micros("ingested_at")
+    counts = keyed.groupBy(*TIME_KEY).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count("transaction_id").alias("_ids"),
+        F.min(ingest).alias("_first_ingest"),
+        F.max(ingest).alias("_last_ingest"),
+    )
+    sender = Window.partitionBy(*SENDER_KEY)
+    earlier = sender.orderBy(_T_NULL, _T_KEY).rowsBetween(Window.unboundedPreceding, -1)
+    # NULL times are a partition of their own, so they count only themselves.
+    horizon = (
+        Window.partitionBy(*SENDER_KEY, _T_NULL)
+        .orderBy(_T_KEY)
+        .rangeBetween(-horizon_hours * _HOUR_MICROS, 0)
+    )
+    times = counts.select(
+        *TIME_KEY,
+        F.sum("_ids").over(horizon).alias("_velocity"),
+        (F.sum("_rows").over(sender) > chunk_rows).alias("_split"),
+        F.coalesce(F.floor(F.sum("_rows").over(earlier) / chunk_rows), F.lit(0)).alias("_range"),
+        F.ceil(F.col("_rows") / chunk_rows).alias("_pieces"),
+        "_first_ingest",
+        "_last_ingest",
+    )
+    span = F.col("_last_ingest") - F.col("_first_ingest") + 1
+    piece = F.floor((ingest - F.col("_first_ingest")) / span * F.col("_pieces"))
+    one_ingest = F.col("_first_ingest").eqNullSafe(F.col("_last_ingest"))
+    prefix = F.coalesce(F.concat(F.lit("0"), F.substring("transaction_id", 1, 2)), F.lit("1"))  # NULL ids come last
+    crowded = F.col("_pieces") > 1
+    return keyed.join(times, TIME_KEY).select(
+        *df.columns, *SENDER_KEY, "_velocity", "_split", "_range",
+        F.when(crowded, F.coalesce(piece, F.col("_pieces") + 1, F.lit(0))).otherwise(F.lit(0)).alias("_piece"),
+        F.when(crowded & one_ingest, prefix).otherwise(F.lit("")).alias("_prefix"),
+    )
+
+
 def _within_chunk_order(ties: tuple[str, ...] = ()) -> list[Column]:
-    # Sender and time are constant inside a chunk, so ordering by them changes
-    # nothing; it makes the tails branch read the same columns as the main
-    # branch, so both share one shuffle of the rows instead of two.
-    constant = [F.col("name_orig").asc_nulls_last(), F.col("transaction_timestamp").asc_nulls_last()]
-    return [F.col(c).asc_nulls_last() for c in (*SENDER_ORDER[1:], *ties)] + constant
+    # The last three are constant among rows of one time, so ordering by them
+    # changes nothing; it makes the tails read the same columns as the rows do,
+    # so both share one shuffle instead of two.
+    return [F.col(c).asc_nulls_last() for c in (*SENDER_ORDER, *ties, "name_orig", "_velocity", "_split")]
 
 
 def add_sender_features(df: DataFrame, window_rows: int = 10, horizon_hours: int = 1,
-                        split_micros: int | None = INGEST_SPLIT_MICROS, ties: tuple[str, ...] = ()) -> DataFrame:
+                        chunk_rows: int = CHUNK_ROWS, ties: tuple[str, ...] = ()) -> DataFrame:
     """Add ``avg_last_10_txns`` and ``txn_count_last_hour`` to typed rows.
 
     ``avg_last_10_txns``: mean of the non-null amounts of the row and up to
@@ -91,45 +119,23 @@ def add_sender_features(df: DataFrame, window_rows: int = 10, horizon_hours: int
     interchangeable; ``ties`` names more columns to order them by.
     """
     n = window_rows
-    keyed = with_chunk_key(df, split_micros)
     chunk = Window.partitionBy(*CHUNK_KEY)
     ordered = chunk.orderBy(*_within_chunk_order(ties))
     frame = ordered.rowsBetween(-(n - 1), Window.currentRow)
-    rows = keyed.select(
+    rows = with_chunks(df, chunk_rows, horizon_hours).select(
         "*",
         F.row_number().over(ordered).alias("_rn"),
         F.count(F.lit(1)).over(chunk).alias("_n"),
-        F.count("transaction_id").over(chunk).alias("_ids"),
         F.sum("amount").over(frame).alias("_lsum"),
         F.count("amount").over(frame).alias("_lcnt"),
     )
-
-    # Tails: the last n - 1 rows of each chunk, in sender order.
-    tails = rows.where(F.col("_rn") >= F.col("_n") - (n - 2)).select(
-        *CHUNK_KEY, "_rn", "_n", "_ids", "amount"
-    )
-    by_sender = Window.partitionBy(*SENDER_KEY).orderBy(_T_NULL, _T_KEY, _I_NULL, _I_KEY, "_rn")
-    # Velocity: a range sum of per-chunk id counts over the horizon; chunks of
-    # the same hour tie on the time key and so all fall in each other's range.
-    # NULL-time chunks are their own partition, so they count only themselves.
-    by_time = (
-        Window.partitionBy(*SENDER_KEY, _T_NULL)
-        .orderBy(_T_KEY)
-        .rangeBetween(-horizon_hours * _HOUR_MICROS, 0)
-    )
-    first_tail = F.col("_rn") == F.greatest(F.col("_n") - (n - 2), F.lit(1))
-    chunk_info = (
-        tails.select(
-            *CHUNK_KEY,
-            first_tail.alias("_first"),
-            F.collect_list(F.struct(F.col("amount").alias("a"))).over(
-                by_sender.rowsBetween(-(n - 1), -1)
-            ).alias("_carry"),
-            F.sum(F.when(first_tail, F.col("_ids")).otherwise(F.lit(0))).over(by_time).alias("_velocity"),
-        )
-        .where("_first")
-        .drop("_first")
-    )
+    carried_in = chunk_tails(rows, n - 1).select(
+        *CHUNK_KEY,
+        "_place",
+        F.collect_list(F.struct(F.col("amount").alias("a"))).over(
+            Window.partitionBy(*SENDER_KEY).orderBy(*CHUNK_PLACE, "_rn").rowsBetween(-(n - 1), -1)
+        ).alias("_carry"),
+    ).where("_place = 1").drop("_place")
 
     need = F.greatest(F.lit(n) - F.col("_rn"), F.lit(0))
     carried = F.slice(
@@ -143,40 +149,41 @@ def add_sender_features(df: DataFrame, window_rows: int = 10, horizon_hours: int
     carry_cnt = F.aggregate(
         carried, F.lit(0).cast("bigint"), lambda acc, x: acc + F.when(x["a"].isNull(), 0).otherwise(1)
     )
-    total = F.coalesce(F.col("_lsum"), F.lit(0).cast("decimal(28,2)")) + carry_sum
-    cnt = F.col("_lcnt") + carry_cnt
+    no_money = F.lit(0).cast("decimal(28,2)")
+    total = F.coalesce(F.col("_lsum"), no_money) + F.coalesce(carry_sum, no_money)
+    cnt = F.col("_lcnt") + F.coalesce(carry_cnt, F.lit(0))
     avg = F.when(cnt > 0, (total / cnt).cast("decimal(22,6)"))
 
-    joined = rows.join(chunk_info, on=CHUNK_KEY, how="inner")
-    return joined.select(
+    return rows.join(carried_in, on=CHUNK_KEY, how="left").select(
         *df.columns,
         avg.alias("avg_last_10_txns"),
         F.col("_velocity").cast("bigint").alias("txn_count_last_hour"),
     )
 
 
-def add_previous_value(df: DataFrame, col: str, name: str,
-                       split_micros: int | None = INGEST_SPLIT_MICROS) -> DataFrame:
+def chunk_tails(rows: DataFrame, size: int) -> DataFrame:
+    """The last ``size`` rows of each chunk of the senders that have several, numbered from 1 in ``_place``."""
+    place = F.col("_rn") - F.greatest(F.col("_n") - size, F.lit(0))
+    return rows.where(F.col("_split") & (place > 0)).withColumn("_place", place)
+
+
+def add_previous_value(df: DataFrame, col: str, name: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Add ``name``: the value of ``col`` on the sender's previous row.
 
     Previous means directly before in the sender's order (as for the rolling
     mean); NULL on a sender's first row.  Inside a chunk it is a lag; a
     chunk's first row takes the last row of the sender's previous chunk, found
-    by a window over one row per chunk, so a hot sender is never sorted in
-    one task.
+    by a window over one row per chunk.
     """
-    keyed = with_chunk_key(df, split_micros)
     chunk = Window.partitionBy(*CHUNK_KEY)
     ordered = chunk.orderBy(*_within_chunk_order())
-    rows = keyed.select(
+    rows = with_chunks(df, chunk_rows).select(
         "*",
         F.row_number().over(ordered).alias("_rn"),
         F.count(F.lit(1)).over(chunk).alias("_n"),
         F.lag(col).over(ordered).alias("_lag"),
     )
-    last = rows.where(F.col("_rn") == F.col("_n")).select(*CHUNK_KEY, F.col(col).alias("_last"))
-    by_chunk = Window.partitionBy(*SENDER_KEY).orderBy(_T_NULL, _T_KEY, _I_NULL, _I_KEY)
-    before = last.select(*CHUNK_KEY, F.lag("_last").over(by_chunk).alias("_before"))
-    joined = rows.join(before, on=CHUNK_KEY, how="inner")
+    by_chunk = Window.partitionBy(*SENDER_KEY).orderBy(*CHUNK_PLACE)
+    before = chunk_tails(rows, 1).select(*CHUNK_KEY, F.lag(col).over(by_chunk).alias("_before"))
     previous = F.when(F.col("_rn") == 1, F.col("_before")).otherwise(F.col("_lag"))
-    return joined.select(*df.columns, previous.alias(name))
+    return rows.join(before, on=CHUNK_KEY, how="left").select(*df.columns, previous.alias(name))

@@ -17,7 +17,7 @@ def score_transactions(typed: DataFrame, rules: RiskRules = DEFAULT_RULES,
     """Score typed events into the 21 fact columns, one row per input row.
 
     Features use every input row as history.  The plan shuffles the rows once
-    by (sender, hour); see :mod:`ledgerwatch.operators.features`.  Columns in
+    by chunks of a sender's history; see :mod:`ledgerwatch.operators.features`.  Columns in
     ``carry`` pass through after the 21 columns; those in ``ties``, also in
     ``carry``, order events that are equal in every event column.
     """

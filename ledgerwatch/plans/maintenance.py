@@ -1,10 +1,9 @@
 """Building and maintaining the scored fact table.
 
-The table is Parquet laid out by (type, is_fraud, transaction_date).  A refresh rewrites only
-the layout units it touches: the units of the incoming rows and the old
-units of the rows they replace.  The merged content of those units is first
-written to the shared work folder, so the publish step never reads files it
-is overwriting, and Spark swaps whole unit directories at commit.
+The table is Parquet laid out by (type, is_fraud, transaction_date).  A refresh reads and
+rewrites only the layout units it touches: the units of the incoming rows and the old units
+of the rows they replace.  All of them are published in one step, so a refresh that stops
+early changes nothing and its rerun, seeing the same high-water mark, does the whole work.
 """
 
 from __future__ import annotations
@@ -20,8 +19,7 @@ from ..operators.typing import parse_raw
 from .raw_reports import PARSE_RAW_EVENTS_SQL, scoring_sql
 from ..schema import FACT_COLUMNS, TYPED_COLUMNS
 from ..sources.tables import (
-    layout_units, materialize, minimal_prefixes, missing_units, read_fact, read_table, replace_units,
-    remove_scratch, rows_in_units, scratch_path, under_prefixes, write_fact,
+    materialize, read_fact, read_table, remove_scratch, replace_units, scratch_path, touched_units, write_fact,
 )
 
 
@@ -69,42 +67,20 @@ def merge_into_table(spark: SparkSession, table_path: str, updates: DataFrame,
     """Merge scored ``updates`` into the table at ``table_path`` by id.
 
     Stored rows whose id matches an update (and, when given, every stored row
-    of ``replaced_senders``) are removed; all updates are inserted.  Only the
-    touched layout units are rewritten, widened to a unit's type (or the
-    whole table) when a unit holding a NULL layout value is emptied.
+    of ``replaced_senders``) are removed; all updates are inserted.
     """
-    target = read_fact(spark, table_path)
     made: list[str] = []
     updates = materialize(updates.select(*FACT_COLUMNS), spark, "merge-updates", made)
     ids = updates.select("transaction_id").where(F.col("transaction_id").isNotNull())
-    removed = target.join(ids, "transaction_id", "left_semi")
+    target = read_fact(spark, table_path)
+    touched = touched_units(updates) | touched_units(target.join(ids, "transaction_id", "left_semi"))
     if replaced_senders is not None:
-        removed = removed.unionByName(target.join(replaced_senders, "name_orig", "left_semi"))
-    touched = materialize(
-        layout_units(updates).unionByName(layout_units(removed)).distinct(), spark, "merge-units", made
-    )
-
-    def stage(units: DataFrame | None) -> DataFrame:
-        scope = target if units is None else rows_in_units(target, units)
-        kept = scope.join(ids, "transaction_id", "left_anti")
+        touched |= touched_units(target.join(replaced_senders, "name_orig", "left_semi"))
+    if touched:
+        kept = read_fact(spark, table_path, touched).join(ids, "transaction_id", "left_anti")
         if replaced_senders is not None:
             kept = kept.join(replaced_senders, "name_orig", "left_anti")
-        return materialize(kept.unionByName(updates), spark, "merge-staged", made)
-
-    staged = stage(touched)
-    gone = missing_units(touched, staged)
-    if any(None in u for u in gone):
-        prefixes = minimal_prefixes(gone)
-        if prefixes is None:
-            touched = None
-        else:
-            touched = materialize(
-                layout_units(target).where(under_prefixes(prefixes)).unionByName(touched).distinct(),
-                spark, "merge-units", made,
-            )
-        staged = stage(touched)
-        gone = missing_units(touched if touched is not None else layout_units(target), staged)
-    replace_units(spark, table_path, staged, gone)
+        replace_units(spark, table_path, kept.unionByName(updates), touched)
     remove_scratch(spark, made)
     return read_fact(spark, table_path)
 

@@ -1,24 +1,38 @@
 """Table I/O: named input tables, scratch locations and the clustered fact table.
 
 The fact table is Parquet laid out by ``type``, ``is_fraud`` and then
-``transaction_date`` (one directory per combination), so filters on type and
-fraud label read only matching files and a refresh rewrites only the dates it
-touches.  Writes go
-through a rebalance on the layout columns, which lets adaptive execution split
-a large unit over many tasks instead of one task per unit.
+``transaction_date`` (one folder, or unit, per combination), so filters on type
+and fraud label read only matching files and a refresh rewrites only the dates
+it touches.  Writes go through a rebalance on the layout columns, which lets
+adaptive execution split a large unit over many tasks instead of one task per
+unit.
+
+Every write puts its units into a new ``version=`` folder and then publishes
+them all at once by adding one small file to ``_live``, which lists the unit
+folders that make up the table.  Readers follow the newest list, so they see
+the table before or after a write and never between, and a write that stops
+early changes nothing.  One writer at a time is assumed.  Replaced folders stay
+for readers that still use them; those no list names can be deleted at leisure.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ..schema import FACT_COLUMNS, FACT_SCHEMA, LAYOUT_COLUMNS, REPORT_COLUMNS
+from ..schema import FACT_COLUMNS, FACT_SCHEMA, LAYOUT_COLUMNS
 
 # Upper bound on rows per written file, so one unit becomes many files.
 MAX_RECORDS_PER_FILE = 5_000_000
+# Folder of the lists of live unit folders.
+LIVE = "_live"
+# Stored flag that tells an empty type from a NULL one, which share a folder.
+EMPTY_TYPE = "type_is_empty"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -67,159 +81,106 @@ def remove_scratch(spark: SparkSession, paths: list[str]) -> None:
     so a table path can never be removed by mistake.
     """
     area = f"{shared_work_dir(spark)}/ledgerwatch/"
-    sc = spark.sparkContext
-    conf = sc._jsc.hadoopConfiguration()
     for path in paths:
         if not path.startswith(area):
             raise ValueError(f"not a scratch folder: {path}")
-        folder = sc._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(conf).delete(folder, True)
+        fs, folder = _hadoop_folder(spark, path)
+        fs.delete(folder, True)
 
 
-def write_clustered(df: DataFrame, path: str, by: tuple[str, ...] = LAYOUT_COLUMNS,
-                    mode: str = "overwrite") -> None:
-    """Write ``df`` laid out by ``by`` (one directory per value combination)."""
-    (
-        df.hint("rebalance", *by)
-        .write.mode(mode)
-        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        .partitionBy(*by)
-        .parquet(path)
-    )
+def _hadoop_folder(spark: SparkSession, path: str):
+    """The file system of ``path`` and the path as it takes it."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
 
 
-def read_fact(spark: SparkSession, path: str) -> DataFrame:
-    """Read a fact table written by :func:`write_clustered`, 21 columns in order."""
-    return spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
-
+def _newest_list(spark: SparkSession, table_path: str) -> int | None:
+    fs, folder = _hadoop_folder(spark, f"{table_path}/{LIVE}")
+    if not fs.exists(folder):
+        return None
+    numbers = [n for n in (f.getPath().getName() for f in fs.listStatus(folder)) if n.isdigit()]
+    return max(map(int, numbers), default=None)
 
-def read_report_frame(spark: SparkSession, path: str) -> DataFrame:
-    """The dashboard's six input columns of the fact table at ``path``."""
-    return read_fact(spark, path).select(*REPORT_COLUMNS)
 
+def live_units(spark: SparkSession, table_path: str) -> list[str] | None:
+    """The unit folders that make up the table now, relative to it; None before its first write."""
+    newest = _newest_list(spark, table_path)
+    if newest is None:
+        return None
+    return [r["value"] for r in spark.read.text(f"{table_path}/{LIVE}/{newest:012d}").collect()]
 
-def write_fact(df: DataFrame, path: str) -> None:
-    """Overwrite the fact table at ``path`` with ``df``."""
-    write_clustered(df.select(*FACT_COLUMNS), path)
 
+def _publish(spark: SparkSession, table_path: str, folders: list[str]) -> None:
+    number = (_newest_list(spark, table_path) or 0) + 1
+    fs, draft = _hadoop_folder(spark, f"{table_path}/{LIVE}/draft-{uuid.uuid4().hex}")
+    out = fs.create(draft)
+    out.write(bytearray("".join(f"{f}\n" for f in sorted(folders)), "utf-8"))
+    out.close()
+    _, final = _hadoop_folder(spark, f"{table_path}/{LIVE}/{number:012d}")
+    if fs.exists(final) or not fs.rename(draft, final):
+        raise RuntimeError(f"another writer has published to {table_path}")
 
-def _sql_literal(value) -> str:
-    if isinstance(value, (int, float)) and not isinstance(value, bool):
-        return str(value)
-    text = str(value)
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
+def _unit_of(folder: str) -> tuple:
+    """A unit folder's layout values as text, None for NULL."""
+    values = [part.split("=", 1)[1] for part in folder.split("/")[1:]]
+    return tuple(None if v == "__HIVE_DEFAULT_PARTITION__" else unquote(v) for v in values)
 
-def _unit_value(df: DataFrame, column: str):
-    """A layout value as its folder keeps it: an empty type shares the folder of a NULL one."""
-    return F.nullif(df[column], F.lit("")) if column == "type" else df[column]
 
+def touched_units(df: DataFrame) -> set[tuple]:
+    """The layout units of ``df``'s rows, as text; one row per unit comes to the driver.
 
-def layout_units(df: DataFrame) -> DataFrame:
-    """The distinct layout units (type, is_fraud, transaction_date) of ``df``."""
-    return df.select(*[_unit_value(df, c).alias(c) for c in LAYOUT_COLUMNS]).distinct()
+    An empty type shares the folder of a NULL one.
+    """
+    unit = [F.nullif(F.col(c).cast("string"), F.lit("")).alias(c) for c in LAYOUT_COLUMNS]
+    return {tuple(r) for r in df.select(*unit).distinct().collect()}
 
 
-def _same_unit(left: DataFrame, right: DataFrame):
-    cond = None
-    for c in LAYOUT_COLUMNS:
-        e = _unit_value(left, c).eqNullSafe(right[f"_u_{c}"])
-        cond = e if cond is None else cond & e
-    return cond
+def replace_units(spark: SparkSession, table_path: str, rows: DataFrame, units: set[tuple] | None = None) -> None:
+    """Make ``rows`` the whole content of ``units`` (None: of the table), in one step.
 
+    ``rows`` may read the table itself.  A unit without rows disappears.
+    """
+    version = f"version={uuid.uuid4().hex}"
+    (
+        rows.withColumn(EMPTY_TYPE, F.col("type") == "")
+        .hint("rebalance", *LAYOUT_COLUMNS)
+        .write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        .partitionBy(*LAYOUT_COLUMNS)
+        .parquet(f"{table_path}/{version}")
+    )
+    fs, pattern = _hadoop_folder(spark, f"{table_path}/{version}/*/*/*")
+    written = ["/".join(f.getPath().toString().split("/")[-4:]) for f in fs.globStatus(pattern) or []]
+    kept = [] if units is None else [f for f in live_units(spark, table_path) or [] if _unit_of(f) not in units]
+    _publish(spark, table_path, kept + written)
 
-def rows_in_units(df: DataFrame, units: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose layout unit is in ``units`` (NULLs match NULLs).
 
-    The unit list has one row per layout unit; adaptive execution broadcasts
-    it when its measured size allows and joins by shuffle otherwise.
-    """
-    u = units.select(*[F.col(c).alias(f"_u_{c}") for c in LAYOUT_COLUMNS])
-    return df.join(u, _same_unit(df, u), "left_semi")
+def read_units(spark: SparkSession, table_path: str, schema: T.StructType, units: set[tuple] | None = None) -> DataFrame:
+    """The table's rows with the columns of ``schema``; with ``units``, only those units' folders are read."""
+    folders = live_units(spark, table_path)
+    if folders is None:
+        raise FileNotFoundError(f"no table at {table_path}")
+    if units is not None:
+        folders = [f for f in folders if _unit_of(f) in units]
+    stored = T.StructType([*schema.fields, T.StructField(EMPTY_TYPE, T.BooleanType())])
 
+    def read(part: list[str]) -> DataFrame:
+        return spark.read.schema(stored).option("basePath", table_path).parquet(*[f"{table_path}/{f}" for f in part])
 
-def missing_units(units: DataFrame, present: DataFrame) -> list[tuple]:
-    """Units of ``units`` with no row in ``present`` (NULLs match NULLs);
-    one row per unit comes back to the driver."""
-    p = layout_units(present).select(*[F.col(c).alias(f"_u_{c}") for c in LAYOUT_COLUMNS])
-    return [tuple(r) for r in units.join(p, _same_unit(units, p), "left_anti").collect()]
+    typed = [f for f in folders if _unit_of(f)[0] is not None]
+    untyped = [f for f in folders if _unit_of(f)[0] is None]
+    parts = [read(typed).select(*schema.names)] if typed else []
+    if untyped:
+        kind = F.when(F.col(EMPTY_TYPE), F.lit("")).alias("type")
+        parts.append(read(untyped).select(*[kind if c == "type" else F.col(c) for c in schema.names]))
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
 
 
-def under_prefixes(prefixes: list[tuple]):
-    """Condition: the row's layout values start with one of ``prefixes``."""
-    under = F.lit(False)
-    for p in prefixes:
-        match = F.lit(True)
-        for c, v in zip(LAYOUT_COLUMNS, p):
-            match = match & (F.col(c) == F.lit(v))
-        under = under | match
-    return under
+def read_fact(spark: SparkSession, path: str, units: set[tuple] | None = None) -> DataFrame:
+    """Read a fact table written by :func:`write_fact`, 21 columns in order."""
+    return read_units(spark, path, FACT_SCHEMA, units).select(*FACT_COLUMNS)
 
 
-def minimal_prefixes(units: list[tuple]) -> list[tuple] | None:
-    """The non-NULL prefixes of the units that hold a NULL, none covering
-    another; None when one of them is empty (the whole table)."""
-    prefixes = sorted({u[: u.index(None)] for u in units if None in u}, key=len)
-    if prefixes and prefixes[0] == ():
-        return None
-    kept: list[tuple] = []
-    for p in prefixes:
-        if not any(p[: len(k)] == k for k in kept):
-            kept.append(p)
-    return kept
-
-
-def replace_units(spark: SparkSession, target_path: str, staged: DataFrame,
-                  emptied_units: list[tuple]) -> None:
-    """Publish ``staged`` rows into the fact table at ``target_path``.
-
-    Only the units present in ``staged`` are replaced (dynamic partition
-    overwrite); each unit in ``emptied_units`` is cleared.  A static partition
-    spec cannot name a NULL value, so an emptied unit with a NULL is cleared
-    by rewriting everything under its non-NULL prefix (the whole table when
-    the type is NULL); ``staged`` must then hold the full new
-    contents of that prefix.  ``staged`` must not read from ``target_path``;
-    its columns are the table's columns.  Spark stages new files and moves
-    whole unit directories at commit, so readers never see a half-written
-    unit.  The table definition is a session-scoped external table over the
-    path and is dropped afterwards; the data stays.
-    """
-    prefixes = minimal_prefixes(emptied_units)
-    if prefixes is None:
-        write_clustered(staged, target_path)
-        return
-    name = f"ledgerwatch_fact_{uuid.uuid4().hex}"
-    data_cols = [c for c in staged.columns if c not in LAYOUT_COLUMNS]
-    fields = {f.name: f.dataType for f in staged.schema.fields}
-    cols = ", ".join(f"`{c}` {fields[c].simpleString()}" for c in data_cols + list(LAYOUT_COLUMNS))
-    by = ", ".join(LAYOUT_COLUMNS)
-    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY ({by}) "
-              f"LOCATION {_sql_literal(target_path)}")
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    try:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        view = f"{name}_rows"
-        for unit in emptied_units:
-            if None in unit or any(unit[: len(p)] == p for p in prefixes):
-                continue
-            spec = ", ".join(f"{c}={_sql_literal(v)}" for c, v in zip(LAYOUT_COLUMNS, unit))
-            staged.select(*data_cols).where(F.lit(False)).createOrReplaceTempView(view)
-            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) SELECT * FROM {view}")
-        rest = staged
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-        for prefix in prefixes:
-            static = list(zip(LAYOUT_COLUMNS, prefix))
-            cond = F.lit(True)
-            for c, v in static:
-                cond = cond & (F.col(c) == v)
-            dynamic = LAYOUT_COLUMNS[len(prefix):]
-            spec = ", ".join([f"{c}={_sql_literal(v)}" for c, v in static] + list(dynamic))
-            staged.where(cond).select(*data_cols, *dynamic).createOrReplaceTempView(view)
-            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) SELECT * FROM {view}")
-            rest = rest.where(~cond)
-        rest.select(*data_cols, *LAYOUT_COLUMNS).hint("rebalance", *LAYOUT_COLUMNS).createOrReplaceTempView(view)
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({by}) SELECT * FROM {view}")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+def write_fact(df: DataFrame, path: str) -> None:
+    """Make ``df`` the whole content of the fact table at ``path``."""
+    replace_units(df.sparkSession, path, df.select(*FACT_COLUMNS))

@@ -23,16 +23,15 @@ from ..operators.scoring import score_transactions
 from ..operators.typing import parse_raw
 from ..schema import FACT_COLUMNS, FACT_SCHEMA, TYPED_COLUMNS
 from ..sources.tables import (
-    layout_units, materialize, minimal_prefixes, missing_units, remove_scratch, replace_units, rows_in_units,
-    under_prefixes, write_clustered,
+    live_units, materialize, read_units, remove_scratch, replace_units, touched_units,
 )
 
 BATCH_COL = "source_batch"
 
 
-def _read_scored(spark: SparkSession, table_path: str) -> DataFrame:
+def _read_scored(spark: SparkSession, table_path: str, units: set[tuple] | None = None) -> DataFrame:
     schema = T.StructType(FACT_SCHEMA.fields + [T.StructField(BATCH_COL, T.LongType())])
-    return spark.read.schema(schema).parquet(table_path)
+    return read_units(spark, table_path, schema, units)
 
 
 def _level_delta(df: DataFrame, sign: int) -> DataFrame:
@@ -91,21 +90,14 @@ def apply_batch(spark: SparkSession, raw_batch: DataFrame, batch_id: int, table_
     new_rows = materialize(
         parse_raw(raw_batch).withColumn(BATCH_COL, F.lit(batch_id).cast("bigint")), spark, "stream-batch", made
     )
-    try:
-        table = _read_scored(spark, table_path)
-        table.limit(1).collect()
-        first = False
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        first = True
-    if first:
+    if live_units(spark, table_path) is None:
         scored = materialize(score_transactions(new_rows, carry=(BATCH_COL,)), spark, "stream-first", made)
         if counts_path:
             _level_delta(scored, 1).write.mode("overwrite").parquet(f"{counts_path}/batch={batch_id}")
-        write_clustered(scored, table_path)
+        replace_units(spark, table_path, scored)
         remove_scratch(spark, made)
         return
+    table = _read_scored(spark, table_path)
     stale = table.where(F.col(BATCH_COL) >= batch_id)
     current = _mark_affected(table.where(F.col(BATCH_COL) < batch_id), new_rows)
     affected = current.where("_affected")
@@ -122,26 +114,9 @@ def apply_batch(spark: SparkSession, raw_batch: DataFrame, batch_id: int, table_
         made,
     )
     removed = affected.select(*table.columns).unionByName(stale)
-    touched = materialize(layout_units(rescored).unionByName(layout_units(removed)).distinct(), spark,
-                          "stream-units", made)
-
-    def stage(units: DataFrame | None) -> DataFrame:
-        scope = table if units is None else rows_in_units(table, units)
-        kept = _mark_affected(scope.where(F.col(BATCH_COL) < batch_id), new_rows).where(~F.col("_affected"))
-        return materialize(kept.select(*table.columns).unionByName(rescored), spark, "stream-staged", made)
-
-    staged = stage(touched)
-    emptied = missing_units(touched, staged)
-    if any(None in u for u in emptied):
-        # A unit with a NULL layout value was emptied: rewrite everything under
-        # its non-NULL prefix instead.
-        prefixes = minimal_prefixes(emptied)
-        scope = None if prefixes is None else materialize(
-            layout_units(table).where(under_prefixes(prefixes)).unionByName(touched).distinct(), spark,
-            "stream-units", made,
-        )
-        staged = stage(scope)
-        emptied = missing_units(scope if scope is not None else layout_units(table), staged)
+    touched = touched_units(rescored) | touched_units(removed)
+    stored = _read_scored(spark, table_path, touched).where(F.col(BATCH_COL) < batch_id)
+    kept = _mark_affected(stored, new_rows).where(~F.col("_affected")).select(*table.columns)
     # The level-count change of a batch is written before the table is
     # published.  If an earlier attempt of this batch already published (its
     # rows are in the table), its change was measured against the table
@@ -152,7 +127,8 @@ def apply_batch(spark: SparkSession, raw_batch: DataFrame, batch_id: int, table_
         delta.groupBy("risk_level").agg(F.sum("rows").alias("rows")).write.mode("overwrite").parquet(
             f"{counts_path}/batch={batch_id}"
         )
-    replace_units(spark, table_path, staged, emptied)
+    if touched:
+        replace_units(spark, table_path, kept.unionByName(rescored), touched)
     remove_scratch(spark, made)
 
 

@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.graph import component_labels
+from ledgerwatch.operators.scoring import score_transactions
 from ledgerwatch.operators.typing import parse_raw
+from ledgerwatch.plans import maintenance
 from ledgerwatch.sources import tables
 from ledgerwatch.streaming import monitor
+from tests.helpers import sender_case, typed_rows
 
 
 def test_large_amounts_keep_their_cents(spark):
@@ -18,12 +21,38 @@ def test_large_amounts_keep_their_cents(spark):
     assert amounts == [Decimal("1234567890123456.78"), Decimal("90071992547409.93"), Decimal("12.35"), Decimal("12.30"), None]
 
 
-def test_empty_and_missing_types_are_one_layout_unit(spark):
-    kind = "type string, is_fraud int, transaction_date date, n int"
-    stored = spark.createDataFrame([(None, 0, None, 1), ("DEBIT", 0, None, 2)], kind)
-    update = spark.createDataFrame([("", 0, None, 3)], kind)
-    assert [r["n"] for r in tables.rows_in_units(stored, tables.layout_units(update)).collect()] == [1]
-    assert tables.missing_units(tables.layout_units(stored), update) == [("DEBIT", 0, None)]
+@pytest.mark.parametrize("old,new", [(None, ""), ("", None), ("a/b=c%}", "é "), ("TRANSFER", "")])
+def test_a_merge_keeps_other_rows_and_every_type_text(spark, tmp_dir, old, new):
+    rows = typed_rows(spark, sender_case([10, 20], [0, 0]))
+    stored = score_transactions(rows.where("transaction_id = 't000'").withColumn("type", F.lit(old).cast("string")))
+    update = score_transactions(rows.where("transaction_id = 't001'").withColumn("type", F.lit(new).cast("string")))
+    tables.write_fact(stored, f"{tmp_dir}/fact")
+    merged = maintenance.merge_into_table(spark, f"{tmp_dir}/fact", update)
+    assert {r["transaction_id"]: r["type"] for r in merged.collect()} == {"t000": old, "t001": new}
+    assert merged.where(F.col("type").eqNullSafe(F.lit(new))).count() == 1
+
+
+def test_a_refresh_that_stops_changes_nothing_and_its_rerun_is_whole(spark, tmp_dir, monkeypatch):
+    typed = typed_rows(spark, sender_case([10, 20, 30, 40], [0, 1, 30, 60]))
+    path = f"{tmp_dir}/fact"
+    maintenance.build_fact_table(spark, typed.where("step = 0"), path)
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "_publish", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            maintenance.refresh_table(spark, typed, path)
+    assert [r["step"] for r in tables.read_fact(spark, path).collect()] == [0]
+    assert sorted(r["step"] for r in maintenance.refresh_table(spark, typed, path).collect()) == [0, 1, 30, 60]
+
+
+def test_a_one_day_update_reads_and_rewrites_only_that_day(spark, tmp_dir):
+    path = f"{tmp_dir}/fact"
+    maintenance.build_fact_table(spark, typed_rows(spark, sender_case([10, 20, 30], [0, 30, 60])), path)
+    before = set(tables.live_units(spark, path))
+    update = score_transactions(typed_rows(spark, sender_case([5], [31])).withColumn("transaction_id", F.lit("new")))
+    day = tables.touched_units(update)
+    assert len(tables.read_fact(spark, path, day).inputFiles()) == 1
+    assert maintenance.merge_into_table(spark, path, update).count() == 4
+    assert len(before & set(tables.live_units(spark, path))) == 2
 
 
 @pytest.mark.parametrize("zone", ["UTC", "Asia/Kolkata"])

@@ -14,7 +14,7 @@ from ledgerwatch.operators.typing import parse_raw
 from ledgerwatch.plans.ingest import load_landing
 from ledgerwatch.plans.maintenance import build_fact_table, merge_into_table, refresh_table, refresh_table_with_history
 from ledgerwatch.sources import landing
-from ledgerwatch.sources.tables import read_fact
+from ledgerwatch.sources.tables import live_units, read_fact
 from tests.helpers import sender_case, typed_rows
 
 T0 = datetime(2024, 1, 1)
@@ -102,8 +102,7 @@ def test_merge_moves_row_out_of_its_only_unit(spark, tmp_dir):
     merge_into_table(spark, path, score_transactions(flipped))
     rows = read_fact(spark, path).collect()
     assert [(r.transaction_id, r.is_fraud, r.risk_level) for r in rows] == [("t000", 1, "CONFIRMED_FRAUD")]
-    remaining = [d for d, _, files in os.walk(path) if any(f.endswith(".parquet") for f in files)]
-    assert [d.split("/fact/")[1] for d in remaining] == ["type=TRANSFER/is_fraud=1/transaction_date=2024-01-01"]
+    assert [u.split("/", 1)[1] for u in live_units(spark, path)] == ["type=TRANSFER/is_fraud=1/transaction_date=2024-01-01"]
     again = read_fact(spark, path)
     assert again.where("type = 'TRANSFER' AND is_fraud = 1").count() == 1
 

@@ -4,10 +4,11 @@ import os
 
 from pyspark.sql import functions as F
 
+from ledgerwatch.operators.features import add_sender_features
 from ledgerwatch.operators.scoring import score_transactions
 from ledgerwatch.operators.typing import parse_raw
 from ledgerwatch.sources.raw import read_raw
-from ledgerwatch.sources.tables import read_table, write_fact
+from ledgerwatch.sources.tables import read_fact, read_table, write_fact
 from ledgerwatch.streaming import ingest, scoring
 
 
@@ -52,20 +53,22 @@ def test_scoring_stream_equals_full_build(spark, data_root, tmp_dir):
     assert levels == want
 
 
-def test_scoring_plan_has_no_python_and_no_sender_only_window(spark, small_dir):
+def test_scoring_plan_has_no_python_and_orders_rows_by_chunk(spark, small_dir):
     typed = parse_raw(read_table(spark, small_dir, "raw_transactions"))
     plan = score_transactions(typed)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "_t_key" in plan  # rows are partitioned by (sender, time) chunks
+    windows = [line for line in plan.splitlines() if "Window [" in line and "row_number()" in line]
+    assert windows and all("_range" in line and "_piece" in line for line in windows)
 
 
 def test_clustered_table_prunes_units(spark, small_dir, tmp_dir):
     path = os.path.join(tmp_dir, "fact")
     write_fact(read_table(spark, small_dir, "fact_target"), path)
-    q = spark.read.parquet(path).where("type = 'TRANSFER' AND is_fraud = 0")
+    q = read_fact(spark, path).where("type = 'TRANSFER' AND is_fraud = 0")
     plan = q._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(type" in plan
-    units = {r[0].split("/fact/")[1].rsplit("/", 2)[0] for r in q.select(F.input_file_name()).distinct().collect()}
+    units = {r[0].split("/fact/")[1].split("/", 1)[1].rsplit("/", 2)[0]
+             for r in q.select(F.input_file_name()).distinct().collect()}
     assert units == {"type=TRANSFER/is_fraud=0"}
 
 
@@ -74,9 +77,9 @@ def test_clustered_table_prunes_units(spark, small_dir, tmp_dir):
 def test_scoring_shuffles_the_rows_once(spark, small_dir, tmp_dir):
     path = os.path.join(tmp_dir, "typed")
     parse_raw(read_table(spark, small_dir, "raw_transactions")).write.parquet(path)
-    scored = score_transactions(spark.read.parquet(path))
-    scored.collect()
-    plan = scored._jdf.queryExecution().executedPlan().toString()
+    featured = add_sender_features(spark.read.parquet(path), chunk_rows=20)
+    featured.collect()
+    plan = featured._jdf.queryExecution().executedPlan().toString()
     assert "ReusedExchange" in plan
 
 

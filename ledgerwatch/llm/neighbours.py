@@ -85,15 +85,16 @@ def usable(vectors: DataFrame) -> DataFrame:
     return kept.where(F.size("embedding") == (size["n"] if size else 0))
 
 
-def nearest(queries: DataFrame, vectors: DataFrame, k: int = 10, trees: int = 4, share: float = 0.3, leaf: int = 500, block: int = 2000) -> DataFrame:
+def nearest(queries: DataFrame, vectors: DataFrame, k: int = 10, trees: int = 4, share: float = 0.4, leaf: int = 500, block: int = 2000) -> DataFrame:
     """query_id, rank, vec_id and score: each query's k nearest other vectors by Euclidean distance.
 
     Both tables have vec_id and a sound embedding.  `share` of all leaves is
     searched for each query; evenly spread vectors need most of that for a recall
-    over 0.9, clustered ones far less.  Up to `block` vectors are all searched.
+    over 0.9, clustered ones far less.  Fewer than two leaves' worth of vectors
+    are all searched; `block` only cuts the work and changes no result.
     """
     spark, n = vectors.sparkSession, vectors.count()
-    leaves = 1 << max(0, min(n // leaf, SAMPLE // 10).bit_length() - 1) if n > block else 1
+    leaves = 1 << max(0, min(n // leaf, SAMPLE // 10).bit_length() - 1)
     sample = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_003)) < 1_000_003.0 * SAMPLE / max(n, 1)).limit(2 * SAMPLE).collect() if leaves > 1 else vectors.limit(1).collect()
     if not sample:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
@@ -106,7 +107,7 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 10, trees: int = 4,
 
     def search(frames):
         for f in frames:
-            yield f.assign(leaf=[forest.value.search(q, share if leaves > 1 else 1.0) for q in f["embedding"]])
+            yield f.assign(leaf=[forest.value.search(q, share) for q in f["embedding"]])
 
     schema = "vec_id long, embedding array<double>, leaf array<long>"
     filed = vectors.mapInPandas(file, schema).withColumn("leaf", F.explode("leaf"))

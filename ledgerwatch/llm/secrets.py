@@ -21,15 +21,19 @@ from .bpe import text_slices
 
 KINDS = ("assign", "access", "hex", "entropy")
 ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: The shortest string without a telling name that can be a secret.
+SHORTEST = 16
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 MIXED = re.compile(r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]", re.S)
-#: Identifiers that look random but open nothing: UUIDs, dated file names and paths of plain words.
-ALLOWED = (
-    re.compile(r"(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"),
-    re.compile(r"[A-Za-z_/=+-]*[0-9]{1,8}([_/-][0-9]{1,8})*[A-Za-z_/=+-]*"),
-)
+LETTERS_AND_DIGITS = re.compile(r"[A-Za-z0-9]*")
+UUID = re.compile(r"(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
+#: Words in one case or with capitals at their starts, around one number or date.
+_WORDS = r"[_/=+-]*((?:[A-Z]?[a-z]+(?:[A-Z][a-z]+)*|[A-Z]+)(?:[_/=+-]+|(?=[0-9])|$))*"
+DATED_WORDS = re.compile(rf"{_WORDS}[0-9]{{1,8}}([_/-][0-9]{{1,8}})*{_WORDS}")
+#: More consonants in a row than words have; pairs such as "ch" count as one.
+UNSPEAKABLE = re.compile(r"(?i)(?>sch|[cpst]h|ck|ng|[b-df-hj-np-tv-xz]){5}")
 
 
 @dataclass(frozen=True)
@@ -42,14 +46,22 @@ class Entropy:
     any_case: float = 3.9
 
 
+def allowed(text: str) -> bool:
+    """Whether a string looks random but opens nothing: a UUID, or a dated name or path of plain words."""
+    return bool(UUID.fullmatch(text) or DATED_WORDS.fullmatch(text) and not UNSPEAKABLE.search(text))
+
+
 def random_stretches(text: str, rule: Entropy = Entropy()) -> list[tuple[int, int]]:
     """Start and end of the joined windows whose entropy reaches their class's threshold.
 
-    A window must hold letters and digits: words alone are never random.
+    A window must hold letters and digits: words alone are never random.  A text
+    shorter than the window is measured whole, against as much less as it can
+    carry.  Stretches are widened to where their letters and digits end.
     """
-    w = rule.window
-    if len(text) < w:
+    w = min(rule.window, len(text))
+    if w < SHORTEST:
         return []
+    part = np.log2(w) / np.log2(rule.window)
     cost = np.arange(w + 1) * np.log2(np.maximum(np.arange(w + 1), 1))  # n * log2(n)
     counts: dict[str, int] = {}
     total, digits, upper, lower, beyond_hex = 0.0, 0, 0, 0, 0
@@ -65,13 +77,23 @@ def random_stretches(text: str, rule: Entropy = Entropy()) -> list[tuple[int, in
             beyond_hex += step * (c not in "0123456789abcdefABCDEF")
         if i >= w - 1 and digits and upper + lower:
             least = rule.hexadecimal if not beyond_hex else rule.any_case if upper and lower else rule.one_case
-            if np.log2(w) - total / w >= least:
+            if np.log2(w) - total / w >= least * part:
                 start = i + 1 - w
                 if found and start <= found[-1][1]:
                     found[-1] = (found[-1][0], i + 1)
                 else:
                     found.append((start, i + 1))
-    return found
+    whole: list[tuple[int, int]] = []
+    for start, end in found:
+        done = whole[-1][1] if whole else 0
+        if end > done:
+            while start > done and text[start - 1].isalnum():
+                start -= 1
+            end = LETTERS_AND_DIGITS.match(text, end).end() if text[end - 1].isalnum() else end
+            if whole and start <= done:
+                start = whole.pop()[0]
+            whole.append((start, end))
+    return whole
 
 
 def find_secrets(text: str, rule: Entropy = Entropy()) -> list[tuple[str, int, int]]:
@@ -85,7 +107,7 @@ def find_secrets(text: str, rule: Entropy = Entropy()) -> list[tuple[str, int, i
             spans += [(kind, at + m.start(), at + m.end()) for m in pattern.finditer(run)]
     known = list(spans)
     for at, run in runs:
-        if MIXED.search(run) and not any(p.fullmatch(run) for p in ALLOWED):
+        if MIXED.search(run) and not allowed(run):
             for start, end in random_stretches(run, rule):
                 if not any(s < at + end and at + start < e for _, s, e in known):
                     spans.append(("entropy", at + start, at + end))

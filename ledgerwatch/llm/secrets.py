@@ -105,12 +105,18 @@ def find_secrets(text: str, rule: Entropy = Entropy()) -> list[tuple[str, int, i
     for at, run in runs:
         for kind, pattern in (("access", ACCESS), ("hex", HEX)):
             spans += [(kind, at + m.start(), at + m.end()) for m in pattern.finditer(run)]
-    known = list(spans)
+    known, i, done = sorted((s, e) for _, s, e in spans), 0, 0
     for at, run in runs:
-        if MIXED.search(run) and not allowed(run):
-            for start, end in random_stretches(run, rule):
-                if not any(s < at + end and at + start < e for _, s, e in known):
-                    spans.append(("entropy", at + start, at + end))
+        if not MIXED.search(run):
+            continue
+        done, rest = max(done, at), []
+        while i < len(known) and known[i][0] < at + len(run):
+            rest.append((done, known[i][0]))
+            done, i = max(done, known[i][1]), i + 1
+        for start, end in [*rest, (done, at + len(run))]:
+            left = text[start:end]
+            if len(left) >= SHORTEST and MIXED.search(left) and not allowed(left):
+                spans += [("entropy", start + a, start + b) for a, b in random_stretches(left, rule)]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

@@ -370,7 +370,8 @@ class TextEncoder:
         """Two hashes of each stretch.
 
         Those of short ones are polynomials, made for a block of text at a time:
-        a difference of running sums, divided by the power it starts at.
+        a difference of running sums, divided by the power it starts at.  Each
+        byte counts as one more than its value, so that NUL counts too.
         """
         raw, keys = np.frombuffer(joined, np.uint8), np.empty((len(starts), 2), np.uint64)
         for i in np.flatnonzero(ends - starts > LONG).tolist():
@@ -381,7 +382,7 @@ class TextEncoder:
             own = short[i:j]
             base = int(starts[own[0]])
             begin, end = starts[own] - base, ends[own] - base
-            block = raw[base : base + int(end[-1])]
+            block = raw[base : base + int(end[-1])].astype(np.uint64) + np.uint64(1)
             for k in range(2):
                 sums = np.zeros(len(block) + 1, np.uint64)
                 np.cumsum(block * self.powers[k, : len(block)], out=sums[1:])

@@ -45,6 +45,13 @@ def test_any_latin_text_encodes_as_the_tokenizer_does(encoder, tokenizer, texts)
     assert [i.tolist() for i in encoder.encode(texts)] == [ids_of(tokenizer, t) for t in texts]
 
 
+@pytest.mark.parametrize("texts", [["the", "the\x00"], ["the\x00", "the"], ["the\x00 the the\x00\x00"]])
+def test_nul_at_the_end_of_a_word_counts(path, tokenizer, texts):
+    encoder = TextEncoder(bpe.tokenizer_json(path), memory=200)
+    for batch in (texts, *([t] for t in texts)):
+        assert [i.tolist() for i in encoder.encode(batch)] == [ids_of(tokenizer, t) for t in batch]
+
+
 def test_automaton_numbers_its_words_and_no_others():
     words = [b"tap", b"taps", b"top", b"tops", b"stop", b"stops", b"t"]
     automaton = WordAutomaton(compile_words(words, {w: list(w) for w in words}))

@@ -154,6 +154,6 @@ def identified_with_fold(docs: DataFrame) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """The documents whose text is in a known language."""
+    """The documents whose text has letters; one in a language that wasn't learned gets a learned name and stays."""
     known = identify(docs, train_on(docs.where(~held_out()))).where(F.col("lang_pred") != UNKNOWN)
     return docs.join(known.select("doc_id"), "doc_id", "left_semi")

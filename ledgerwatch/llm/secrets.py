@@ -29,9 +29,9 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 MIXED = re.compile(r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]", re.S)
 LETTERS_AND_DIGITS = re.compile(r"[A-Za-z0-9]*")
 UUID = re.compile(r"(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
-#: Words in one case or with capitals at their starts, around one number or date.
-_WORDS = r"[_/=+-]*((?:[A-Z]?[a-z]+(?:[A-Z][a-z]+)*|[A-Z]+)(?:[_/=+-]+|(?=[0-9])|$))*"
-DATED_WORDS = re.compile(rf"{_WORDS}[0-9]{{1,8}}([_/-][0-9]{{1,8}})*{_WORDS}")
+#: Parts that each hold a word in one case or with capitals at its starts, a short number, or words around a number.
+_WORD, _NUMBER = r"(?:[A-Z]?[a-z]+(?:[A-Z][a-z]+)*|[A-Z]+)", "[0-9]{1,8}"
+PLAIN_PARTS = re.compile(rf"[_/=+-]*(?:(?:{_WORD}(?:{_NUMBER}{_WORD}?)?|{_NUMBER}{_WORD}?)(?:[_/=+-]+|$))+")
 #: More consonants in a row than words have; pairs such as "ch" count as one.
 UNSPEAKABLE = re.compile(r"(?i)(?>sch|[cpst]h|ck|ng|[b-df-hj-np-tv-xz]){5}")
 
@@ -47,8 +47,8 @@ class Entropy:
 
 
 def allowed(text: str) -> bool:
-    """Whether a string looks random but opens nothing: a UUID, or a dated name or path of plain words."""
-    return bool(UUID.fullmatch(text) or DATED_WORDS.fullmatch(text) and not UNSPEAKABLE.search(text))
+    """Whether a string looks random but opens nothing: a UUID, or a name or path whose parts are all plain words and numbers."""
+    return bool(UUID.fullmatch(text) or PLAIN_PARTS.fullmatch(text) and not UNSPEAKABLE.search(text))
 
 
 def random_stretches(text: str, rule: Entropy = Entropy()) -> list[tuple[int, int]]:
@@ -67,7 +67,7 @@ def random_stretches(text: str, rule: Entropy = Entropy()) -> list[tuple[int, in
     total, digits, upper, lower, beyond_hex = 0.0, 0, 0, 0, 0
     found: list[tuple[int, int]] = []
     for i, new in enumerate(text):
-        for c, step in ((new, 1), (text[i - w], -1)) if i >= w else ((new, 1),):
+        for c, step in ((text[i - w], -1), (new, 1)) if i >= w else ((new, 1),):  # so no count exceeds the window
             n = counts.get(c, 0)
             counts[c] = n + step
             total += cost[n + step] - cost[n]

@@ -29,7 +29,7 @@ def _sample(k: int) -> Column:
     r, c, b = -F.log(uniform(0) * uniform(12)), -F.log(uniform(24) * uniform(36)), uniform(48)
     t = F.floor(F.col("log_weight") / r + b)
     value = F.least((c * F.exp(-r * (t + 1 - b)) * SCALE).cast("long"), F.lit((1 << 31) - 1))
-    return F.shiftleft(value, 32).bitwiseOR((F.col("term") + t * 2654435761).bitwiseAND(F.lit(0xFFFFFFFF)))
+    return F.shiftleft(value, 32).bitwiseOR((F.col("term").bitwiseAND(F.lit(0xFFFFFFFF)) + t * 2654435761).bitwiseAND(F.lit(0xFFFFFFFF)))
 
 
 def sampled(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> DataFrame:
@@ -37,7 +37,7 @@ def sampled(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> DataFr
 
     The keys must name a row.  Texts without words share one fingerprint.
     """
-    words = texts.select(*keys, F.explode(F.split(F.trim(F.coalesce("text", F.lit(""))), "\\s+")).alias("word"))
+    words = texts.select(*keys, F.explode(F.split(F.btrim(F.coalesce("text", F.lit("")), F.lit(" \t\n\x0b\f\r")), "\\s+")).alias("word"))
     terms = words.select(*keys, F.xxhash64("word").alias("term")).groupBy(*keys, "term").agg(F.log(F.count(F.lit(1))).alias("log_weight"))
     least = terms.groupBy(*keys).agg(*(F.min(_sample(k)).alias(f"s{k}") for k in range(samples)))
     return least.select(*keys, F.array(*(F.col(f"s{k}").bitwiseAND(F.lit(0xFFFFFFFF)) for k in range(samples))).alias("fingerprint"))

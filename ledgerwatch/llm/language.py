@@ -104,7 +104,7 @@ def train(x: np.ndarray, labels: list[str], responses: int = 16, embedding: int
 
 def training_windows(docs: DataFrame, per_language: int = 1000, per_text: int = 4) -> tuple[np.ndarray, list[str]]:
     """About `per_language` documents of each `lang`, at most twice as many, with up to `per_text` windows spread over each."""
-    known = docs.where("lang is not null")
+    known = docs.where("lang is not null").select("doc_id", "text", "lang")
     counts = F.broadcast(known.groupBy("lang").count())  # one row per language
     picked = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < F.lit(1_000_003.0 * per_language) / F.col("count")
 

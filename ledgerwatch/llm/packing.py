@@ -33,7 +33,7 @@ class Capacity:
     tokens: int = 4096
     documents: int | None = None
     attention: int | None = None  # sum of squared lengths
-    weights: tuple[float, float, float] = (1.0, 0.0, 0.0)
+    weights: tuple[float, float, float] = (1.0, 0.5, 0.5)
     rule: str = "norm"  # or "dot"
 
     def limits(self) -> np.ndarray:

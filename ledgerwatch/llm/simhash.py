@@ -109,12 +109,13 @@ def near_links(prints: DataFrame, distance: int = 3, cell: int = CELL) -> DataFr
     edges = [64 * i // (distance + 1) for i in range(distance + 2)]
     ranges = [F.struct(F.lit(i).alias("band"), F.shiftrightunsigned("simhash", a).bitwiseAND(F.lit((1 << (b - a)) - 1 if b - a < 64 else -1)).alias("bits")) for i, (a, b) in enumerate(zip(edges, edges[1:]))]
     keyed = prints.select("simhash", F.explode(F.array(*ranges)).alias("r")).select("simhash", "r.band", "r.bits")
-    crowded = keyed.groupBy("band", "bits").count().where(F.col("count") > cell).select("band", "bits", F.ceil(F.col("count") / cell).cast("int").alias("cells"))
-    dealt = keyed.join(crowded, ["band", "bits"], "left").withColumn("cells", F.coalesce("cells", F.lit(1)))
+    crowded = materialize(keyed.groupBy("band", "bits").count().where(F.col("count") > cell).select("band", "bits", "count", F.ceil(F.col("count") / cell).cast("int").alias("cells")), prints.sparkSession, "crowded")
+    copies = crowded.agg(F.coalesce(F.sum(F.col("count") * (F.col("cells") - 1)), F.lit(0))).first()[0]
+    dealt = keyed.join(crowded.drop("count"), ["band", "bits"], "left").withColumn("cells", F.coalesce("cells", F.lit(1)))
     own = F.pmod(F.xxhash64("simhash"), F.col("cells")).cast("int")
     dealt = dealt.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)))
     dealt = dealt.select("simhash", F.xxhash64("band", "bits", F.least("own", "other"), F.greatest("own", "other")).alias("key"))
-    buckets = max(1, prints.count() * (distance + 1) // BUCKET)
+    buckets = max(1, (prints.count() * (distance + 1) + copies) // BUCKET)
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         own = rows["simhash"].to_numpy()

@@ -21,7 +21,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.tables import shared_work_dir
+from ..sources.tables import materialize, shared_work_dir
 from .lexicon import TextDecoder, TextEncoder, compile_words
 
 #: Characters of text that a task holds encoded at a time.
@@ -67,6 +67,8 @@ def frequent_words(docs: DataFrame, tokenizer_path: str, share: float = 1e-5, mo
 
     Tasks count every word and pass on those that make up at least `share` of
     some stretch of text, so no word that common in the whole corpus is missed.
+    Of the sums, only words with that share of all text reach the driver: at
+    most 1 / share of them, however many tasks there were.
     """
     worker_encoder = task_encoder(docs.sparkSession, tokenizer_path)
 
@@ -82,11 +84,14 @@ def frequent_words(docs: DataFrame, tokenizer_path: str, share: float = 1e-5, mo
             for w, o in zip(words, owner):
                 counts[w] += times[o]
             least = share * counts.total()
-            kept = [(w, n) for w, n in counts.items() if n >= least]
+            kept = [(None, counts.total()), *((w, n) for w, n in counts.items() if n >= least)]
             yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in kept], pa.binary()), pa.array([n for _, n in kept], pa.int64())], ["word", "n"])
 
     counted = docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    words = [bytes(r["word"]) for r in counted.orderBy(F.desc("n"), "word").limit(most).collect()]
+    counted = materialize(counted, docs.sparkSession, "word-counts")
+    least = share * (counted.where("word is null").agg(F.sum("n")).first()[0] or 0)
+    common = counted.where(F.col("word").isNotNull() & (F.col("n") >= least))
+    words = [bytes(r["word"]) for r in common.orderBy(F.desc("n"), "word").limit(most).collect()]
     ids, sizes = TextEncoder(tokenizer_json(tokenizer_path)).merges.merge(words)
     return dict(zip(words, (part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1]))))
 

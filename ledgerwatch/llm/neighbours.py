@@ -78,23 +78,26 @@ class Forest:
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """vec_id and embedding of finite, non-zero vectors of the commonest length."""
+    """vec_id and embedding of finite, non-zero vectors; shorter ones are filled up with zeros to the longest length."""
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
     kept = vectors.where("vec_id is not null").where(sound).select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
-    size = kept.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return kept.where(F.size("embedding") == (size["n"] if size else 0))
+    size = kept.agg(F.max(F.size("embedding"))).first()[0] or 0
+    return kept.withColumn("embedding", F.concat("embedding", F.array_repeat(F.lit(0.0), size - F.size("embedding"))))
 
 
-def nearest(queries: DataFrame, vectors: DataFrame, k: int = 10, trees: int = 4, share: float = 0.4, leaf: int = 500, block: int = 2000) -> DataFrame:
+def nearest(queries: DataFrame, vectors: DataFrame, k: int = 10, trees: int = 4, share: float = 0.4, leaf: int = 500, block: int | None = None) -> DataFrame:
     """query_id, rank, vec_id and score: each query's k nearest other vectors by Euclidean distance.
 
     Both tables have vec_id and a sound embedding.  `share` of all leaves is
     searched for each query; evenly spread vectors need most of that for a recall
-    over 0.9, clustered ones far less.  Fewer than two leaves' worth of vectors
-    are all searched; `block` only cuts the work and changes no result.
+    over 0.9, clustered ones far less.  A tree has a leaf for every `leaf`
+    vectors and four at least, unless they would hold under a quarter of that.
+    `block` vectors at most are ranked by one call of a task; it changes no result.
+    Rows with the same id and vector are one candidate, and no vectors give no rows.
     """
     spark, n = vectors.sparkSession, vectors.count()
-    leaves = 1 << max(0, min(n // leaf, SAMPLE // 10).bit_length() - 1)
+    leaves = 1 << max(0, min(max(n // leaf, min(4 * n // leaf, 4)), SAMPLE // 10).bit_length() - 1)
+    block = block or min(max(n // 200, 2000), 50_000)
     sample = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_003)) < 1_000_003.0 * SAMPLE / max(n, 1)).limit(2 * SAMPLE).collect() if leaves > 1 else vectors.limit(1).collect()
     if not sample:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")

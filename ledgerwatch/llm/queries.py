@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from ..sources.tables import read_table
-from . import bpe, fingerprints, language, neighbours, packing, quality, secrets, sharding, simhash, wavelet
+from . import bpe, fingerprints, language, lexical, neighbours, packing, passages, quality, secrets, sharding, simhash, wavelet, whitening
 
 
 def word_tokenizer() -> str:
@@ -51,3 +51,15 @@ def document_languages(spark, tables_dir):
 
 def nearest_vectors(spark, tables_dir):
     return neighbours.neighbours_of_every_hundredth(read_table(spark, tables_dir, "embeddings"))
+
+
+def unrepeated_texts(spark, tables_dir):
+    return passages.kept_words(read_table(spark, tables_dir, "documents"))
+
+
+def best_documents(spark, tables_dir):
+    return lexical.best_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def whitened_vectors(spark, tables_dir):
+    return whitening.whitened_components(read_table(spark, tables_dir, "embeddings"))

@@ -150,16 +150,23 @@ def _parts_table(docs: DataFrame, words: int, steps: list[int]) -> DataFrame:
                 part, check, at, number = map(np.concatenate, zip(*found))
                 owner = pa.array(at)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(part.view(np.int64)), pa.array(check.view(np.int64)), rows.column("doc_id").take(owner), pa.array(marks[at]), pa.array(number.astype(np.int32))], names
+                    [pa.array(part.view(np.int64)), pa.array(check.view(np.int64)), rows.column("doc_id").take(owner), pa.array(marks[at].astype(np.int32)), pa.array(number.astype(np.int32))], names
                 )
 
-    return docs.mapInArrow(cut, f"part long, check long, doc_id {kind}, row long, number int")
+    return docs.mapInArrow(cut, f"part long, check long, doc_id {kind}, row int, number int")
 
 
-def _with_lists(docs: DataFrame, found: DataFrame, name: str) -> DataFrame:
-    """Adds the numbers of each document's parts in `found` as an array."""
-    lists = found.groupBy(F.col("doc_id").alias("_id"), F.col("row").alias("_row")).agg(F.collect_set("number").alias(name))
-    return docs.join(lists, (docs["doc_id"] == lists["_id"]) & (docs["row"] == lists["_row"]), "left").drop("_id", "_row")
+def _with_lists(left: DataFrame, lists: DataFrame, how: str) -> DataFrame:
+    """Adds the arrays in `lists` to the rows of the same document."""
+    right = lists.withColumnsRenamed({"doc_id": "_id", "row": "_row"})
+    joined = left.join(right, (left["doc_id"] == right["_id"]) & (left["row"] == right["_row"]), how)
+    keys = [F.coalesce("doc_id", "_id").alias("doc_id"), F.coalesce("row", "_row").alias("row")] if how == "full" else [left["doc_id"], left["row"]]
+    return joined.select(*keys, *(c for c in joined.columns if c not in ("doc_id", "row", "_id", "_row")))
+
+
+def _per_document(parts: DataFrame, name: str) -> DataFrame:
+    """The numbers of each document's parts as an array."""
+    return parts.groupBy("doc_id", "row").agg(F.collect_set("number").alias(name))
 
 
 def without_repeated_passages(docs: DataFrame, words: int = 50) -> DataFrame:
@@ -171,23 +178,27 @@ def without_repeated_passages(docs: DataFrame, words: int = 50) -> DataFrame:
     different texts with one doc_id, either may count as the earlier; equal rows
     don't repeat each other.  An empty table gives no rows.
     """
-    spark, steps = docs.sparkSession, lengths(words)
-    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+    steps, lists = lengths(words), None
+    # A few bits of a hash tell different texts with one doc_id apart.
+    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").bitwiseAND(F.lit(0xFFFF)).cast("int").alias("row"))
     for i, _ in enumerate(steps[:-1]):
-        parts = _parts_table(rows, words, steps[: i + 1]).groupBy("part").agg(
+        parts = _parts_table(_with_lists(rows, lists, "left") if lists else rows, words, steps[: i + 1]).groupBy("part").agg(
             F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("_last"), F.min("row").alias("row"), F.max("row").alias("_last_row"), F.min("number").alias("number")
         )
-        single = parts.where((F.col("doc_id") == F.col("_last")) & (F.col("row") == F.col("_last_row")))
-        rows = _with_lists(rows, single.select("doc_id", "row", "number"), f"alone{i}")
-    rows = materialize(rows, spark, "passages")
-    first = _parts_table(rows, words, steps).groupBy("part", "check").agg(
+        single = _per_document(parts.where((F.col("doc_id") == F.col("_last")) & (F.col("row") == F.col("_last_row"))), f"alone{i}")
+        lists = materialize(_with_lists(lists, single, "full") if lists else single, docs.sparkSession, "passages")
+    # Both joins with the texts are by the same keys, so the texts are shuffled once.
+    first = _parts_table(_with_lists(rows, lists, "left") if lists else rows, words, steps).groupBy("part", "check").agg(
         F.min("doc_id").alias("doc_id"), F.min_by("row", "doc_id").alias("row"), F.min_by("number", "doc_id").alias("number")
     )
-    rows = _with_lists(rows, first, "first")
+    first = _per_document(first, "first")
+    rows = _with_lists(rows, _with_lists(lists, first, "full") if lists else first, "left")
+
+    names = [f"alone{i}" for i in range(len(steps) - 1)] + ["first"]
 
     def keep(batches):
         for batch, texts in text_slices(batches):
-            ids, lists = batch.column("doc_id").to_pylist(), [batch.column(n).to_pylist() for n in batch.schema.names[3:]]
+            ids, lists = batch.column("doc_id").to_pylist(), [batch.column(n).to_pylist() for n in names]
             sizes, removed, kept = [], [], []
             for i, text in enumerate(texts):
                 search = Search(text, words)

@@ -2,29 +2,31 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..schema import CSV_SCHEMA
 
 
-# Stands for an unquoted empty field while reading, which keeps NULL apart from quoted empty text.
-_NO_VALUE = "\u0000"
-
-
 def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed 11-column CSV with its declared schema.
 
     An empty field is NULL and a quoted empty one is empty text; a quote inside a quoted field is
     doubled.  The header must match the schema, a malformed row or a value that does not fit its
-    column fails the job, and a missing path raises.  A record is one line.
+    column fails the job, and a missing path raises.  Quoted text may hold line breaks, so one task
+    reads a whole file: a large export should be many files.
     """
+    # Stands for an unquoted empty field while reading; no text can be equal to it.
+    no_value = uuid.uuid4().hex
     return (
         spark.read.schema(CSV_SCHEMA)
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
         .option("escape", '"')
-        .option("nullValue", _NO_VALUE)
+        .option("multiLine", True)
+        .option("nullValue", no_value)
         .option("emptyValue", "")
         .csv(path)
     )

@@ -23,7 +23,7 @@ def _files(spark, *bodies):
 
 
 def test_csv_text_comes_back_exactly(spark, tmp_dir):
-    texts = ["", None, ' a, "b" ', "NA", "null", "é\\", '"', "x"]
+    texts = ["", None, ' a, "b" ', "NA", "null", "é\\", '"', "two\nlines", "\r\n", "\n\n,\r", "\x00", "a\x00", "x"]
     rows = [(i, t, 0.1 + i, t, 1e-12, 1e29, "M", None, 0.0, 0, 1) for i, t in enumerate(texts)]
     write_transactions_csv(spark.createDataFrame(rows, CSV_SCHEMA).coalesce(1), f"{tmp_dir}/csv")
     got = producer.import_csv(spark, f"{tmp_dir}/csv").orderBy("row_no").collect()

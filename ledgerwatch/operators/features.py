@@ -42,7 +42,7 @@ _HOUR_MICROS = 3_600_000_000
 # event columns, so that rows tied on the three keys but not identical always
 # take the same order and reruns give the same result.
 TIE_BREAKERS = (
-    "amount", "step", "type", "old_balance_orig", "new_balance_orig", "name_dest",
+    "step", "type", "amount", "old_balance_orig", "new_balance_orig", "name_dest",
     "old_balance_dest", "new_balance_dest", "is_fraud", "is_flagged_fraud",
 )
 SENDER_ORDER = ("transaction_timestamp", "ingested_at", "transaction_id", *TIE_BREAKERS)

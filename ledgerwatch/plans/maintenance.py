@@ -62,6 +62,11 @@ def build_tested_table(spark: SparkSession, typed: DataFrame, table_path: str, q
     return read_fact(spark, table_path)
 
 
+def valid_transactions(typed: DataFrame) -> DataFrame:
+    """The rows a tested table keeps: each transaction's latest valid version."""
+    return incremental.latest_versions(typed.where(F.size(quality.failed_row_tests()) == 0))
+
+
 def merge_into_table(spark: SparkSession, table_path: str, updates: DataFrame,
                      replaced_senders: DataFrame | None = None) -> DataFrame:
     """Merge scored ``updates`` into the table at ``table_path`` by id.
@@ -109,7 +114,7 @@ def refresh_table_with_history(spark: SparkSession, typed: DataFrame, table_path
     return merge_into_table(spark, table_path, rescored, replaced_senders=senders)
 
 
-def _copy_of_target(spark: SparkSession, tables_dir: str) -> str:
+def maintained_copy(spark: SparkSession, tables_dir: str) -> str:
     """Lay out the given fact table as a maintained table in the work folder."""
     path = scratch_path(spark, "fact")
     write_fact(read_table(spark, tables_dir, "fact_target"), path)
@@ -129,19 +134,19 @@ def tested_fact_build(spark, tables_dir):
 
 
 def recluster_fact_table(spark, tables_dir):
-    return read_fact(spark, _copy_of_target(spark, tables_dir))
+    return read_fact(spark, maintained_copy(spark, tables_dir))
 
 
 def fact_incremental_refresh(spark, tables_dir):
-    return refresh_table(spark, typed_table(spark, tables_dir), _copy_of_target(spark, tables_dir))
+    return refresh_table(spark, typed_table(spark, tables_dir), maintained_copy(spark, tables_dir))
 
 
 def history_aware_refresh(spark, tables_dir):
-    return refresh_table_with_history(spark, typed_table(spark, tables_dir), _copy_of_target(spark, tables_dir))
+    return refresh_table_with_history(spark, typed_table(spark, tables_dir), maintained_copy(spark, tables_dir))
 
 
 def merge_upsert(spark, tables_dir):
-    path = _copy_of_target(spark, tables_dir)
+    path = maintained_copy(spark, tables_dir)
     return merge_into_table(spark, path, score_transactions(typed_table(spark, tables_dir)))
 
 

@@ -174,7 +174,7 @@ DRAIN_RATIO_EXPR_SQL = """CASE WHEN old_balance_orig = 0 THEN CAST(0 AS DECIMAL(
 
 SENDER_ORDER_SQL = "PARTITION BY name_orig ORDER BY " + ", ".join(
     f"{c} NULLS LAST" for c in (
-        "transaction_timestamp", "ingested_at", "transaction_id", "amount", "step", "type", "old_balance_orig",
+        "transaction_timestamp", "ingested_at", "transaction_id", "step", "type", "amount", "old_balance_orig",
         "new_balance_orig", "name_dest", "old_balance_dest", "new_balance_dest", "is_fraud", "is_flagged_fraud",
     )
 )

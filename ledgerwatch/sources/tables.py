@@ -94,6 +94,12 @@ def _hadoop_folder(spark: SparkSession, path: str):
     return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
 
 
+def has_file(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
+    fs, folder = _hadoop_folder(spark, path)
+    return fs.exists(folder)
+
+
 def _newest_list(spark: SparkSession, table_path: str) -> int | None:
     fs, folder = _hadoop_folder(spark, f"{table_path}/{LIVE}")
     if not fs.exists(folder):
@@ -102,12 +108,17 @@ def _newest_list(spark: SparkSession, table_path: str) -> int | None:
     return max(map(int, numbers), default=None)
 
 
-def live_units(spark: SparkSession, table_path: str) -> list[str] | None:
-    """The unit folders that make up the table now, relative to it; None before its first write."""
-    newest = _newest_list(spark, table_path)
-    if newest is None:
+def table_version(spark: SparkSession, table_path: str) -> int:
+    """How often the table has been published."""
+    return _newest_list(spark, table_path) or 0
+
+
+def live_units(spark: SparkSession, table_path: str, version: int | None = None) -> list[str] | None:
+    """The unit folders that make up the table now or at an earlier version, relative to it; None before its first write."""
+    number = version or _newest_list(spark, table_path)
+    if number is None:
         return None
-    return [r["value"] for r in spark.read.text(f"{table_path}/{LIVE}/{newest:012d}").collect()]
+    return [r["value"] for r in spark.read.text(f"{table_path}/{LIVE}/{number:012d}").collect()]
 
 
 def _publish(spark: SparkSession, table_path: str, folders: list[str]) -> None:
@@ -162,6 +173,11 @@ def read_units(spark: SparkSession, table_path: str, schema: T.StructType, units
         raise FileNotFoundError(f"no table at {table_path}")
     if units is not None:
         folders = [f for f in folders if _unit_of(f) in units]
+    return read_folders(spark, table_path, schema, folders)
+
+
+def read_folders(spark: SparkSession, table_path: str, schema: T.StructType, folders: list[str]) -> DataFrame:
+    """The rows of some of the table's unit folders."""
     stored = T.StructType([*schema.fields, T.StructField(EMPTY_TYPE, T.BooleanType())])
 
     def read(part: list[str]) -> DataFrame:

@@ -1,8 +1,8 @@
 """A copy of the fact table for looking up a sender, a period, or both.
 
-Senders and times are each cut into ranges of about equal size, and files follow a curve that
-interleaves the bits of both.  So every file covers few senders and a short time, and a filter on
-either skips the others by their stored minimum and maximum.  A sender with very many rows fills
+Senders and times are each cut into ranges of about equal size, and files follow a Hilbert curve
+through the grid of both, on which neighbours stay close.  So every file covers few senders and a
+short time, and a filter on either skips the others by their stored minimum and maximum.  A sender with very many rows fills
 many ranges of time and thus many files.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.timefn import epoch_micros
 from ..schema import FACT_COLUMNS, FACT_SCHEMA
 
-#: Bits of each of the two places on the curve.
+#: The grid has 2**BITS ranges of senders and as many of times.
 BITS = 6
 #: Rows that sender ranges are fitted on, about.
 SAMPLE = 20_000
@@ -34,12 +34,16 @@ def _range_of(value: Column, cuts: list) -> Column:
     return F.coalesce(F.size(F.filter(F.array(*map(F.lit, cuts)), lambda c: c <= value)), F.lit(0))
 
 
-def _interleaved(a: Column, b: Column) -> Column:
-    place = F.lit(0)
-    for i in range(BITS):
-        for value, shift in ((a, 2 * i + 1), (b, 2 * i)):
-            place = place.bitwiseOR(F.shiftleft(F.shiftright(value, i).bitwiseAND(F.lit(1)), shift))
-    return place
+def curve(bits: int) -> list[tuple[int, int]]:
+    """The cells (x, y) of a square grid in the order in which a Hilbert curve visits them."""
+    cells = [(0, 0)]
+    for b in range(bits):
+        n = 1 << b
+        cells = (
+            [(y, x) for x, y in cells] + [(x, y + n) for x, y in cells]
+            + [(x + n, y + n) for x, y in cells] + [(2 * n - 1 - y, n - 1 - x) for x, y in cells]
+        )
+    return cells
 
 
 def write_lookup_table(fact: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
@@ -51,7 +55,9 @@ def write_lookup_table(fact: DataFrame, path: str, rows_per_file: int = ROWS_PER
     drawn = sample.limit(2 * SAMPLE).collect()
     senders, times = _cuts(sorted(r["name_orig"] for r in drawn)), _cuts(sorted(r["at"] for r in drawn if r["at"] is not None))
     at = epoch_micros("transaction_timestamp")
-    placed = rows.withColumn("_place", _interleaved(_range_of(F.col("name_orig"), senders), _range_of(at, times)))
+    cells = fact.sparkSession.createDataFrame([(*c, i) for i, c in enumerate(curve(BITS))], "_sender int, _time int, _place int")
+    placed = rows.withColumns({"_sender": _range_of(F.col("name_orig"), senders), "_time": _range_of(at, times)})
+    placed = placed.join(F.broadcast(cells), ["_sender", "_time"]).drop("_sender", "_time")
     files = max(FEWEST_FILES, count // rows_per_file)
     order = ["_place", "name_orig", "transaction_timestamp"]
     placed.repartitionByRange(files, *order).sortWithinPartitions(*order).drop("_place").write.parquet(path)
@@ -66,7 +72,7 @@ def look_up(spark: SparkSession, path: str, sender: str | None | object = ANY, s
     if sender is not ANY:
         rows = rows.where(F.col("name_orig").isNull() if sender is None else F.col("name_orig") == sender)
     if since is not None:
-        rows = rows.where(F.col("transaction_timestamp") >= F.lit(since).cast("timestamp_ntz"))
+        rows = rows.where(F.col("transaction_timestamp") >= F.lit(str(since)).cast("timestamp_ntz"))
     if until is not None:
-        rows = rows.where(F.col("transaction_timestamp") <= F.lit(until).cast("timestamp_ntz"))
+        rows = rows.where(F.col("transaction_timestamp") <= F.lit(str(until)).cast("timestamp_ntz"))
     return rows

@@ -28,26 +28,41 @@ def load_rates(raw: DataFrame) -> DataFrame:
 
 def load_rate_stream(raw_stream: DataFrame, result_path: str, checkpoint: str,
                      available_now: bool = True) -> StreamingQuery:
-    """Keeps the load rates of a growing raw table.
+    """Publishes each hour's load rates once the hour is complete.
 
-    Each micro-batch writes the counts of its own rows to a folder of its own,
-    which a retry overwrites.  Nothing is held back or dropped by age, so files
-    may arrive in any order; :func:`read_load_rates` adds the batches up.
+    Load times never decrease, so an hour is complete when a later one has begun.  Each micro-batch
+    writes the counts of its own rows to a folder of its own, and then the hours that it completed to
+    another; a retry overwrites both.  Rows that come after all for a published hour are published
+    as an addition to it.
     """
+    spark = raw_stream.sparkSession
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        load_rates(batch).write.mode("overwrite").parquet(f"{result_path}/batch={batch_id}")
+        load_rates(batch).write.mode("overwrite").parquet(f"{result_path}/counts/batch={batch_id}")
+        counts = spark.read.parquet(f"{result_path}/counts").where(F.col("batch") <= batch_id)
+        newest, before = counts.agg(
+            F.max("window_start"), F.max(F.when(F.col("batch") < batch_id, F.col("window_start")))
+        ).first()
+        fresh = F.col("batch") == batch_id
+        if before is not None:
+            fresh = fresh | (F.col("window_start") >= F.lit(str(before)).cast("timestamp_ntz"))
+        done = counts.where(fresh & (F.col("window_start") < F.lit(str(newest)).cast("timestamp_ntz")))
+        _added_up(done).write.mode("overwrite").parquet(f"{result_path}/complete/batch={batch_id}")
 
     writer = raw_stream.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def read_load_rates(spark: SparkSession, result_path: str) -> DataFrame:
-    """One row per hour, counting every batch so far.
+def _added_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("window_start").agg(F.sum("rows").alias("rows"), F.sum("late_rows").alias("late_rows"))
 
-    While the stream runs, the hour of the newest load may still grow.
-    """
-    return spark.read.parquet(result_path).groupBy("window_start").agg(
-        F.sum("rows").alias("rows"), F.sum("late_rows").alias("late_rows")
-    )
+
+def read_load_rates(spark: SparkSession, result_path: str, caught_up: bool = False) -> DataFrame:
+    """One row per complete hour; with ``caught_up``, when no more loads will come, also the last one."""
+    rates = _added_up(spark.read.parquet(f"{result_path}/complete"))
+    if not caught_up:
+        return rates
+    counts = spark.read.parquet(f"{result_path}/counts")
+    newest = counts.select(F.max("window_start")).scalar()
+    return rates.unionByName(_added_up(counts.where(F.col("window_start") == newest)))

@@ -65,7 +65,7 @@ def test_an_older_file_that_arrives_last_is_counted(spark, tmp_dir, zone):
             row.coalesce(1).write.mode("append").parquet(f"{tmp_dir}/raw")
             stream = spark.readStream.schema("raw_json string, loaded_at timestamp_ntz").parquet(f"{tmp_dir}/raw")
             monitor.load_rate_stream(stream, f"{tmp_dir}/rates", f"{tmp_dir}/checkpoint").awaitTermination()
-        rates = monitor.read_load_rates(spark, f"{tmp_dir}/rates").collect()
+        rates = monitor.read_load_rates(spark, f"{tmp_dir}/rates", caught_up=True).collect()
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert sorted((r["window_start"].hour, r["window_start"].minute, r["rows"]) for r in rates) == [(h, 0, 1) for h in (10, 11, 15, 16, 17)]

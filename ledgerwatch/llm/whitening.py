@@ -93,7 +93,8 @@ def _sums(fit: DataFrame, size: int) -> tuple[int, list[int]]:
             sums = [s + int(t) for s, t in zip(sums, exact.sum(0))]
         yield pa.RecordBatch.from_arrays([pa.array(range(size), pa.int32()), pa.array([n] * size, pa.int64()), pa.array([Decimal(s) for s in sums], pa.decimal128(38))], ["i", "n", "s"])
 
-    rows = fit.mapInArrow(add, "i int, n long, s decimal(38,0)").groupBy("i").agg(F.sum("n").alias("n"), F.sum("s").cast("decimal(38,0)").alias("s")).orderBy("i").collect()
+    rows = fit.mapInArrow(add, "i int, n long, s decimal(38,0)").groupBy("i").agg(F.sum("n").alias("n"), F.sum("s").cast("decimal(38,0)").alias("s")).collect()
+    rows.sort(key=lambda r: r["i"])
     return (rows[0]["n"], [int(r["s"]) for r in rows]) if rows else (0, [0] * size)
 
 
@@ -111,8 +112,8 @@ def covariance_times(fit: DataFrame, n: int, mean: np.ndarray, block: np.ndarray
         yield pa.RecordBatch.from_arrays([pa.array(range(size), pa.int32()), *map(pa.array, total.T.copy())], ["i", *names])
 
     shares = fit.mapInArrow(multiply, "i int, " + ", ".join(f"{c} double" for c in names))
-    rows = shares.groupBy("i").agg(*(F.sum(c).alias(c) for c in names)).orderBy("i").collect()  # one row per dimension
-    found = np.array([tuple(r)[1:] for r in rows]) / n
+    rows = shares.groupBy("i").agg(*(F.sum(c).alias(c) for c in names)).collect()  # one row per dimension
+    found = np.array([tuple(r)[1:] for r in sorted(rows)]) / n
     return found[:, :-1], float(found[:, -1].sum())
 
 

@@ -100,6 +100,12 @@ def has_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(folder)
 
 
+def finished_folders(spark: SparkSession, path: str) -> set[str]:
+    """The names of the folders in ``path`` whose write has finished."""
+    fs, pattern = _hadoop_folder(spark, f"{path}/*/_SUCCESS")
+    return {f.getPath().getParent().getName() for f in fs.globStatus(pattern) or []}
+
+
 def _newest_list(spark: SparkSession, table_path: str) -> int | None:
     fs, folder = _hadoop_folder(spark, f"{table_path}/{LIVE}")
     if not fs.exists(folder):
@@ -132,7 +138,7 @@ def _publish(spark: SparkSession, table_path: str, folders: list[str]) -> None:
         raise RuntimeError(f"another writer has published to {table_path}")
 
 
-def _unit_of(folder: str) -> tuple:
+def unit_of(folder: str) -> tuple:
     """A unit folder's layout values as text, None for NULL."""
     values = [part.split("=", 1)[1] for part in folder.split("/")[1:]]
     return tuple(None if v == "__HIVE_DEFAULT_PARTITION__" else unquote(v) for v in values)
@@ -162,7 +168,7 @@ def replace_units(spark: SparkSession, table_path: str, rows: DataFrame, units:
     )
     fs, pattern = _hadoop_folder(spark, f"{table_path}/{version}/*/*/*")
     written = ["/".join(f.getPath().toString().split("/")[-4:]) for f in fs.globStatus(pattern) or []]
-    kept = [] if units is None else [f for f in live_units(spark, table_path) or [] if _unit_of(f) not in units]
+    kept = [] if units is None else [f for f in live_units(spark, table_path) or [] if unit_of(f) not in units]
     _publish(spark, table_path, kept + written)
 
 
@@ -172,7 +178,7 @@ def read_units(spark: SparkSession, table_path: str, schema: T.StructType, units
     if folders is None:
         raise FileNotFoundError(f"no table at {table_path}")
     if units is not None:
-        folders = [f for f in folders if _unit_of(f) in units]
+        folders = [f for f in folders if unit_of(f) in units]
     return read_folders(spark, table_path, schema, folders)
 
 
@@ -183,8 +189,8 @@ def read_folders(spark: SparkSession, table_path: str, schema: T.StructType, fol
     def read(part: list[str]) -> DataFrame:
         return spark.read.schema(stored).option("basePath", table_path).parquet(*[f"{table_path}/{f}" for f in part])
 
-    typed = [f for f in folders if _unit_of(f)[0] is not None]
-    untyped = [f for f in folders if _unit_of(f)[0] is None]
+    typed = [f for f in folders if unit_of(f)[0] is not None]
+    untyped = [f for f in folders if unit_of(f)[0] is None]
     parts = [read(typed).select(*schema.names)] if typed else []
     if untyped:
         kind = F.when(F.col(EMPTY_TYPE), F.lit("")).alias("type")

@@ -4,8 +4,8 @@ Streaming aggregations cannot express the row-frame and range-frame windows
 of the model, so each micro-batch runs the batch scorer inside
 ``foreachBatch``.  Because the table always equals a full build, only stored
 rows at or after a sender's earliest new time can change; those are rescored
-together with the new rows and just enough earlier rows as history, and only
-the touched layout units of the scored table are rewritten.
+together with the new rows and just enough earlier rows as history.  Only the
+layout units that hold such rows are read, and only the touched ones rewritten.
 Every stored row remembers the micro-batch that loaded it, so a retried batch
 first drops what a failed attempt of it left behind.  After each batch the
 table equals a full build over everything loaded so far.
@@ -25,13 +25,14 @@ from ..schema import FACT_COLUMNS, FACT_SCHEMA, TYPED_COLUMNS
 from ..sources.tables import (
     live_units, materialize, read_units, remove_scratch, replace_units, touched_units,
 )
+from .sender_days import list_senders, needed_units
 
 BATCH_COL = "source_batch"
+SCORED_SCHEMA = T.StructType(FACT_SCHEMA.fields + [T.StructField(BATCH_COL, T.LongType())])
 
 
 def _read_scored(spark: SparkSession, table_path: str, units: set[tuple] | None = None) -> DataFrame:
-    schema = T.StructType(FACT_SCHEMA.fields + [T.StructField(BATCH_COL, T.LongType())])
-    return read_units(spark, table_path, schema, units)
+    return read_units(spark, table_path, SCORED_SCHEMA, units)
 
 
 def _level_delta(df: DataFrame, sign: int) -> DataFrame:
@@ -95,9 +96,10 @@ def apply_batch(spark: SparkSession, raw_batch: DataFrame, batch_id: int, table_
         if counts_path:
             _level_delta(scored, 1).write.mode("overwrite").parquet(f"{counts_path}/batch={batch_id}")
         replace_units(spark, table_path, scored)
+        list_senders(spark, table_path, SCORED_SCHEMA, BATCH_COL)
         remove_scratch(spark, made)
         return
-    table = _read_scored(spark, table_path)
+    table = _read_scored(spark, table_path, needed_units(spark, table_path, new_rows, batch_id))
     stale = table.where(F.col(BATCH_COL) >= batch_id)
     current = _mark_affected(table.where(F.col(BATCH_COL) < batch_id), new_rows)
     affected = current.where("_affected")
@@ -129,6 +131,7 @@ def apply_batch(spark: SparkSession, raw_batch: DataFrame, batch_id: int, table_
         )
     if touched:
         replace_units(spark, table_path, kept.unionByName(rescored), touched)
+        list_senders(spark, table_path, SCORED_SCHEMA, BATCH_COL)
     remove_scratch(spark, made)
 
 

@@ -11,9 +11,20 @@ from ledgerwatch.functions.timefn import iso_timestamp
 from ledgerwatch.operators.scoring import score_transactions
 from ledgerwatch.operators.typing import parse_raw
 from ledgerwatch.streaming import scoring
+from ledgerwatch.streaming.sender_days import needed_units
 from tests.helpers import typed_rows
 
 
+def _events(typed, *extra):
+    """Typed rows as raw events."""
+    event = F.struct(
+        "transaction_id", "step", "type", "amount", "name_orig", "old_balance_orig", "new_balance_orig",
+        "name_dest", "old_balance_dest", "new_balance_dest", "is_fraud", "is_flagged_fraud",
+        iso_timestamp("transaction_timestamp").alias("timestamp"), iso_timestamp("ingested_at").alias("ingested_at"),
+    )
+    return typed.select(F.to_json(event).alias("raw_json"), F.lit(None).cast("timestamp_ntz").alias("loaded_at"), *extra)
+
+
 def _raw(spark, seed=5, n=1200):
     rnd = random.Random(seed)
     rows = []
@@ -36,14 +47,8 @@ def _raw(spark, seed=5, n=1200):
             )
         )
     typed = typed_rows(spark, rows)
-    event = F.struct(
-        "transaction_id", "step", "type", "amount", "name_orig", "old_balance_orig", "new_balance_orig",
-        "name_dest", "old_balance_dest", "new_balance_dest", "is_fraud", "is_flagged_fraud",
-        iso_timestamp("transaction_timestamp").alias("timestamp"), iso_timestamp("ingested_at").alias("ingested_at"),
-    )
     # Batches arrive in random order, so later batches often carry earlier times.
-    return typed.select(F.to_json(event).alias("raw_json"), F.lit(None).cast("timestamp_ntz").alias("loaded_at"),
-                        (F.xxhash64("transaction_id", "amount", "step") % 6).alias("batch"))
+    return _events(typed, (F.xxhash64("transaction_id", "amount", "step") % 6).alias("batch"))
 
 
 def test_every_batch_matches_a_full_build(spark, tmp_dir):
@@ -57,3 +62,27 @@ def test_every_batch_matches_a_full_build(spark, tmp_dir):
         full = score_transactions(parse_raw(loaded))
         got = scoring.read_scored_table(spark, table)
         assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0, f"batch {b}"
+
+
+def test_a_batch_of_one_day_reads_only_the_days_it_needs(spark, tmp_dir):
+    """Two senders over ten days, twelve rows a day; new rows of the last day need that day and the one before."""
+    def rows(days, senders):
+        return [
+            dict(
+                transaction_id=f"{s}-{d}-{h}", step=24 * d + h, type="TRANSFER", amount=Decimal(h + 1), name_orig=s,
+                is_fraud=0, transaction_timestamp=datetime(2024, 1, 1) + timedelta(hours=24 * d + h),
+                ingested_at=datetime(2025, 3, 3) + timedelta(hours=24 * d + h),
+            )
+            for d in days for s in senders for h in range(12)
+        ]
+
+    table = os.path.join(tmp_dir, "fact")
+    first, last = typed_rows(spark, rows(range(9), "AB")), typed_rows(spark, rows([9], "A"))
+    scoring.apply_batch(spark, _events(first), 0, table)
+    days = {u[2] for u in needed_units(spark, table, last, 1)}
+    assert days == {"2024-01-09"}
+    scoring.apply_batch(spark, _events(last), 1, table)
+    late = typed_rows(spark, rows([4], "B"))
+    assert {u[2] for u in needed_units(spark, table, late, 2)} == {f"2024-01-0{d}" for d in range(4, 10)}
+    got, full = scoring.read_scored_table(spark, table), score_transactions(first.unionByName(last))
+    assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0

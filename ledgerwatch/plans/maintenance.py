@@ -67,25 +67,26 @@ def valid_transactions(typed: DataFrame) -> DataFrame:
     return incremental.latest_versions(typed.where(F.size(quality.failed_row_tests()) == 0))
 
 
-def merge_into_table(spark: SparkSession, table_path: str, updates: DataFrame,
-                     replaced_senders: DataFrame | None = None) -> DataFrame:
+def merge_into_table(spark: SparkSession, table_path: str, updates: DataFrame) -> DataFrame:
     """Merge scored ``updates`` into the table at ``table_path`` by id.
 
-    Stored rows whose id matches an update (and, when given, every stored row
-    of ``replaced_senders``) are removed; all updates are inserted.
+    Stored rows whose id matches an update are removed; all updates are inserted.
     """
+    return _merge(spark, table_path, read_fact(spark, table_path), updates)
+
+
+def _merge(spark: SparkSession, table_path: str, target: DataFrame, updates: DataFrame,
+           senders: DataFrame | None = None, sender_units: set[tuple] = frozenset()) -> DataFrame:
+    """Merge by id into the table, read as ``target``; every stored row of ``senders``, all in ``sender_units``, goes too."""
     made: list[str] = []
     updates = materialize(updates.select(*FACT_COLUMNS), spark, "merge-updates", made)
     ids = updates.select("transaction_id").where(F.col("transaction_id").isNotNull())
-    target = read_fact(spark, table_path)
-    touched = touched_units(updates) | touched_units(target.join(ids, "transaction_id", "left_semi"))
-    if replaced_senders is not None:
-        touched |= touched_units(target.join(replaced_senders, "name_orig", "left_semi"))
+    touched = sender_units | touched_units(updates) | touched_units(target.join(ids, "transaction_id", "left_semi"))
     if touched:
-        kept = read_fact(spark, table_path, touched).join(ids, "transaction_id", "left_anti")
-        if replaced_senders is not None:
-            kept = kept.join(replaced_senders, "name_orig", "left_anti")
-        replace_units(spark, table_path, kept.unionByName(updates), touched)
+        stored = read_fact(spark, table_path, touched)
+        if senders is not None:
+            stored = stored.join(senders, "name_orig", "left_anti")
+        replace_units(spark, table_path, incremental.merge_upsert(stored.select(*FACT_COLUMNS), updates), touched)
     remove_scratch(spark, made)
     return read_fact(spark, table_path)
 
@@ -95,23 +96,33 @@ def refresh_table(spark: SparkSession, typed: DataFrame, table_path: str,
     """Incremental refresh: score rows newer than the mark, with only the new
     rows as history, and merge them by id.  A rerun with no new rows leaves
     the table unchanged."""
+    made: list[str] = []
     target = read_fact(spark, table_path)
-    new_rows = incremental.rows_after_target(typed, target)
-    return merge_into_table(spark, table_path, score_transactions(new_rows, rules))
+    new_rows = materialize(incremental.rows_after_target(typed, target), spark, "new-rows", made)
+    refreshed = _merge(spark, table_path, target, score_transactions(new_rows, rules))
+    remove_scratch(spark, made)
+    return refreshed
 
 
 def refresh_table_with_history(spark: SparkSession, typed: DataFrame, table_path: str,
                                rules: RiskRules = DEFAULT_RULES) -> DataFrame:
     """Incremental refresh that rescores each affected sender with its stored
-    history, so the new rows see what a full build would show them."""
+    history, so the new rows see what a full build would show them.
+
+    Scoring reads its input twice, so the new rows and their senders' history
+    are each found once and written; the history also tells which units it came from.
+    """
+    made: list[str] = []
     target = read_fact(spark, table_path)
-    new_rows = incremental.rows_after_target(typed, target).select(*TYPED_COLUMNS)
-    senders = materialize(
-        new_rows.select("name_orig").where(F.col("name_orig").isNotNull()).distinct(), spark, "senders"
+    new_rows = materialize(incremental.rows_after_target(typed, target).select(*TYPED_COLUMNS), spark, "new-rows", made)
+    senders = new_rows.select("name_orig").where(F.col("name_orig").isNotNull()).distinct()
+    history = materialize(
+        target.join(senders, "name_orig", "left_semi").select(*TYPED_COLUMNS, "transaction_date"), spark, "history", made
     )
-    history = target.join(senders, "name_orig", "left_semi").select(*TYPED_COLUMNS)
-    rescored = score_transactions(new_rows.unionByName(history), rules)
-    return merge_into_table(spark, table_path, rescored, replaced_senders=senders)
+    rescored = score_transactions(new_rows.unionByName(history.select(*TYPED_COLUMNS)), rules)
+    refreshed = _merge(spark, table_path, target, rescored, senders, touched_units(history))
+    remove_scratch(spark, made)
+    return refreshed
 
 
 def maintained_copy(spark: SparkSession, tables_dir: str) -> str:

@@ -1,9 +1,10 @@
 """Token shards as wavelet matrices: one compressed file that can be searched.
 
-A shard holds the ids of whole documents.  Each of its bit planes stores one
-bit of every id, highest bit first, with the ids reordered stably by the bits
-before.  Counts of ones per 512 bits make rank a lookup and a few popcounts, so
-a token is read, counted or located without unpacking the rest.
+A shard is a file with the ids of whole documents, as many matrices and a
+directory of them at its end.  Each bit plane of a matrix stores one bit of
+every id, highest bit first, with the ids reordered stably by the bits before.
+Counts of ones per 512 bits make rank a lookup and a few popcounts, so a token
+is read, counted or located without unpacking the rest.
 
 Files go to the cluster's shared folder under names of their own; only files
 named in the returned manifest count, so a repeated task leaves no wrong data.
@@ -15,6 +16,9 @@ import json
 import os
 import uuid
 import zlib
+from bisect import bisect_right
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +31,8 @@ from .bpe import task_encoder, text_slices
 from .packing import END_ID
 
 BLOCK = 64  # bytes of a plane between two stored counts
-#: Tokens after which a task begins its next file.
-SHARD_TOKENS = 1_000_000
+#: Tokens after which a task begins the next matrix of its file; planes of this size fit in cache.
+MATRIX_TOKENS = 1_000_000
 
 
 class WaveletMatrix:
@@ -119,8 +123,8 @@ class WaveletMatrix:
         return values
 
 
-def shard_bytes(doc_ids: list, lengths: list[int], ids: np.ndarray) -> bytes:
-    """The file of one shard: a JSON head, then its compressed parts."""
+def matrix_bytes(doc_ids: list, lengths: list[int], ids: np.ndarray) -> bytes:
+    """One matrix as it stands in a file: a JSON head, then its compressed parts."""
     matrix = WaveletMatrix.build(ids)
     plain = [json.dumps([doc_ids, lengths]).encode(), *(p.tobytes() for p in matrix.planes)]
     parts = [pa.compress(p, codec="zstd", asbytes=True) for p in plain]
@@ -128,11 +132,17 @@ def shard_bytes(doc_ids: list, lengths: list[int], ids: np.ndarray) -> bytes:
     return len(head).to_bytes(8, "little") + head + b"".join(parts)
 
 
-def read_shard(uri: str) -> tuple[list, list[int], WaveletMatrix]:
-    """Document ids, their lengths and the matrix of a shard file."""
+def _stretch(uri: str, at: int, n: int) -> bytes:
+    """`n` bytes of a file from `at`, or from its end if `at` is negative."""
     store, path = pafs.FileSystem.from_uri(uri)
     with store.open_input_file(path) as f:
-        data = f.read()
+        f.seek(at if at >= 0 else f.size() + at)
+        return f.read(n)
+
+
+def read_matrix(uri: str, at: int, n: int) -> tuple[list, list[int], WaveletMatrix]:
+    """Document ids, their lengths and the matrix that take up `n` bytes of a file from `at`."""
+    data = _stretch(uri, at, n)
     n = int.from_bytes(data[:8], "little")
     head, at, parts = json.loads(data[8 : 8 + n]), 8 + n, []
     for size, plain in head["parts"]:
@@ -142,59 +152,105 @@ def read_shard(uri: str) -> tuple[list, list[int], WaveletMatrix]:
     return doc_ids, lengths, WaveletMatrix([np.frombuffer(p, np.uint8) for p in parts[1:]], head["size"])
 
 
-def write_shards(docs: DataFrame, tokenizer_path: str, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
+class TokenFile:
+    """Looks up tokens in one file; only the matrices that an answer needs are read, one at a time."""
+
+    def __init__(self, uri: str):
+        n = int.from_bytes(_stretch(uri, -8, 8), "little")
+        self.uri, self.directory = uri, json.loads(_stretch(uri, -8 - n, n))  # place, bytes and tokens of each matrix
+        self.starts = np.cumsum([0, *(tokens for _, _, tokens in self.directory)]).tolist()
+        self.last: tuple[int, WaveletMatrix] | None = None
+
+    def __len__(self) -> int:
+        return self.starts[-1]
+
+    def _matrix(self, i: int) -> WaveletMatrix:
+        if self.last is None or self.last[0] != i:
+            self.last = i, read_matrix(self.uri, *self.directory[i][:2])[2]
+        return self.last[1]
+
+    def access(self, at: int) -> int:
+        if not 0 <= at < len(self):
+            raise IndexError(at)
+        i = bisect_right(self.starts, at) - 1
+        return self._matrix(i).access(at - self.starts[i])
+
+    def count(self, value: int) -> int:
+        return sum(self._matrix(i).count(value) for i in range(len(self.directory)))
+
+    def locate(self, value: int) -> Iterator[int]:
+        """The value's positions in the file, in order."""
+        for i in range(len(self.directory)):
+            yield from (self.starts[i] + at for at in self._matrix(i).locate(value))
+
+
+def write_shards(docs: DataFrame, tokenizer_path: str, matrix_tokens: int = MATRIX_TOKENS) -> DataFrame:
     """Writes every document's ids and end id in ascending doc_id order; returns the manifest.
 
-    The manifest has a row per file: path, part and place (which order the
-    files), documents, tokens and `start`, the tokens in all files before.  A
-    null text counts as empty; rows without a doc_id come first.
+    Each task writes one file.  The manifest has a row per matrix: the path of
+    its file, the place `at` and `bytes` there, its documents and tokens, and
+    `start`, the tokens of all documents before.  A null text counts as empty;
+    rows without a doc_id come first.  An empty table gives no file and no row.
     """
     spark = docs.sparkSession
     folder = scratch_path(spark, "shards")
     worker_encoder = task_encoder(spark, tokenizer_path)
 
     def write(batches):
-        encoder = worker_encoder()
+        slices = text_slices(batches)
+        first = next(slices, None)
+        if first is None:
+            return
+        encoder, part = worker_encoder(), first[0].column("part")[0].as_py()
         store, path = pafs.FileSystem.from_uri(folder)
         store.create_dir(path)
-        doc_ids, ids, held, place, part = [], [], 0, 0, 0
-
-        def shard():
-            name = f"{uuid.uuid4().hex}.wavelet"
-            with store.open_output_stream(os.path.join(path, name)) as out:
-                out.write(shard_bytes(doc_ids, [len(i) for i in ids], np.concatenate(ids)))
-            return pa.RecordBatch.from_pylist([{"path": f"{folder}/{name}", "part": part, "place": place, "documents": len(ids), "tokens": held}], manifest)
-
-        for rows, texts in text_slices(batches):
-            part = rows.column("part")[0].as_py()
-            for doc_id, own in zip(rows.column("doc_id").to_pylist(), encoder.encode(texts)):
-                doc_ids.append(doc_id)
-                ids.append(np.append(own, END_ID).astype(np.uint32))
-                held += len(ids[-1])
-                if held >= shard_tokens:
-                    yield shard()
-                    doc_ids, ids, held, place = [], [], 0, place + 1
-        if ids:
-            yield shard()
-
-    manifest = pa.schema([("path", pa.string()), ("part", pa.int32()), ("place", pa.int32()), ("documents", pa.int64()), ("tokens", pa.int64())])
+        name, directory = f"{uuid.uuid4().hex}.wavelet", []
+        doc_ids, ids, held, at, earlier = [], [], 0, 0, 0
+
+        with store.open_output_stream(os.path.join(path, name)) as out:
+
+            def matrix():
+                data = matrix_bytes(doc_ids, [len(i) for i in ids], np.concatenate(ids))
+                out.write(data)
+                directory.append((at, len(data), held))
+                row = {"path": f"{folder}/{name}", "part": part, "at": at, "bytes": len(data), "documents": len(ids), "tokens": held, "earlier": earlier}
+                return pa.RecordBatch.from_pylist([row], manifest)
+
+            for rows, texts in chain([first], slices):
+                for doc_id, own in zip(rows.column("doc_id").to_pylist(), encoder.encode(texts)):
+                    doc_ids.append(doc_id)
+                    ids.append(np.append(own, END_ID).astype(np.uint32))
+                    held += len(ids[-1])
+                    if held >= matrix_tokens:
+                        yield matrix()
+                        at, earlier = at + directory[-1][1], earlier + held
+                        doc_ids, ids, held = [], [], 0
+            if ids:
+                yield matrix()
+            end = json.dumps(directory).encode()
+            out.write(end + len(end).to_bytes(8, "little"))
+
+    numbers = ["at", "bytes", "documents", "tokens", "earlier"]
+    manifest = pa.schema([("path", pa.string()), ("part", pa.int32()), *((c, pa.int64()) for c in numbers)])
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id").withColumn("part", F.spark_partition_id())
-    files = materialize(ordered.mapInArrow(write, "path string, part int, place int, documents long, tokens long"), spark, "manifest")
-    before = Window.orderBy("part", "place").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
-    return files.withColumn("start", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
+    matrices = materialize(ordered.mapInArrow(write, "path string, part int, " + ", ".join(f"{c} long" for c in numbers)), spark, "manifest")
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
+    files = matrices.groupBy("part").agg(F.sum("tokens").alias("held")).select("part", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("first"))
+    return matrices.join(files, "part").select("path", "at", "bytes", "documents", "tokens", (F.col("first") + F.col("earlier")).alias("start"))
 
 
 def read_documents(manifest: DataFrame, id_type: str = "long") -> DataFrame:
-    """Per document of the shard files: start, n_tokens and the checksum of its ids."""
+    """Per document of the files: start, n_tokens and the checksum of its ids.  `id_type` is the type of doc_id."""
 
     def read(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                doc_ids, lengths, matrix = read_shard(row["path"])
+                doc_ids, lengths, matrix = read_matrix(row["path"], row["at"], row["bytes"])
                 ids = matrix.values().astype("<u4")
                 ends = np.cumsum(lengths)
                 sums = [zlib.crc32(ids[e - n : e]) for e, n in zip(ends.tolist(), lengths)]
-                yield pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), pa.array(row["start"] + ends - lengths), pa.array(lengths, pa.int64()), pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
+                yield pa.RecordBatch.from_arrays([pa.array(doc_ids).cast(pa.string()), pa.array(row["start"] + ends - lengths), pa.array(lengths, pa.int64()), pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    spread = manifest.select("path", "start").repartition(manifest.sparkSession.sparkContext.defaultParallelism * 4, "path")
-    return spread.mapInArrow(read, f"doc_id {id_type}, start long, n_tokens long, ids_crc32 long")
+    spread = manifest.select("path", "at", "bytes", "start").repartition(manifest.sparkSession.sparkContext.defaultParallelism * 4, "path", "at")
+    found = spread.mapInArrow(read, "doc_id string, start long, n_tokens long, ids_crc32 long")
+    return found.withColumn("doc_id", F.col("doc_id").cast(id_type))

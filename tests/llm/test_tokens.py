@@ -1,9 +1,10 @@
-import os
+import zlib
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerwatch.llm import bpe, packing, queries, wavelet
@@ -82,14 +83,38 @@ def test_wavelet_matrix_answers_as_a_list_does(values):
     assert all(matrix.access(i) == v for i, v in enumerate(values[:20]))
 
 
-def test_shards_give_back_every_token_in_order(spark, path, tokenizer):
-    manifest = wavelet.write_shards(frame(spark, ODD), path, shard_tokens=100)
-    assert manifest.count() > 2
+@pytest.mark.parametrize("id_type", ["long", "string"])
+def test_shards_give_back_every_token_in_order(spark, path, tokenizer, id_type):
+    docs = frame(spark, ODD).withColumn("doc_id", F.col("doc_id").cast(id_type))
+    manifest = wavelet.write_shards(docs, path, matrix_tokens=100)
+    assert manifest.count() >= 2
     start = 0
-    for row, text in zip(wavelet.read_documents(manifest).orderBy("doc_id").collect(), ODD):
-        n = len(ids_of(tokenizer, text)) + 1
-        assert (row["start"], row["n_tokens"]) == (start, n)
-        start += n
+    for i, (row, text) in enumerate(zip(wavelet.read_documents(manifest, id_type).orderBy(F.col("doc_id").cast("int")).collect(), ODD)):
+        if id_type == "long":
+            assert row["start"] == start
+        ids = np.array([*ids_of(tokenizer, text), packing.END_ID], "<u4")
+        assert (int(row["doc_id"]), row["n_tokens"], row["ids_crc32"]) == (i, len(ids), zlib.crc32(ids))
+        start += len(ids)
+
+
+def test_each_task_writes_one_file_that_answers_for_all_its_tokens(spark, path, tokenizer):
+    docs = frame(spark, ODD * 3).coalesce(1)
+    manifest = wavelet.write_shards(docs, path, matrix_tokens=50).orderBy("start").collect()
+    files = list(dict.fromkeys(r["path"] for r in manifest))
+    assert len(files) <= int(spark.conf.get("spark.sql.shuffle.partitions")) < len(manifest)
+    tokens = [i for text in ODD * 3 for i in (*ids_of(tokenizer, text), packing.END_ID)]
+    for uri in files:
+        own, start = wavelet.TokenFile(uri), min(r["start"] for r in manifest if r["path"] == uri)
+        want = tokens[start : start + len(own)]
+        assert [own.access(i) for i in range(len(own))] == want
+        for value in {packing.END_ID, want[0], 48_000}:
+            assert own.count(value) == want.count(value) and list(own.locate(value)) == [i for i, x in enumerate(want) if x == value]
+        with pytest.raises(IndexError):
+            own.access(len(own))
+
+
+def test_an_empty_table_has_no_shards(spark, path):
+    assert wavelet.read_documents(wavelet.write_shards(frame(spark, ODD).limit(0), path)).count() == 0
 
 
 def test_packing_keeps_every_limit(spark, path):

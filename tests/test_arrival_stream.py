@@ -72,3 +72,14 @@ def test_hours_are_published_when_complete(spark, tmp_dir):
     rates = monitor.read_load_rates(spark, f"{tmp_dir}/rates", caught_up=True)
     assert {r["window_start"]: r["rows"] for r in rates.collect()} == want
     assert spark.read.parquet(f"{tmp_dir}/rates/complete").groupBy("window_start").count().agg(F.max("count")).first()[0] == 1
+
+
+def test_many_senders_share_a_few_state_groups(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(arrival, "SENDER_GROUPS", 3)
+    rows = [(json.dumps({"transaction_id": f"t{i}", "amount": i, "name_orig": f"C{i % 40}"}), datetime(2025, 3, 3, 0, i)) for i in range(60)]
+    spark.createDataFrame(rows, RAW).write.parquet(f"{tmp_dir}/raw")
+    query = arrival.arrival_stream(spark.readStream.schema(RAW).parquet(f"{tmp_dir}/raw"), f"{tmp_dir}/out", f"{tmp_dir}/check")
+    query.awaitTermination()
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]) <= 3
+    got = [tuple(x)[:5] for x in arrival.read_arrivals(spark, f"{tmp_dir}/out").collect()]
+    assert sorted(got, key=repr) == plain(parse_raw(spark.createDataFrame(rows, RAW), keep=("loaded_at",)).collect())

@@ -13,7 +13,7 @@ table equals a full build over everything loaded so far.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -39,49 +39,50 @@ def _level_delta(df: DataFrame, sign: int) -> DataFrame:
     return df.groupBy("risk_level").agg((F.count(F.lit(1)) * sign).alias("rows"))
 
 
-def _mark_affected(rows: DataFrame, new_rows: DataFrame) -> DataFrame:
+def _mark_affected(rows: DataFrame, senders: DataFrame) -> DataFrame:
     """Flag stored rows whose features a batch can change.
 
     A new row changes only rows at or after it in its sender's order, so a
     stored row is affected when its sender has new rows and its time is at or
-    after the sender's earliest new time (NULL times come last).  Adds the
-    sender's cut-off time ``_cut`` and ``_has_new``.
+    after the sender's earliest new time ``_cut`` (NULL times come last).  Adds
+    the columns of ``senders`` and ``_has_new``.
     """
-    cuts = new_rows.groupBy("name_orig").agg(F.min("transaction_timestamp").alias("_cut"))
-    cuts = cuts.select(F.col("name_orig").alias("_sender"), "_cut", F.lit(True).alias("_has_new"))
-    joined = rows.join(cuts, rows["name_orig"].eqNullSafe(cuts["_sender"]), "left").drop("_sender")
+    known = senders.withColumn("_has_new", F.lit(True))
+    joined = rows.join(known, rows["name_orig"].eqNullSafe(known["_sender"]), "left").drop("_sender")
     ts = F.col("transaction_timestamp")
     after = F.when(F.col("_cut").isNull(), ts.isNull()).otherwise(ts.isNull() | (ts >= F.col("_cut")))
     return joined.withColumn("_affected", F.coalesce(F.col("_has_new") & after, F.lit(False)))
 
 
-def _context_rows(current: DataFrame) -> DataFrame:
-    """Unaffected rows that affected rows need as history.
+def _senders_of(new_rows: DataFrame, current: DataFrame) -> DataFrame:
+    """Per sender of a batch: its earliest new time ``_cut`` and where the history of its affected rows begins.
 
-    The rolling mean needs the last ``n - 1`` rows before the cut-off and the
-    velocity the rows within the horizon before it.  The first are found from
-    per-hour row counts (one row per sender and hour), so a hot sender's
-    history is never sorted row by row: every row from the latest hour whose
-    running count back from the cut-off reaches ``n - 1`` is taken.
+    The rolling mean needs the last ``n - 1`` rows before the cut-off.  They are
+    found from per-hour row counts (one row per sender and hour), so a hot
+    sender's history is never sorted row by row: ``_from`` is the latest hour
+    whose running count back from the cut-off reaches ``n - 1``; NULL takes all.
     """
-    need = DEFAULT_RULES.window_rows - 1
+    cuts = new_rows.groupBy(F.col("name_orig").alias("_sender")).agg(F.min("transaction_timestamp").alias("_cut"))
     ts = F.col("transaction_timestamp")
-    before = current.where(
+    before = _mark_affected(current.select("name_orig", ts), cuts).where(
         F.col("_has_new") & ~F.col("_affected") & ts.isNotNull()
     )
     hours = before.groupBy("name_orig", F.date_trunc("hour", ts).cast("timestamp_ntz").alias("_hour")).agg(
         F.count(F.lit(1)).alias("_cnt")
     )
     back = Window.partitionBy("name_orig").orderBy(F.col("_hour").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    reach = (
-        hours.withColumn("_run", F.sum("_cnt").over(back))
-        .groupBy("name_orig")
-        .agg(F.max(F.when(F.col("_run") >= need, F.col("_hour"))).alias("_from"))
-        .select(F.col("name_orig").alias("_sender"), "_from")
+    reached = F.col("_run") >= DEFAULT_RULES.window_rows - 1
+    reach = hours.withColumn("_run", F.sum("_cnt").over(back)).groupBy("name_orig").agg(
+        F.max(F.when(reached, F.col("_hour"))).alias("_from")
     )
-    with_reach = before.join(reach, before["name_orig"].eqNullSafe(reach["_sender"]), "left")
+    return cuts.join(reach, cuts["_sender"].eqNullSafe(reach["name_orig"]), "left").select("_sender", "_cut", "_from")
+
+
+def _is_history() -> Column:
+    """Whether an unaffected row of a sender with new rows is history for its affected ones: the rows of the mean and the horizon."""
+    ts = F.col("transaction_timestamp")
     horizon = F.timestamp_add("HOUR", F.lit(-DEFAULT_RULES.velocity_horizon_hours), F.col("_cut"))
-    return with_reach.where(F.col("_from").isNull() | (ts >= F.col("_from")) | (ts >= horizon))
+    return ts.isNotNull() & (F.col("_from").isNull() | (ts >= F.col("_from")) | (ts >= horizon))
 
 
 def apply_batch(spark: SparkSession, raw_batch: DataFrame, batch_id: int, table_path: str,
@@ -101,13 +102,12 @@ def apply_batch(spark: SparkSession, raw_batch: DataFrame, batch_id: int, table_
         return
     table = _read_scored(spark, table_path, needed_units(spark, table_path, new_rows, batch_id))
     stale = table.where(F.col(BATCH_COL) >= batch_id)
-    current = _mark_affected(table.where(F.col(BATCH_COL) < batch_id), new_rows)
-    affected = current.where("_affected")
-    context = _context_rows(current)
-    rescore = (
-        new_rows.select(*TYPED_COLUMNS, BATCH_COL, F.lit(True).alias("_keep"))
-        .unionByName(affected.select(*TYPED_COLUMNS, BATCH_COL, F.lit(True).alias("_keep")))
-        .unionByName(context.select(*TYPED_COLUMNS, BATCH_COL, F.lit(False).alias("_keep")))
+    current = table.where(F.col(BATCH_COL) < batch_id)
+    senders = materialize(_senders_of(new_rows, current), spark, "stream-senders", made)
+    own = _mark_affected(current, senders).where("_has_new")
+    needed = own.where(F.col("_affected") | _is_history())
+    rescore = new_rows.select(*TYPED_COLUMNS, BATCH_COL, F.lit(True).alias("_keep")).unionByName(
+        needed.select(*TYPED_COLUMNS, BATCH_COL, F.col("_affected").alias("_keep"))
     )
     rescored = materialize(
         score_transactions(rescore, carry=(BATCH_COL, "_keep")).where("_keep").drop("_keep"),
@@ -115,17 +115,17 @@ def apply_batch(spark: SparkSession, raw_batch: DataFrame, batch_id: int, table_
         "stream-rescored",
         made,
     )
-    removed = affected.select(*table.columns).unionByName(stale)
-    touched = touched_units(rescored) | touched_units(removed)
+    # Affected rows are among the rescored ones, in the same units.
+    touched = touched_units(rescored) | touched_units(stale)
     stored = _read_scored(spark, table_path, touched).where(F.col(BATCH_COL) < batch_id)
-    kept = _mark_affected(stored, new_rows).where(~F.col("_affected")).select(*table.columns)
+    kept = _mark_affected(stored, senders).where(~F.col("_affected")).select(*table.columns)
     # The level-count change of a batch is written before the table is
     # published.  If an earlier attempt of this batch already published (its
     # rows are in the table), its change was measured against the table
     # before the batch and is kept.
     already_published = stale.limit(1).count() > 0
     if counts_path and not already_published:
-        delta = _level_delta(rescored, 1).unionByName(_level_delta(removed, -1))
+        delta = _level_delta(rescored, 1).unionByName(_level_delta(own.where("_affected"), -1))
         delta.groupBy("risk_level").agg(F.sum("rows").alias("rows")).write.mode("overwrite").parquet(
             f"{counts_path}/batch={batch_id}"
         )

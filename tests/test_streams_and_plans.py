@@ -83,6 +83,21 @@ def test_scoring_shuffles_the_rows_once(spark, small_dir, tmp_dir):
     assert "ReusedExchange" in plan
 
 
+def test_carried_columns_add_no_shuffle(spark, small_dir, tmp_dir):
+    """Scoring with columns that pass through shuffles the rows as often as scoring without them."""
+    path = os.path.join(tmp_dir, "typed")
+    parse_raw(read_table(spark, small_dir, "raw_transactions")).write.parquet(path)
+    typed = spark.read.parquet(path).withColumns({"a": F.hash("type"), "b": F.hash("amount")})
+
+    def shuffles(**columns):
+        scored = score_transactions(typed, **columns)
+        scored.collect()
+        final = scored._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        return sum("Exchange hashpartitioning" in x and "ReusedExchange" not in x for x in final.splitlines())
+
+    assert shuffles(carry=("a", "b")) == shuffles(carry=("a", "b"), ties=("b",)) == shuffles()
+
+
 def test_retried_scoring_batch_changes_nothing(spark, small_dir, tmp_dir):
     raw = read_table(spark, small_dir, "raw_transactions").select("raw_json", "loaded_at")
     cut = raw.select(F.percentile_approx("loaded_at", 0.5)).first()[0]

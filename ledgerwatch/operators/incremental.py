@@ -92,19 +92,28 @@ def fraud_label_changes(typed: DataFrame, target: DataFrame) -> DataFrame:
     ).select("transaction_id", "stored_is_fraud", "new_is_fraud", "stored_level", "new_ingested_at")
 
 
-def stored_level_drift(typed_with_load: DataFrame, target: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
-    """Per load day of late rows: how many stored rows of the same senders change level with them.
-
-    Late rows that the target already holds in every event column are left out.  Each day stands
-    alone: its senders' stored rows are scored without and with its late rows, both in one pass, by
-    giving each day and each of the two cases its own copy of the sender.
-    """
+def unstored_late_rows(typed_with_load: DataFrame, target: DataFrame) -> DataFrame:
+    """Late rows (:func:`late_rows`) that the target doesn't hold in every event column."""
     late = late_rows(typed_with_load, target)
     unnamed = target.where(F.col("transaction_id").isNull())  # a late row's id is NULL or not stored
     same = F.lit(True)
     for c in TYPED_COLUMNS:
         same = same & late[c].eqNullSafe(unnamed[c])
-    late = late.join(unnamed, same, "left_anti").withColumn("_day", F.to_date("loaded_at"))
+    return late.join(unnamed, same, "left_anti")
+
+
+def stored_level_drift(typed_with_load: DataFrame, target: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
+    """Per load day of late rows: how many stored rows of the same senders change level with them."""
+    return level_drift(unstored_late_rows(typed_with_load, target), target, rules)
+
+
+def level_drift(late: DataFrame, target: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
+    """The level drift that late rows (:func:`unstored_late_rows`), read several times, bring to stored rows.
+
+    Each load day stands alone: its senders' stored rows are scored without and with its late rows,
+    both in one pass, by giving each day and each of the two cases its own copy of the sender.
+    """
+    late = late.withColumn("_day", F.to_date("loaded_at"))
     senders = late.select("_day", F.col("name_orig").alias("_sender")).distinct()
     stored = target.select(
         *TYPED_COLUMNS, F.col("risk_level").alias("_stored_level"), F.monotonically_increasing_id().alias("_row")
@@ -113,7 +122,9 @@ def stored_level_drift(typed_with_load: DataFrame, target: DataFrame, rules: Ris
         *TYPED_COLUMNS, "_day", "_stored_level", "_row", F.explode(F.array(F.lit(False), F.lit(True))).alias("_after")
     )
     rows = stored.unionByName(late.select(*TYPED_COLUMNS, "_day", F.lit(True).alias("_after")), allowMissingColumns=True)
-    alone = rows.withColumn("name_orig", F.to_json(F.struct("_day", "_after", "name_orig")))
+    sender = F.coalesce(F.concat(F.lit("="), "name_orig"), F.lit(""))
+    case = F.concat(F.coalesce(F.col("_day").cast("string"), F.lit("")), F.when(F.col("_after"), "+").otherwise("-"))
+    alone = rows.withColumn("name_orig", F.concat(case, sender))
     scored = score_transactions(
         alone, rules, carry=("_day", "_after", "_row", "_stored_level"), ties=("_stored_level", "_row")
     )

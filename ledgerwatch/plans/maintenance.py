@@ -180,8 +180,9 @@ def late_load_impact(spark, tables_dir):
 
 
 def stored_level_drift(spark, tables_dir):
-    typed = materialize(_typed(spark, tables_dir, keep=("loaded_at",)), spark, "typed")
-    return incremental.stored_level_drift(typed, read_table(spark, tables_dir, "fact_target"))
+    target = read_table(spark, tables_dir, "fact_target")
+    late = incremental.unstored_late_rows(_typed(spark, tables_dir, keep=("loaded_at",)), target)
+    return incremental.level_drift(materialize(late, spark, "late"), target)
 
 
 def daily_reconciliation(spark, tables_dir):

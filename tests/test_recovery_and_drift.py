@@ -103,6 +103,18 @@ def test_late_rows_change_levels_of_stored_rows(spark):
     assert [tuple(r)[1:] for r in got] == [(2, 3, 2, 2)]
 
 
+def test_level_drift_stores_only_the_late_rows(spark, small_dir, monkeypatch):
+    stored = {}
+
+    def keep(df, session, label, made=None):
+        stored[label] = df.count()
+        return df
+
+    monkeypatch.setattr(maintenance, "materialize", keep)
+    days = maintenance.stored_level_drift(spark, small_dir).collect()
+    assert stored == {"late": sum(r["late_rows"] for r in days)}
+
+
 def test_invalid_rows_are_set_aside_with_their_tests(spark, tmp_dir):
     rows = sender_case([1, 2, None, 4], [1, 2, 3, 4])
     rows[1]["transaction_id"] = "t000"

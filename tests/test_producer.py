@@ -8,6 +8,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerwatch.sources import landing
 from ledgerwatch.operators import enrich
 from ledgerwatch.plans.producer import produce_landing_files
 from ledgerwatch.schema import EVENT_KEYS
@@ -109,3 +110,13 @@ def test_json_keeps_nulls(spark):
             df = df.withColumn(k, F.lit(None).cast("string"))
     body = json.loads(enrich.batch_bodies(df).first().body)
     assert body[0]["amount"] is None and list(body[0]) == list(EVENT_KEYS)
+
+
+def test_landing_files_are_read_as_bytes(spark, tmp_dir):
+    bodies = {"a.json": '[{"a":"é"}]\r\n', "c.json": "[1]\n"}
+    for name, body in bodies.items():
+        with open(f"{tmp_dir}/{name}", "wb") as f:
+            f.write(body.encode())
+    files = landing.read_landing_dir(spark, tmp_dir)
+    assert {r["path"].split(f"{tmp_dir}/")[1]: r["body"] for r in files.collect()} == bodies
+    assert "binaryfile" in files._jdf.queryExecution().executedPlan().toString().lower()

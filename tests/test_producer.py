@@ -120,3 +120,13 @@ def test_landing_files_are_read_as_bytes(spark, tmp_dir):
     files = landing.read_landing_dir(spark, tmp_dir)
     assert {r["path"].split(f"{tmp_dir}/")[1]: r["body"] for r in files.collect()} == bodies
     assert "binaryfile" in files._jdf.queryExecution().executedPlan().toString().lower()
+
+
+def test_landing_files_are_written_from_arrow_batches(spark, tmp_dir):
+    bodies = {"raw/a.json": '[{"a":"é"}]\r\n', "raw/b.json": "", "raw/c.json": "[1]\n"}
+    written = landing.write_landing(spark.createDataFrame(list(bodies.items()), "path string, body string"), f"file://{tmp_dir}")
+    assert {r["path"]: r["bytes"] for r in written.collect()} == {p: len(b.encode()) for p, b in bodies.items()}
+    assert "MapInArrow" in written._jdf.queryExecution().executedPlan().toString()
+    for name, body in bodies.items():
+        with open(f"{tmp_dir}/{name}", "rb") as f:
+            assert f.read().decode() == body

@@ -104,10 +104,17 @@ def apply_batch(spark: SparkSession, raw_batch: DataFrame, batch_id: int, table_
     stale = table.where(F.col(BATCH_COL) >= batch_id)
     current = table.where(F.col(BATCH_COL) < batch_id)
     senders = materialize(_senders_of(new_rows, current), spark, "stream-senders", made)
-    own = _mark_affected(current, senders).where("_has_new")
-    needed = own.where(F.col("_affected") | _is_history())
+    # Scoring reads its input more than once and the level counts need the old levels: one read of the table serves both.
+    needed = materialize(
+        _mark_affected(current, senders).where(F.col("_has_new") & (F.col("_affected") | _is_history())).select(
+            *TYPED_COLUMNS, BATCH_COL, "risk_level", F.col("_affected").alias("_keep")
+        ),
+        spark,
+        "stream-needed",
+        made,
+    )
     rescore = new_rows.select(*TYPED_COLUMNS, BATCH_COL, F.lit(True).alias("_keep")).unionByName(
-        needed.select(*TYPED_COLUMNS, BATCH_COL, F.col("_affected").alias("_keep"))
+        needed.drop("risk_level")
     )
     rescored = materialize(
         score_transactions(rescore, carry=(BATCH_COL, "_keep")).where("_keep").drop("_keep"),
@@ -125,7 +132,7 @@ def apply_batch(spark: SparkSession, raw_batch: DataFrame, batch_id: int, table_
     # before the batch and is kept.
     already_published = stale.limit(1).count() > 0
     if counts_path and not already_published:
-        delta = _level_delta(rescored, 1).unionByName(_level_delta(own.where("_affected"), -1))
+        delta = _level_delta(rescored, 1).unionByName(_level_delta(needed.where("_keep"), -1))
         delta.groupBy("risk_level").agg(F.sum("rows").alias("rows")).write.mode("overwrite").parquet(
             f"{counts_path}/batch={batch_id}"
         )

@@ -86,3 +86,22 @@ def test_a_batch_of_one_day_reads_only_the_days_it_needs(spark, tmp_dir):
     assert {u[2] for u in needed_units(spark, table, late, 2)} == {f"2024-01-0{d}" for d in range(4, 10)}
     got, full = scoring.read_scored_table(spark, table), score_transactions(first.unionByName(last))
     assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
+
+
+def test_a_batch_reads_its_stored_rows_once_for_scoring(spark, tmp_dir, monkeypatch):
+    """Rescoring and the level counts use one copy of the rows that the batch changes or needs."""
+    table, counts = os.path.join(tmp_dir, "fact"), os.path.join(tmp_dir, "counts")
+    raw = _raw(spark, n=300)
+    first, second = raw.where("batch >= 0").drop("batch"), raw.where("batch < 0").drop("batch")
+    scoring.apply_batch(spark, first, 0, table, counts)
+    reads, store = {}, scoring.materialize
+
+    def stored(df, session, label, made=None):
+        reads[label] = any("/fact/" in f for f in df.inputFiles())
+        return store(df, session, label, made)
+
+    monkeypatch.setattr(scoring, "materialize", stored)
+    scoring.apply_batch(spark, second, 1, table, counts)
+    assert not reads["stream-rescored"] and reads["stream-needed"]
+    levels = score_transactions(parse_raw(first.unionByName(second))).groupBy("risk_level").count()
+    assert sorted(map(tuple, scoring.read_level_counts(spark, counts).collect())) == sorted(map(tuple, levels.collect()))

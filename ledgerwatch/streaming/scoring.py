@@ -123,14 +123,15 @@ def apply_batch(spark: SparkSession, raw_batch: DataFrame, batch_id: int, table_
         made,
     )
     # Affected rows are among the rescored ones, in the same units.
-    touched = touched_units(rescored) | touched_units(stale)
+    left_over = touched_units(stale)
+    touched = touched_units(rescored) | left_over
     stored = _read_scored(spark, table_path, touched).where(F.col(BATCH_COL) < batch_id)
     kept = _mark_affected(stored, senders).where(~F.col("_affected")).select(*table.columns)
     # The level-count change of a batch is written before the table is
     # published.  If an earlier attempt of this batch already published (its
     # rows are in the table), its change was measured against the table
     # before the batch and is kept.
-    already_published = stale.limit(1).count() > 0
+    already_published = bool(left_over)
     if counts_path and not already_published:
         delta = _level_delta(rescored, 1).unionByName(_level_delta(needed.where("_keep"), -1))
         delta.groupBy("risk_level").agg(F.sum("rows").alias("rows")).write.mode("overwrite").parquet(

@@ -65,13 +65,11 @@ def needed_units(spark: SparkSession, table_path: str, new_rows: DataFrame, batc
     own = entries.join(cuts, entries["name_orig"].eqNullSafe(cuts["_sender"]))
     day = F.col("transaction_date")
     earlier = day.isNotNull() & (F.col("_cut").isNull() | (day < F.to_date("_cut")))
-    days = own.groupBy("_sender", "_cut", day).agg(F.sum(F.when(earlier, F.col("rows")).otherwise(0)).alias("_rows"))
-    later = Window.partitionBy("_sender").orderBy(day.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    day_number = F.unix_date(day).cast("bigint")  # a range frame takes no plain offset on dates
+    later = Window.partitionBy("_sender").orderBy(day_number.desc()).rangeBetween(Window.unboundedPreceding, -1)
+    after = F.coalesce(F.sum(F.when(earlier, F.col("rows"))).over(later), F.lit(0))
     since = F.to_date(F.timestamp_add("HOUR", F.lit(-rules.velocity_horizon_hours), F.col("_cut")))
-    days = days.withColumn("_after", F.coalesce(F.sum("_rows").over(later), F.lit(0))).where(
+    needed = own.withColumn("_after", after).where(
         day.isNull() | (day >= since) | (F.col("_after") < rules.window_rows - 1)
-    ).select(F.col("_sender").alias("_s"), day.alias("_day"))
-    same = own["_sender"].eqNullSafe(days["_s"]) & own["transaction_date"].eqNullSafe(days["_day"])
-    return unlisted | touched_units(own.join(days, same, "left_semi")) | touched_units(
-        entries.where(F.col("last_batch") >= batch_id)
     )
+    return unlisted | touched_units(needed) | touched_units(entries.where(F.col("last_batch") >= batch_id))

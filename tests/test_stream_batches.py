@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.timefn import iso_timestamp
 from ledgerwatch.operators.scoring import score_transactions
 from ledgerwatch.operators.typing import parse_raw
-from ledgerwatch.streaming import scoring
+from ledgerwatch.streaming import scoring, sender_days
 from ledgerwatch.streaming.sender_days import needed_units
 from tests.helpers import typed_rows
 
@@ -105,3 +105,31 @@ def test_a_batch_reads_its_stored_rows_once_for_scoring(spark, tmp_dir, monkeypa
     assert not reads["stream-rescored"] and reads["stream-needed"]
     levels = score_transactions(parse_raw(first.unionByName(second))).groupBy("risk_level").count()
     assert sorted(map(tuple, scoring.read_level_counts(spark, counts).collect())) == sorted(map(tuple, levels.collect()))
+
+
+def test_the_list_of_senders_is_read_once_to_find_days(spark, tmp_dir, monkeypatch):
+    """Senders and days may be NULL, and a day may lie in several units."""
+    table = os.path.join(tmp_dir, "fact")
+    start = datetime(2024, 1, 1)
+
+    def row(i, day, sender, kind="TRANSFER"):
+        return dict(
+            transaction_id=f"t{i}", type=kind, amount=Decimal(5), name_orig=sender, is_fraud=0, ingested_at=start,
+            transaction_timestamp=None if day is None else start + timedelta(days=day, hours=5),
+        )
+
+    # Sender NULL: five rows on each of four days, in two types, and one without a time; A: one row a day before those.
+    rows = [row(f"{d}-{i}", d, None, "TRANSFER" if i % 2 else "PAYMENT") for d in range(10, 14) for i in range(5)]
+    rows += [row("none", None, None), *[row(f"a{d}", d, "A") for d in range(5)]]
+    scoring.apply_batch(spark, _events(typed_rows(spark, rows)), 0, table)
+    plans, units = [], sender_days.touched_units
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return units(df)
+
+    monkeypatch.setattr(sender_days, "touched_units", noted)
+    found = needed_units(spark, table, typed_rows(spark, [row("new", 14, None)]), 1)
+    days = [(kind, f"2024-01-{d}") for d in (13, 14) for kind in ("PAYMENT", "TRANSFER")]
+    assert found == {(kind, "0", day) for kind, day in [*days, ("TRANSFER", None)]}
+    assert [p.count("FileScan parquet") for p in plans] == [1, 1]

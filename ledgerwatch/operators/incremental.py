stored_level_drift: score stored rows without late rows only once

Symptom: the query shuffled far more than it read, since each stored row was scored twice for every load day, without and with that day's late rows.
Evidence: over 610,815 raw and 327,856 stored rows, a run shuffled 344 MB; 1,766,248 rows went through each of the two large shuffles of scoring.
Fix: without late rows, a sender's stored rows score the same for every day, so one copy is scored for all days, and a window by stored row compares it with each day's result.
Effect: at 1 GB of input CPU 1154 -> 897 s, shuffle 5.85 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 369 -> 285 MB; at 6 GB of input CPU 5587 -> 3702 s, shuffle 39.77 -> 22.61 GB, spill 0.03 -> 0.00 GB, read 6.16 -> 6.16 GB, longest task 33 -> 32 s, peak JVM execution memory of a task 906 -> 470 MB; with hot keys, at 1 GB of input CPU 1057 -> 858 s, shuffle 4.99 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 369 -> 285 MB.

@@ -8,7 +8,7 @@ nothing is deleted.  A NULL mark (empty table) makes every row new.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.rules import DEFAULT_RULES, RiskRules
@@ -110,36 +110,37 @@ def stored_level_drift(typed_with_load: DataFrame, target: DataFrame, rules: Ris
 def level_drift(late: DataFrame, target: DataFrame, rules: RiskRules = DEFAULT_RULES) -> DataFrame:
     """The level drift that late rows (:func:`unstored_late_rows`), read several times, bring to stored rows.
 
-    Each load day stands alone: its senders' stored rows are scored without and with its late rows,
-    both in one pass, by giving each day and each of the two cases its own copy of the sender.
+    Each load day stands alone.  Without late rows, a sender's stored rows score the same for every
+    day, so they are scored once without any and once with each day's late rows.  One pass does all
+    of it, by giving each of these cases its own copy of the sender.
     """
     late = late.withColumn("_day", F.to_date("loaded_at"))
-    senders = late.select("_day", F.col("name_orig").alias("_sender")).distinct()
+    with_late = F.struct("_day", F.lit(True).alias("_after"))
+    without = F.struct(F.lit(None).cast("date").alias("_day"), F.lit(False).alias("_after"))
+    cases = late.select(F.col("name_orig").alias("_sender"), F.inline(F.array(with_late, without))).distinct()
     stored = target.select(
         *TYPED_COLUMNS, F.col("risk_level").alias("_stored_level"), F.monotonically_increasing_id().alias("_row")
     )
-    stored = stored.join(senders, stored["name_orig"].eqNullSafe(senders["_sender"])).select(
-        *TYPED_COLUMNS, "_day", "_stored_level", "_row", F.explode(F.array(F.lit(False), F.lit(True))).alias("_after")
+    stored = stored.join(cases, stored["name_orig"].eqNullSafe(cases["_sender"])).drop("_sender")
+    # Late rows are numbered below zero, so that they spread over the tasks like the stored ones.
+    added = late.select(
+        *TYPED_COLUMNS, "_day", F.lit(True).alias("_after"), (-1 - F.monotonically_increasing_id()).alias("_row")
     )
-    rows = stored.unionByName(late.select(*TYPED_COLUMNS, "_day", F.lit(True).alias("_after")), allowMissingColumns=True)
+    rows = stored.unionByName(added, allowMissingColumns=True)
     sender = F.coalesce(F.concat(F.lit("="), "name_orig"), F.lit(""))
     case = F.concat(F.coalesce(F.col("_day").cast("string"), F.lit("")), F.when(F.col("_after"), "+").otherwise("-"))
     alone = rows.withColumn("name_orig", F.concat(case, sender))
     scored = score_transactions(
         alone, rules, carry=("_day", "_after", "_row", "_stored_level"), ties=("_stored_level", "_row")
     )
-    per_row = scored.groupBy("_day", "_row").agg(
-        F.count_if(F.col("_row").isNull()).alias("_late"),
-        F.max(F.when(~F.col("_after"), F.col("risk_level"))).alias("_before_level"),
-        F.max(F.when(F.col("_after"), F.col("risk_level"))).alias("_after_level"),
-        F.max("_stored_level").alias("_stored_level"),
-    )
-    is_stored = F.col("_row").isNotNull()
-    return per_row.groupBy(F.col("_day").alias("load_day")).agg(
-        F.sum("_late").alias("late_rows"),
-        F.count("_row").alias("stored_rows"),
-        F.count_if(is_stored & ~F.col("_after_level").eqNullSafe(F.col("_before_level"))).alias("changed_rows"),
-        F.count_if(is_stored & ~F.col("_after_level").eqNullSafe(F.col("_stored_level"))).alias("drifted_rows"),
+    before = F.max(F.when(~F.col("_after"), F.col("risk_level"))).over(Window.partitionBy("_row"))
+    compared = scored.select("_day", "_after", "_row", "_stored_level", "risk_level", before.alias("_before_level"))
+    is_stored = F.col("_row") >= 0
+    return compared.where("_after").groupBy(F.col("_day").alias("load_day")).agg(
+        F.count_if(~is_stored).alias("late_rows"),
+        F.count_if(is_stored).alias("stored_rows"),
+        F.count_if(is_stored & ~F.col("risk_level").eqNullSafe(F.col("_before_level"))).alias("changed_rows"),
+        F.count_if(is_stored & ~F.col("risk_level").eqNullSafe(F.col("_stored_level"))).alias("drifted_rows"),
     )
 
 

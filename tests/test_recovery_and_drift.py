@@ -103,6 +103,28 @@ def test_late_rows_change_levels_of_stored_rows(spark):
     assert [tuple(r)[1:] for r in got] == [(2, 3, 2, 2)]
 
 
+def test_level_drift_scores_stored_rows_once_without_late_rows(spark, monkeypatch):
+    """Two load days share a sender without a name; one stored row comes twice."""
+    stored = sender_case([100, 100, 300, 40], [1, 2, 3, 4], sender=None)
+    target = maintenance.score_transactions(typed_rows(spark, [*stored, stored[2]]))
+    late = sender_case([10, 10, 900], [1, 1, 3], sender=None)
+    for i, r in enumerate(late):
+        r["transaction_id"] = f"late{i}"
+    day = F.when(F.col("amount") == 900, F.lit("2025-03-06")).otherwise(F.lit("2025-03-05"))
+    late = typed_rows(spark, late).withColumn("loaded_at", day.cast("timestamp_ntz"))
+    apart = [tuple(r) for d in (5, 6) for r in incremental.level_drift(late.where(F.day("loaded_at") == d), target).collect()]
+    scored, score = [], incremental.score_transactions
+
+    def counted(rows, *args, **kwargs):
+        scored.append(rows.count())
+        return score(rows, *args, **kwargs)
+
+    monkeypatch.setattr(incremental, "score_transactions", counted)
+    together = incremental.level_drift(late, target).orderBy("load_day").collect()
+    assert [tuple(r) for r in together] == apart and [r["late_rows"] for r in together] == [2, 1]
+    assert scored == [5 + 2 * 5 + 3]
+
+
 def test_level_drift_stores_only_the_late_rows(spark, small_dir, monkeypatch):
     stored = {}
 
